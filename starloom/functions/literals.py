@@ -1,0 +1,21 @@
+"""Python values as SQL text."""
+
+from collections.abc import Iterable, Mapping
+
+
+def quoted(value: str | None) -> str:
+    """A string literal."""
+    if value is None:
+        return "CAST(NULL AS string)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def listed(values: Iterable[str]) -> str:
+    """String literals separated by commas, for ``IN (...)`` or ``array(...)``."""
+    return ", ".join(map(quoted, values))
+
+
+def all_that_hold(conditions: Mapping[str, str]) -> str:
+    """An array of the labels whose condition is true, in their given order."""
+    labels = (f"if({condition}, {quoted(label)}, NULL)" for label, condition in conditions.items())
+    return f"array_compact(array({', '.join(labels)}))"

@@ -1,0 +1,34 @@
+"""Counting tables and comparing two states of one."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from starloom.model.table import Table
+from starloom.operators.constraints import stacked
+
+
+def count_rows(frames: Mapping[Table, DataFrame]) -> dict[Table, int]:
+    """The number of rows of each table, in one job."""
+    tagged = stacked(rows.selectExpr(f"'{table.name}' AS name") for table, rows in frames.items())
+    counts = dict(tagged.groupBy("name").count().collect())
+    return {table: counts.get(table.name, 0) for table in frames}
+
+
+def row_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each key of either state with its latest values, and what happened to it as ``action``.
+
+    That is 'inserted', 'updated', 'deleted' or 'unchanged'. Null equals null.
+    """
+    values = f"struct({', '.join(table.attributes)})"
+    both = before.selectExpr(*table.key, f"{values} AS old").join(
+        after.selectExpr(*table.key, f"{values} AS new"), list(table.key), "full"
+    )
+    return both.selectExpr(
+        *table.key,
+        *(f"coalesce(new, old).{column} AS {column}" for column in table.attributes),
+        """CASE WHEN old IS NULL THEN 'inserted'
+                WHEN new IS NULL THEN 'deleted'
+                WHEN old <=> new THEN 'unchanged'
+                ELSE 'updated' END AS action""",
+    )

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import LayerStateError
 from starloom.functions.totals import MONEY, money_sum
+from starloom.jobs import progress
+from starloom.model.extract import FILE_LOG, QUARANTINED_ROWS
 from starloom.model.normalized import NORMALIZED
 from starloom.model.star import SKIPPED_LINES, STAR
 from starloom.model.table import Table, Tables
-from starloom.operators.constraints import stacked
+from starloom.operators.comparison import stacked
 from starloom.operators.staging import scratch_path
 from starloom.sources.layer import Layer
 
@@ -46,7 +48,8 @@ def create_normalized(layer: Layer) -> None:
 
 def create_star(layer: Layer) -> None:
     """Create the six star tables, empty, in the place of any earlier star. It can be rebuilt."""
-    layer.commit(replace={table: table.empty(layer.spark) for table in (*STAR, SKIPPED_LINES)})
+    empty = {table: table.empty(layer.spark) for table in (*STAR, SKIPPED_LINES)}
+    layer.commit(replace=empty, marks=progress.whole_load(generation=None))
 
 
 def take_over(source: Tables, layer: Layer, tables: Iterable[Table] = NORMALIZED) -> Layer:
@@ -58,6 +61,14 @@ def take_over(source: Tables, layer: Layer, tables: Iterable[Table] = NORMALIZED
     return layer
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Make the stored tables available to ``spark.sql`` under their names, as they are now."""
+    for layer, tables in zip(warehouse, LAYER_TABLES.values()):
+        for table in (*tables, QUARANTINED_ROWS, FILE_LOG, SKIPPED_LINES):
+            if table in layer:
+                layer[table].createOrReplaceTempView(table.name)
+
+
 def audit(warehouse: Warehouse) -> DataFrame:
     """Size, highest key and money totals of all fourteen tables, measured by reading them."""
 

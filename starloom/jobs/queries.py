@@ -43,8 +43,7 @@ from starloom.model.star import (
     FACT_SALES,
     SKIPPED_LINES,
 )
-from starloom.operators.comparison import row_changes
-from starloom.operators.constraints import stacked
+from starloom.operators.comparison import row_changes, stacked
 from starloom.operators.staging import checkpoint
 from starloom.plans import customer_history as history
 from starloom.plans import dimensions, facts, wide
@@ -177,9 +176,9 @@ def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_normalized_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A normalized load stopped after its first line batch and resumed: each order's lines."""
     raw, stopped = DataFolder(spark, data_dir)[EXTRACT_ROWS], scratch_layer(spark)
-    resumable.load_normalized_in_stages(raw, stopped, batches=2, max_batches=1)
+    resumable.load_normalized_in_stages(take_in_rows(raw), stopped, batches=2, max_batches=1)
     layer = Layer(spark, stopped.path)
-    resumable.load_normalized_in_stages(raw, layer, batches=2)
+    resumable.load_normalized_in_stages(take_in_rows(raw), layer, batches=2)
     figures = named(
         line_count="count(*)",
         first_line_id="min(line_id)",

@@ -5,50 +5,37 @@ not, and ends with the same tables as an unbroken run.
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from starloom.errors import LayerStateError
 from starloom.functions.dates import date_key
-from starloom.jobs.intake import take_in_rows
+from starloom.jobs import progress
+from starloom.jobs.intake import Intake
 from starloom.jobs.report import log, report
-from starloom.model.extract import DEFAULT_FORMAT, ExtractFormat
 from starloom.model.normalized import CUSTOMERS, LOOKUPS, NORMALIZED, ORDER_LINES, ORDERS, PRODUCTS
 from starloom.model.star import DIMENSIONS, FACT_SALES, SKIPPED_LINES
-from starloom.model.table import Table, Tables
+from starloom.model.table import Frames, Table, Tables
+from starloom.operators.comparison import stacked
 from starloom.operators.concurrency import side_by_side
-from starloom.operators.constraints import require_valid, stacked
+from starloom.operators.constraints import require_valid
 from starloom.operators.staging import checkpoint
 from starloom.plans import dimensions, facts, normalized
-from starloom.sources.layer import Frames, Layer
-
-_INPUT = "staged load: input"
-_FINISHED = "staged load: finished"
-
-
-def require_finished(layer: Layer) -> None:
-    """Refuse to build on a layer whose staged load has stopped midway."""
-    if not layer.marks.get(_FINISHED, True):
-        raise LayerStateError(f"the load of {layer.path} is not finished; resume it first")
+from starloom.sources.layer import Layer
 
 
 def load_normalized_in_stages(
-    raw: DataFrame,
-    target: Layer,
-    batches: int = 4,
-    max_batches: int | None = None,
-    form: ExtractFormat = DEFAULT_FORMAT,
+    intake: Intake, target: Layer, batches: int = 4, max_batches: int | None = None
 ) -> bool:
     """Commit the lookup tables, the products, the orders, then the lines in ``batches``.
 
     The run stops after ``max_batches`` of them. Returns whether the load is finished.
     """
-    load = _StagedLoad(target, [raw], text_limits=True)
+    rows = intake.rows
+    load = _StagedLoad(target, [rows], progress.new_generation(), text_limits=True)
     if load.finished:
         return True
-    intake = take_in_rows(raw, form)
-    rows = intake.rows
 
     def lookup_table(table: Table) -> DataFrame:
         if table is CUSTOMERS:
@@ -70,8 +57,10 @@ def load_star_in_stages(
 
     The run stops after ``max_batches`` of them. Returns whether the load is finished.
     """
+    progress.require_finished(source)
     dimensions.require_orders(source)
-    load = _StagedLoad(target, (source[table] for table in NORMALIZED), text_limits=False)
+    inputs = [source[table] for table in NORMALIZED]
+    load = _StagedLoad(target, inputs, progress.generation_of(source), text_limits=False)
     if load.finished:
         return True
     built = dimensions.build_dimensions(source, [t for t in DIMENSIONS if t not in target])
@@ -87,13 +76,16 @@ def load_star_in_stages(
 class _StagedLoad:
     """The progress of one load into a new layer. A table is committed once the layer has it."""
 
-    def __init__(self, layer: Layer, inputs: Iterable[DataFrame], text_limits: bool):
+    def __init__(self, layer: Layer, inputs: list[DataFrame], generation: str | None, text_limits: bool):
+        checksum = _checksum(inputs)
+        if not layer.version:
+            started = {progress.STAGED_INPUT: checksum, progress.UNFINISHED: True}
+            layer.commit(marks=progress.whole_load(generation) | started)
+        if layer.marks.get(progress.STAGED_INPUT) != checksum:
+            raise LayerStateError(f"{layer.path} holds tables that are not from this input")
         self._layer = layer
         self._text_limits = text_limits
-        self._marks = {_INPUT: _fingerprint(inputs), _FINISHED: False}
-        if layer.version and layer.marks.get(_INPUT) != self._marks[_INPUT]:
-            raise LayerStateError(f"{layer.path} holds tables that are not from this input")
-        self.finished: bool = layer.marks.get(_FINISHED, False)
+        self.finished = not layer.marks[progress.UNFINISHED]
         for folder in [] if self.finished else layer.unlisted_folders():
             log.warning("discarding uncommitted output %s", folder)
 
@@ -101,7 +93,7 @@ class _StagedLoad:
         if not all(table in self._layer for table in tables):
             frames = side_by_side(self._layer.spark, build, tables)
             self._validate(frames)
-            report("stage", self._layer.commit(replace=frames, marks=self._marks))
+            report("stage", self._layer.commit(replace=frames))
 
     def after_last_stored(self, table: Table, key_order: dict[str, str]) -> str:
         """SQL that keeps the rows which sort after the stored row with the highest id.
@@ -129,7 +121,7 @@ class _StagedLoad:
             report("batch", self._layer.commit(append={table: batch}))
         if self._layer.highest_id(table) < total:
             return False
-        report("finish", self._layer.commit(replace=on_record, marks={_FINISHED: True}))
+        report("finish", self._layer.commit(replace=on_record, marks={progress.UNFINISHED: False}))
         return True
 
     def _validate(self, frames: Frames) -> None:
@@ -137,7 +129,7 @@ class _StagedLoad:
         require_valid(frames, {parent: self._layer[parent] for parent in parents}, self._text_limits)
 
 
-def _fingerprint(inputs: Iterable[DataFrame]) -> str:
+def _checksum(inputs: list[DataFrame]) -> str:
     """A checksum of all rows that does not depend on their order or partitioning."""
     hashes = stacked(rows.selectExpr("xxhash64(*) AS row_hash") for rows in inputs)
     ((rows, checksum),) = hashes.selectExpr("count(*)", "bit_xor(row_hash)").collect()

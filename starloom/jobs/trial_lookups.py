@@ -8,11 +8,11 @@ from starloom.jobs.report import LoadReport, report
 from starloom.model.extract import ACCEPTED_ROWS, ROW_POS
 from starloom.model.normalized import MEASURES, ORDER_LINES, PLACE
 from starloom.model.star import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, DIM_SHIP_MODE
-from starloom.model.table import Field, Table, Tables, reference, text
+from starloom.model.table import Field, Frames, Table, Tables, reference, text
 from starloom.operators.lookups import split_unresolved
 from starloom.operators.staging import checkpoint
 from starloom.plans import facts, normalized
-from starloom.sources.layer import Frames, Layer
+from starloom.sources.layer import Layer
 
 
 def _cells(*names: str) -> tuple[Field, ...]:
@@ -67,7 +67,7 @@ def try_orders(rows: DataFrame, stored: Tables, rejects: Layer) -> DataFrame:
     return orders.selectExpr("*", "location_id IS NOT NULL AND shipper_id IS NOT NULL AS accepted")
 
 
-def place_rows(rows: DataFrame, dimensions: dict[Table, DataFrame]) -> Frames:
+def place_rows(rows: DataFrame, dimensions: Frames) -> Frames:
     """The rows that all given dimensions can place, and the others with their reasons."""
     keyed = facts.resolve_rows(rows, dimensions).selectExpr("*", *facts.DATE_COLUMNS)
     placed = checkpoint(UNRESOLVED_ROWS.conform(keyed))
@@ -75,7 +75,7 @@ def place_rows(rows: DataFrame, dimensions: dict[Table, DataFrame]) -> Frames:
     return {RESOLVED_ROWS: resolved, UNRESOLVED_ROWS: unresolved}
 
 
-def try_rows(rows: DataFrame, dimensions: dict[Table, DataFrame], target: Layer) -> LoadReport:
+def try_rows(rows: DataFrame, dimensions: Frames, target: Layer) -> LoadReport:
     """Store resolved and unresolved rows apart, with the number of rows lost to each reason."""
     placed = place_rows(rows, dimensions)
     summary = facts.reject_summary(placed[UNRESOLVED_ROWS], ("row_pos",))

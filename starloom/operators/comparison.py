@@ -1,14 +1,19 @@
-"""Counting tables and comparing two states of one."""
+"""Stacking and counting tables, and comparing two states of one."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from starloom.model.table import Table
-from starloom.operators.constraints import stacked
+from starloom.model.table import Frames, Table
 
 
-def count_rows(frames: Mapping[Table, DataFrame]) -> dict[Table, int]:
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same columns in the same order."""
+    return reduce(DataFrame.union, frames)
+
+
+def count_rows(frames: Frames) -> dict[Table, int]:
     """The number of rows of each table, in one job."""
     tagged = stacked(rows.selectExpr(f"'{table.name}' AS name") for table, rows in frames.items())
     counts = dict(tagged.groupBy("name").count().collect())

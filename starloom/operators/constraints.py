@@ -1,20 +1,14 @@
 """Keys, references, required columns and limits, checked as jobs because Parquet enforces none."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from starloom.errors import ConstraintError
-from starloom.functions.literals import all_that_hold, quoted
+from starloom.functions.literals import listed
 from starloom.functions.totals import named
-from starloom.model.table import Table
-from starloom.operators.lookups import absent_from
-
-
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+from starloom.model.table import Frames, Table
+from starloom.operators.comparison import stacked
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
@@ -29,92 +23,93 @@ def dangling_references(child: DataFrame, column: str, parent: DataFrame, key: s
     return used.join(parent.selectExpr(f"{key} AS {column}"), column, "left_anti")
 
 
-def violations(
-    new: Mapping[Table, DataFrame],
-    stored: Mapping[Table, DataFrame] | None = None,
-    text_limits: bool = True,
-) -> DataFrame:
-    """One row per declared rule that ``new`` rows break, with their number and an example.
+def violations(new: Frames, stored: Frames | None = None, text_limits: bool = True) -> DataFrame:
+    """One row per declared ``rule`` that ``new`` rows break, with their number and an example key.
 
     ``stored`` rows are not checked, but they hold keys: new rows may refer to those and must not
-    repeat them. However many tables there are, all keys share one shuffle and all references
-    another.
+    repeat them. Every row states which keys it holds and which it needs, and one aggregate finds
+    the keys held twice or not at all. So each table is read once and nothing is joined.
     """
-    holders = [*new.items(), *(stored or {}).items()]
-    keys = stacked(_key_values(table, rows) for table, rows in holders)
-    keys = keys.groupBy("target", "value").agg(*named(rows="count(*)"))
-    used = stacked(_reference_values(table, rows) for table, rows in new.items())
-    used = used.groupBy("rule", "target", "value").agg(*named(rows="count(*)"))
-    found = [
-        keys.where("rows > 1").selectExpr("concat(target, ' repeats') AS rule", "value", "rows"),
-        absent_from(used, keys.where("rows > 0"), ["target", "value"]).drop("target"),
-        *(_bad_values(table, rows, text_limits) for table, rows in new.items()),
-    ]
-    return stacked(found).groupBy("rule").agg(*named(rows="sum(rows)", example="min(value)"))
-
-
-def require_valid(
-    new: Mapping[Table, DataFrame],
-    stored: Mapping[Table, DataFrame] | None = None,
-    text_limits: bool = True,
-) -> None:
+    claims = _Claims()
+    stated = [(rows, claims.held(table)) for table, rows in (stored or {}).items()]
+    for table, rows in new.items():
+        types = dict(rows.dtypes)
+        flaw = claims.bad_value(table, _value_rules(table, types, text_limits))
+        stated.append((rows, [*claims.held(table), *claims.needed(table, types), flaw]))
+    rule = f"array({listed(claims.rules)})[if(holders = 0, if_unheld, key)]"
+    return (
+        stacked(rows.selectExpr(f"inline(array({', '.join(made)}))") for rows, made in stated)
+        .where("key IS NOT NULL AND value IS NOT NULL")
+        .groupBy("key", "value")
+        .agg(*named(holders="count_if(unheld IS NULL)", rows="count(*)", if_unheld="min(unheld)"))
+        .where("holders != 1")
+        .groupBy(*named(rule=rule))
+        .agg(*named(rows="sum(if(holders = 0, rows, holders))", example="min(value)"))
+    )
+
+
+def require_valid(new: Frames, stored: Frames | None = None, text_limits: bool = True) -> None:
     """Raise if there are any ``violations``."""
     broken = sorted(violations(new, stored, text_limits).collect())
     if broken:
-        raise ConstraintError(
-            "; ".join(
-                f"{rule} in {rows} rows" + ("" if example is None else f", such as {example!r}")
-                for rule, rows, example in broken
-            )
-        )
+        details = (f"{rule} in {rows} rows, such as {example!r}" for rule, rows, example in broken)
+        raise ConstraintError("; ".join(details))
 
 
-def _label(table: Table, columns: Sequence[str]) -> str:
-    return f"{table.name}.{'+'.join(columns)}"
+class _Claims:
+    """SQL for what a row claims. Rules are shuffled as their number in ``rules``.
 
+    A claim is a ``value`` of a ``key``, which is known by the rule that repeating it breaks.
+    ``unheld`` is the rule broken if no row holds the value, or null if this very row does.
+    """
+
+    def __init__(self):
+        self.rules: dict[str, int] = {}
 
-def _unpivot(rows: DataFrame, entries: list[tuple[str, ...]], columns: str) -> DataFrame:
-    """One row per input row and entry, whose last element is the non-null ``value``."""
-    layout = ", ".join(f"{column}: string" for column in columns.split())
-    tuples = ", ".join(f"CAST(({', '.join(entry)}) AS struct<{layout}>)" for entry in entries)
-    unpivoted = rows.selectExpr(f"inline(CAST(array({tuples}) AS array<struct<{layout}>>))")
-    return unpivoted.where("value IS NOT NULL" if entries else "false")
+    def held(self, table: Table) -> list[str]:
+        keys = [key for key in (table.key, table.unique) if key]
+        return [self._claim(self._key(table, key), key, "NULL") for key in keys]
 
+    def needed(self, table: Table, given: Mapping[str, str]) -> list[str]:
+        return [
+            self._claim(
+                self._key(field.parent, field.parent.key),
+                [field.name],
+                self._number(f"{table.name}.{field.name} has no parent"),
+            )
+            for field in table.references
+            if field.name in given
+        ]
 
-def _key_values(table: Table, rows: DataFrame) -> DataFrame:
-    entries = [
-        (quoted(_label(table, key)), key[0] if len(key) == 1 else f"to_json(({', '.join(key)}))")
-        for key in (table.key, table.unique)
-        if key
-    ]
-    return _unpivot(rows, entries, "target value")
+    def bad_value(self, table: Table, conditions: Mapping[str, str]) -> str:
+        """A row's first bad value, as the need for a key that nothing holds."""
+        cases = (f"WHEN {holds} THEN {self._number(rule)}" for rule, holds in conditions.items())
+        broken = f"CASE {' '.join(cases)} END"
+        return self._claim(broken, table.key, broken, if_null="''")
 
+    def _number(self, rule: str) -> int:
+        return self.rules.setdefault(rule, len(self.rules))
 
-def _reference_values(table: Table, rows: DataFrame) -> DataFrame:
-    entries = [
-        (
-            quoted(f"{_label(table, [field.name])} has no parent"),
-            quoted(_label(field.parent, field.parent.key)),
-            field.name,
-        )
-        for field in table.references
-        if field.name in rows.columns
-    ]
-    return _unpivot(rows, entries, "rule target value")
+    def _key(self, table: Table, columns: Sequence[str]) -> int:
+        return self._number(f"{table.name}.{'+'.join(columns)} repeats")
 
+    @staticmethod
+    def _claim(key: int | str, columns: Sequence[str], unheld: int | str, if_null="NULL") -> str:
+        value = columns[0] if len(columns) == 1 else f"to_json(struct({', '.join(columns)}))"
+        value = f"coalesce(string({value}), {if_null})"
+        return f"struct({key} AS key, {value} AS value, int({unheld}) AS unheld)"
 
-def _bad_values(table: Table, rows: DataFrame, text_limits: bool) -> DataFrame:
-    given_types = dict(rows.dtypes)
+
+def _value_rules(table: Table, given: Mapping[str, str], text_limits: bool) -> dict[str, str]:
+    """The rules on the given columns' values, each with the condition that breaks it."""
     rules = {}
-    for field in (field for field in table.fields if field.name in given_types):
-        name, label = field.name, _label(table, [field.name])
+    for field in (field for field in table.fields if field.name in given):
+        name, label = field.name, f"{table.name}.{field.name}"
         if not field.nullable:
             rules[f"{label} is null"] = f"{name} IS NULL"
         if field.limit and text_limits:
             rules[f"{label} is too long"] = f"length({name}) > {field.limit}"
-        if given_types[name] != field.type:
-            fits = f"try_cast({name} AS {field.type}) IS NOT NULL"
-            rules[f"{label} does not fit {field.type}"] = f"{name} IS NOT NULL AND NOT {fits}"
-    return rows.where(" OR ".join(rules.values())).selectExpr(
-        f"explode({all_that_hold(rules)}) AS rule", "CAST(NULL AS string) AS value", "1L AS rows"
-    )
+        if given[name] != field.type:
+            unfit = f"{name} IS NOT NULL AND try_cast({name} AS {field.type}) IS NULL"
+            rules[f"{label} does not fit {field.type}"] = unfit
+    return rules

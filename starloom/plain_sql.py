@@ -12,6 +12,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def names() -> list[str]:
+    """The names of all statements."""
+    return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
+
+
 def statement(name: str) -> str:
     """The named statement, complete with the steps it builds on."""
     steps: dict[str, str] = {}

@@ -17,7 +17,7 @@ from starloom.model.star import (
     FACT_SALES,
     SKIPPED_LINES,
 )
-from starloom.model.table import Table, Tables
+from starloom.model.table import Frames, Table, Tables
 from starloom.operators.history import point_in_time
 from starloom.operators.lookups import lookup, resolve_key
 from starloom.operators.ordering import number_rows
@@ -72,7 +72,7 @@ def _miss(table: Table) -> str:
     return f"if({table.id} IS NULL, {MISSING_MEMBER[table]}, NULL)"
 
 
-def resolve_rows(rows: DataFrame, dimensions: dict[Table, DataFrame]) -> DataFrame:
+def resolve_rows(rows: DataFrame, dimensions: Frames) -> DataFrame:
     """Look flat rows up in the given dimensions, each on its own cells.
 
     Adds the keys, the number of ``failed_lookups`` and, where there are any, their ``reason``.

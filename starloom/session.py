@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates several hundred classes, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -13,19 +13,17 @@ deleted, so a DataFrame taken from a layer stays valid while the layer moves on.
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import LayerStateError, MissingInputError
-from starloom.model.table import Table, parents_first
+from starloom.model.table import Frames, Table, parents_first
+from starloom.operators.comparison import stacked
 from starloom.operators.concurrency import side_by_side
 from starloom.operators.lookups import absent_from, last_per_key
 from starloom.sources.filesystem import Folder
 
-Frames = Mapping[Table, DataFrame]
-
 # Upserts are merged when the table is read. After this many, the table is rewritten as one.
 MAX_PENDING_UPSERTS = 16
 
@@ -70,7 +68,7 @@ class Layer:
         ]
         if not upserts:
             return rows
-        changed = reduce(DataFrame.union, upserts)
+        changed = stacked(upserts)
         values = [column for column in rows.columns if column not in table.key]
         newest = last_per_key(changed, table.key, ["_age"], values)
         return absent_from(rows, changed, table.key).unionByName(newest).selectExpr(rows.columns)

@@ -47,6 +47,11 @@ def null_if_infinite(number: str) -> str:
     return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
+def longer_than(cell: str, limit: int) -> str:
+    """Whether the cell has more characters than that. Its size in bytes mostly saves counting."""
+    return f"(octet_length({cell}) > {limit} AND length({cell}) > {limit})"
+
+
 def first_word(cell: str) -> str:
     """The first run of characters between white space, or null if there is none."""
     return f"get(regexp_extract_all({cell}, {quoted(_FIRST_WORD)}, 1), 0)"

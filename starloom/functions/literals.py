@@ -15,7 +15,10 @@ def listed(values: Iterable[str]) -> str:
     return ", ".join(map(quoted, values))
 
 
-def all_that_hold(conditions: Mapping[str, str]) -> str:
-    """An array of the labels whose condition is true, in their given order."""
-    labels = (f"if({condition}, {quoted(label)}, NULL)" for label, condition in conditions.items())
-    return f"array_compact(array({', '.join(labels)}))"
+def findings(conditions: Mapping[str, str]) -> str:
+    """An array of the values whose condition is true, in their given order; null if none is.
+
+    The array is only built for the rare row that has a finding.
+    """
+    values = ", ".join(f"if({condition}, {value}, NULL)" for value, condition in conditions.items())
+    return f"if({' OR '.join(conditions.values())}, array_compact(array({values})), NULL)"

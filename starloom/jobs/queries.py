@@ -20,7 +20,7 @@ from starloom.jobs import (
     warehouse,
 )
 from starloom.jobs.inserts import insert_absent
-from starloom.jobs.intake import readable_records, store_intake, take_in_rows
+from starloom.jobs.intake import readable_records, store_intake, take_in_csv, take_in_rows
 from starloom.jobs.layers import scratch_layer, scratch_warehouse, take_over
 from starloom.jobs.report import log, report
 from starloom.model.extract import EXTRACT_ROWS, QUARANTINED_ROWS
@@ -64,7 +64,7 @@ def read_extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract rows that the warehouse does not accept, and what is wrong with each."""
     layer = scratch_layer(spark)
-    store_intake(take_in_rows(DataFolder(spark, data_dir)[EXTRACT_ROWS]), layer)
+    store_intake(take_in_rows(DataFolder(spark, data_dir)[EXTRACT_ROWS], keep=checkpoint), layer)
     return layer[QUARANTINED_ROWS].select("row_pos", "order_id", "reason", "bad_columns")
 
 
@@ -101,10 +101,25 @@ def load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantined_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the archived CSV files that a load sets aside, and why."""
+    extract = CsvExtract.read(spark, DataFolder(spark, data_dir).restore_csv_files())
+    set_aside = take_in_csv(extract, keep=checkpoint).on_record[QUARANTINED_ROWS]
+    return set_aside.select("file_name", "record_no", "reason", "bad_columns")
+
+
+def _fact_load(source: DataFolder) -> facts.FactLoad:
+    return facts.build_facts(source, dimensions.build_dimensions(source, dimensions.DIMENSION_MEMBERS))
+
+
+def skipped_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order lines that give no fact, each with everything it misses."""
+    return _fact_load(DataFolder(spark, data_dir)).skipped.select("line_id", "order_id", "sales", "reason")
+
+
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact of the order database. Lines that give no fact are set aside and counted."""
-    source = DataFolder(spark, data_dir)
-    load = facts.build_facts(source, dimensions.build_dimensions(source, dimensions.DIMENSION_MEMBERS))
+    load = _fact_load(DataFolder(spark, data_dir))
     report("build facts", scratch_layer(spark).commit(replace={SKIPPED_LINES: load.skipped}))
     return load.facts.selectExpr(FACT_SALES.columns)
 
@@ -119,6 +134,11 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a star load of the order database reports: rows prepared, written and skipped."""
+    return star_load.load_star(DataFolder(spark, data_dir), scratch_layer(spark)).as_frame(spark)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stages run on the archived CSV files: an audit of the fourteen stored tables."""
     target = scratch_warehouse(spark)
@@ -263,6 +283,13 @@ def resolve_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unresolved_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category pairs that are not stored, with how many of the extract's products each blocks."""
+    rejects = scratch_layer(spark)
+    trial_lookups.try_products(loadable_extract(spark, data_dir), DataFolder(spark, data_dir), rejects)
+    return trial_lookups.missing_categories(rejects[trial_lookups.UNRESOLVED_PRODUCTS])
+
+
 def resolve_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's orders looked up in the stored locations and shippers."""
     rows, stored = loadable_extract(spark, data_dir), DataFolder(spark, data_dir)

@@ -4,6 +4,9 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.functions.literals import quoted
 from starloom.model.table import Table
 
 log = logging.getLogger("starloom")
@@ -25,6 +28,14 @@ class LoadReport:
             lines.append(f"  {table.name}: {rows:,} rows written{out_of}")
         return "\n".join(lines + [f"  {name}: {value:,}" for name, value in self.figures.items()])
 
+    def as_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per number, to keep in an audit table. Other figures have no ``table_name``."""
+        per_table = {"rows prepared": self.prepared, "rows written": self.written}
+        rows = [(table.name, name, n) for name, counts in per_table.items() for table, n in counts.items()]
+        rows += [(None, name, n) for name, n in self.figures.items()]
+        values = ", ".join(f"({quoted(table)}, {quoted(name)}, {n}L)" for table, name, n in rows)
+        return spark.sql(f"VALUES {values} AS audit (table_name, figure, value)")
+
 
 def report(
     job: str,

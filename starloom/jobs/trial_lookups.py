@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.totals import named
 from starloom.jobs.report import LoadReport, report
 from starloom.model.extract import ACCEPTED_ROWS, ROW_POS
 from starloom.model.normalized import MEASURES, ORDER_LINES, PLACE
@@ -53,11 +54,16 @@ def try_products(rows: DataFrame, stored: Tables, rejects: Layer) -> DataFrame:
     products = checkpoint(normalized.resolve_products(rows, stored))
     _, unresolved = split_unresolved(products, ["category_id"])
     written = rejects.commit(replace={UNRESOLVED_PRODUCTS: unresolved})
-    pairs = unresolved.select("category", "sub_category").distinct().count()
+    pairs = missing_categories(unresolved).count()
     report("try products", written, figures={"unresolved category pairs": pairs})
     return products.selectExpr("*", "category_id IS NOT NULL AS accepted")
 
 
+def missing_categories(unresolved: DataFrame) -> DataFrame:
+    """The distinct category pairs of unresolved products."""
+    return unresolved.groupBy("category", "sub_category").agg(*named(products="count(*)"))
+
+
 def try_orders(rows: DataFrame, stored: Tables, rejects: Layer) -> DataFrame:
     """The extract's orders with stored ids. Those without location or shipper are not ``accepted``."""
     orders = checkpoint(normalized.resolve_orders(rows, stored))

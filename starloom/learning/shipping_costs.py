@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from starloom.functions.cells import null_if_infinite, parse_number
+from starloom.functions.totals import named
 from starloom.model.normalized import ORDER_LINES, ORDERS, SHIPPERS
 from starloom.model.table import Tables
 from starloom.operators.lookups import lookup
@@ -14,7 +15,6 @@ from starloom.plans.cleaning import loadable_rows
 
 _NUMBERS = {
     "log_sales": "log1p(abs(sales))",
-    "log_sales_squared": "pow(log1p(abs(sales)), 2)",
     "log_quantity": "log1p(abs(double(quantity)))",
     "rebate": "double(discount)",
     # Sales that could not be read are stored as 0, which says nothing about the parcel.
@@ -22,17 +22,27 @@ _NUMBERS = {
 }
 _LABELS = {"mode": "ship_mode", "priority": "order_priority", "service": "ship_mode || order_priority"}
 
+# Training tells this many values of a number apart per unit.
+_STEPS = 20
+
 
 def estimate_costs(raw: DataFrame, stored: Tables) -> DataFrame:
     """Each loadable row's stated cost, if it has one, beside an estimate from the stored lines.
 
-    Tariffs multiply, so the logarithm of the cost is fitted by least squares, in one pass.
-    Features are held to the range seen in training, so an absurd row gets no absurd estimate.
+    Tariffs multiply, so the logarithm of the cost is fitted by least squares. Lines that are alike
+    to a few percent are averaged first, which leaves the solver a small weighted table. Features
+    are held to the range seen in training, so an absurd row gets no absurd estimate.
     """
     orders = lookup(stored[ORDERS], stored[SHIPPERS], SHIPPERS.key, "inner")
     paid = lookup(stored[ORDER_LINES].where("shipping_cost > 0"), orders, ORDERS.key, "inner")
-    examples = checkpoint(_describe(paid, _NUMBERS, "ln(shipping_cost) AS label"))
-    (seen,) = examples.selectExpr([f"array(min({c}), max({c})) AS {c}" for c in [*_NUMBERS, "label"]]).collect()
+    coarse = {name: f"rint({value} * {_STEPS}) / {_STEPS}" for name, value in _NUMBERS.items()}
+    examples = checkpoint(
+        _describe(paid, coarse, "shipping_cost")
+        .groupBy(*_NUMBERS, "curvature", *_LABELS)
+        .agg(*named(label="avg(ln(shipping_cost))", weight="count(*)"))
+    )
+    ranges = [f"array(min({column}), max({column})) AS {column}" for column in [*_NUMBERS, "label"]]
+    (seen,) = examples.selectExpr(ranges).collect()
 
     has_cost = f"{null_if_infinite(parse_number('shipping_cost'))} IS NOT NULL AS has_cost"
     rows = loadable_rows(raw.selectExpr("*", has_cost))
@@ -45,8 +55,8 @@ def estimate_costs(raw: DataFrame, stored: Tables) -> DataFrame:
     model = Pipeline(
         stages=[
             FeatureHasher(inputCols=list(_LABELS), outputCol="labels", numFeatures=2**8),
-            VectorAssembler(inputCols=[*_NUMBERS, "labels"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-4, standardization=False),
+            VectorAssembler(inputCols=[*_NUMBERS, "curvature", "labels"], outputCol="features"),
+            LinearRegression(solver="normal", weightCol="weight", regParam=1e-4, standardization=False),
         ]
     ).fit(examples)
     held = {
@@ -60,4 +70,5 @@ def estimate_costs(raw: DataFrame, stored: Tables) -> DataFrame:
 
 
 def _describe(lines: DataFrame, numbers: dict[str, str], *kept: str) -> DataFrame:
-    return lines.selectExpr(*kept, *(f"{value} AS {name}" for name, value in (numbers | _LABELS).items()))
+    features = (f"{value} AS {name}" for name, value in (numbers | _LABELS).items())
+    return lines.selectExpr(*kept, *features).selectExpr("*", "log_sales * log_sales AS curvature")

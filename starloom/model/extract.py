@@ -1,6 +1,7 @@
 """The flat extract: its 24 cells, how to read them, and what a loadable row must satisfy."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from starloom.model.normalized import CATEGORIES, MEASURES, NORMALIZED, NOT_AVAILABLE, ORDER_LINES
 from starloom.model.table import Field, Table, text
@@ -45,7 +46,7 @@ MEASURE_DEFAULTS = {"sales": 0, "quantity": 1, "discount": 0, "profit": 0, "ship
 ROUNDING_PLACES = {"sales": 2, "discount": 4, "profit": 2, "shipping_cost": 2}
 
 # Limits and required columns are those of the normalized column that a cell ends up in.
-_STORED_AS = {field.name: field for table in NORMALIZED for field in table.fields if field.limit}
+_STORED_AS = {f.name: f for table in NORMALIZED for f in table.fields if f.limit}
 _STORED_AS["category"] = CATEGORIES["category_name"]
 TEXT_LIMITS = {name: _STORED_AS[name].limit for name in CLEAN_COLUMNS if name in _STORED_AS}
 REQUIRED_TEXT = tuple(c for c in CELLS if c in _STORED_AS and not _STORED_AS[c].nullable)
@@ -53,13 +54,14 @@ REQUIRED_TEXT = tuple(c for c in CELLS if c in _STORED_AS and not _STORED_AS[c].
 
 @dataclass(frozen=True)
 class ExtractFormat:
-    """How a sender writes its cells.
+    """How a sender writes its files and cells.
 
     ``date_patterns`` are Spark datetime patterns. They replace the month-first default rather
     than extend it, because a mix would read ``3/7/2024`` one way and ``13/7/2024`` another.
     """
 
     encoding: str = "ISO-8859-1"
+    aliases: Mapping[str, tuple[str, ...]] = field(default_factory=ALIASES.copy)
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     date_patterns: tuple[str, ...] = ()
 

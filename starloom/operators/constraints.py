@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from starloom.errors import ConstraintError
+from starloom.functions.cells import longer_than
 from starloom.functions.literals import listed
 from starloom.functions.totals import named
 from starloom.model.table import Frames, Table
@@ -108,7 +109,7 @@ def _value_rules(table: Table, given: Mapping[str, str], text_limits: bool) -> d
         if not field.nullable:
             rules[f"{label} is null"] = f"{name} IS NULL"
         if field.limit and text_limits:
-            rules[f"{label} is too long"] = f"length({name}) > {field.limit}"
+            rules[f"{label} is too long"] = longer_than(name, field.limit)
         if given[name] != field.type:
             unfit = f"{name} IS NOT NULL AND try_cast({name} AS {field.type}) IS NULL"
             rules[f"{label} does not fit {field.type}"] = unfit

@@ -40,12 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet: dearer than a checkpoint, but cheaper to read in part.
 
-    Use it for wide rows of which many readers each want a few columns or a few ranges.
+    Use it for wide rows of which many readers each want a few columns.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

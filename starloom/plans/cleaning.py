@@ -7,7 +7,7 @@ the 24 cells pass through.
 from pyspark.sql import DataFrame
 
 from starloom.functions import cells, measures
-from starloom.functions.literals import all_that_hold, quoted
+from starloom.functions.literals import findings, listed, quoted
 from starloom.model.extract import (
     CELLS,
     CLEAN_COLUMNS,
@@ -29,7 +29,7 @@ def _fits(measure: str) -> str:
 
 
 HAS_DATES = "order_date IS NOT NULL AND ship_date IS NOT NULL"
-TOO_LONG = {column: f"length({column}) > {limit}" for column, limit in TEXT_LIMITS.items()}
+TOO_LONG = {column: cells.longer_than(column, limit) for column, limit in TEXT_LIMITS.items()}
 OUT_OF_RANGE = {measure: f"NOT {_fits(measure)}" for measure in MEASURES}
 
 # What keeps a parsed row out of the warehouse, gravest first, with a condition for each column.
@@ -79,18 +79,19 @@ def judge_rows(raw: DataFrame, form: ExtractFormat = DEFAULT_FORMAT) -> DataFram
 
     ``reason`` is the row's gravest offence and ``bad_columns`` names every offending column.
     """
-    kinds = {kind: " OR ".join(checks.values()) for kind, checks in OFFENCES.items()}
-    columns = {
-        column: " OR ".join(checks.get(column, "false") for checks in OFFENCES.values())
+    checks = {
+        f"({gravity} AS gravity, '{column}' AS name)": conditions[column]
         for column in CLEAN_COLUMNS
+        for gravity, conditions in enumerate(OFFENCES.values())
+        if column in conditions
     }
-    # The array functions run for bad rows only. They also make this a stage of its own: fused
-    # with the parsing, the generated method would be too large for the JVM to compile.
-    offends = " OR ".join(kinds.values())
-    return parse_cells(raw, form).selectExpr(
-        "*",
-        f"if({offends}, {all_that_hold(kinds)}[0], NULL) AS reason",
-        f"if({offends}, array_join({all_that_hold(columns)}, ','), NULL) AS bad_columns",
+    # Listing the faults makes this a stage of its own, which it has to be: fused with the parsing,
+    # the generated method would be too large for the JVM to compile.
+    judged = parse_cells(raw, form).selectExpr("*", f"{findings(checks)} AS faults")
+    return judged.selectExpr(
+        "* EXCEPT (faults)",
+        f"array({listed(OFFENCES)})[array_min(faults.gravity)] AS reason",
+        "array_join(faults.name, ',') AS bad_columns",
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.cells import null_if_missing
+from starloom.functions.literals import findings
 from starloom.functions.totals import named, ratio
 from starloom.model.extract import DEFAULT_FORMAT, REQUIRED_TEXT, TEXT_LIMITS, ExtractFormat
 from starloom.model.normalized import MEASURES
@@ -48,20 +49,13 @@ def missing_required_text(raw: DataFrame, form: ExtractFormat = DEFAULT_FORMAT)
 
 def values_over_limit(raw: DataFrame, form: ExtractFormat = DEFAULT_FORMAT) -> DataFrame:
     """Every value of a dated row that is too long or too large for its warehouse column."""
-    problems = {"too_long": TOO_LONG, "out_of_range": OUT_OF_RANGE}
-    findings = ", ".join(
-        f"""if({condition},
-               struct('{column}' AS column_name,
-                      '{problem}' AS problem,
-                      {column if column in TEXT_LIMITS else f"raw.{column}"} AS cell,
-                      int({TEXT_LIMITS.get(column, "NULL")}) AS max_length),
-               NULL)"""
-        for problem, conditions in problems.items()
-        for column, condition in conditions.items()
-    )
-    offends = f"{HAS_DATES} AND ({' OR '.join((TOO_LONG | OUT_OF_RANGE).values())})"
-    found = f"if({offends}, array_compact(array({findings})), NULL)"
-    return parse_cells(raw, form).selectExpr("row_pos", f"inline({found})")
+
+    def finding(column: str, problem: str, cell: str, limit: int | str) -> str:
+        return f"('{column}' AS column_name, '{problem}' AS problem, {cell} AS cell, {limit} AS max_length)"
+
+    checks = {finding(c, "too_long", c, TEXT_LIMITS[c]): holds for c, holds in TOO_LONG.items()}
+    checks |= {finding(c, "out_of_range", f"raw.{c}", "NULL"): holds for c, holds in OUT_OF_RANGE.items()}
+    return parse_cells(raw, form).selectExpr("row_pos", f"inline(if({HAS_DATES}, {findings(checks)}, NULL))")
 
 
 def defaulted_measures(raw: DataFrame, form: ExtractFormat = DEFAULT_FORMAT) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.literals import listed
 from starloom.functions.totals import money_sum, named
 from starloom.model.normalized import MEASURES, ORDER_LINES, ORDERS
 from starloom.model.table import Tables
@@ -14,24 +15,35 @@ _LINE = ("order_id", "product_id", *MEASURES)
 
 
 def overruled_values(rows: DataFrame) -> DataFrame:
-    """What keeping the first row discards: each attribute on which an entity's rows differ."""
+    """What keeping the first row discards: each attribute on which an entity's rows differ.
+
+    Rows are compared whole first. Only the few entities with several variants are then taken
+    apart by attribute.
+    """
+    entities = {table.id.removesuffix("_id"): names for table, names in FIRST_ROW_DECIDES.items()}
     claims = ", ".join(
-        f"""struct('{table.id.removesuffix("_id")}' AS entity, {table.id} AS entity_id,
-                   '{attribute}' AS attribute, string({attribute}) AS value)"""
-        for table, attributes in FIRST_ROW_DECIDES.items()
-        for attribute in attributes
+        f"'{entity}', {entity}_id, array({', '.join(f'string({name})' for name in names)})"
+        for entity, names in entities.items()
+    )
+    subject = ["entity", "entity_id"]
+    variants = checkpoint(
+        rows.selectExpr("row_pos", f"stack({len(entities)}, {claims}) AS (entity, entity_id, variant)")
+        .groupBy(*subject, "variant")
+        .agg(*named(rows="count(*)", row_pos="min(row_pos)"))
     )
-    subject = ["entity", "entity_id", "attribute"]
+    contested = variants.groupBy(*subject).count().where("count > 1")
+    attributes = ", ".join(f"'{entity}', array({listed(names)})" for entity, names in entities.items())
     figures = named(
-        kept_value="min_by(value, first_row_pos)",
+        kept_value="min_by(value, row_pos)",
         distinct_values="count(*)",
-        overruled_rows="sum(rows) - min_by(rows, first_row_pos)",
+        overruled_rows="sum(rows) - min_by(rows, row_pos)",
     )
     return (
-        rows.selectExpr("row_pos", f"inline(array({claims}))")
-        .groupBy(*subject, "value")
-        .agg(*named(rows="count(*)", first_row_pos="min(row_pos)"))
-        .groupBy(*subject)
+        lookup(variants, contested, subject, "left_semi")
+        .selectExpr("*", "posexplode(variant) AS (place, value)")
+        .groupBy(*subject, *named(attribute=f"map({attributes})[entity][place]"), "value")
+        .agg(*named(rows="sum(rows)", row_pos="min(row_pos)"))
+        .groupBy(*subject, "attribute")
         .agg(*figures)
         .where("distinct_values > 1")
     )

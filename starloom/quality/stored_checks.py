@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.cells import null_if_missing
-from starloom.functions.literals import all_that_hold
+from starloom.functions.literals import findings, quoted
 from starloom.functions.totals import named
 from starloom.model.extract import EXTRACT_ROWS, MISSING_TOKENS
 from starloom.model.normalized import CUSTOMERS, LOCATIONS, NORMALIZED, ORDER_LINES, ORDERS, PLACE
@@ -58,9 +58,10 @@ def history_problems(versions: DataFrame) -> DataFrame:
     """One row per customer version and way in which it fails to fit the next."""
     intervals = versions.drop("customer_name", "segment")
     in_order = number_rows(intervals, ["customer_id", "valid_from", "customer_key"], "place")
+    problems = findings({quoted(name): condition for name, condition in HISTORY_PROBLEMS.items()})
     return with_next(in_order, "place", "customer_id", ["customer_key", "valid_from"]).selectExpr(
         "customer_key",
-        f"explode({all_that_hold(HISTORY_PROBLEMS)}) AS problem",
+        f"explode({problems}) AS problem",
         "customer_id",
         "next_customer_key",
     )

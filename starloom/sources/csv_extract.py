@@ -7,15 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import MissingInputError
 from starloom.functions.cells import null_if_missing
 from starloom.functions.csv_text import header_name, split_fields
-from starloom.functions.literals import all_that_hold, listed, quoted
-from starloom.model.extract import (
-    ABSENT_DEFAULTS,
-    ALIASES,
-    CELLS,
-    DEFAULT_FORMAT,
-    MANDATORY_COLUMNS,
-    ExtractFormat,
-)
+from starloom.functions.literals import findings, listed, quoted
+from starloom.model.extract import ABSENT_DEFAULTS, CELLS, DEFAULT_FORMAT, MANDATORY_COLUMNS, ExtractFormat
 from starloom.operators.lookups import broadcast_if_few
 from starloom.sources.csv_records import assemble_records, scan_lines
 
@@ -30,7 +23,7 @@ class CsvExtract:
     def __init__(self, lines: DataFrame, path: str, form: ExtractFormat = DEFAULT_FORMAT):
         headers, self._records = assemble_records(lines, path)
         self.form = form
-        self.files = _match_headers(headers)
+        self.files = _match_headers(headers, form)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, form: ExtractFormat = DEFAULT_FORMAT) -> CsvExtract:
@@ -65,14 +58,14 @@ class CsvExtract:
         )
 
 
-def header_report(headers: DataFrame) -> DataFrame:
+def header_report(headers: DataFrame, form: ExtractFormat = DEFAULT_FORMAT) -> DataFrame:
     """Per header ``record`` and canonical column: is it present, renamed, defaulted or absent?"""
     columns = ", ".join(
         f"struct('{cell}' AS column_name, positions[{index}] AS field_no,"
         f" {quoted(ABSENT_DEFAULTS.get(cell))} AS fallback)"
         for index, cell in enumerate(CELLS)
     )
-    return _match_headers(headers).selectExpr("*", f"inline(array({columns}))").selectExpr(
+    return _match_headers(headers, form).selectExpr("*", f"inline(array({columns}))").selectExpr(
         "file_name",
         "column_name",
         """CASE WHEN field_no IS NULL THEN if(fallback IS NULL, 'absent', 'defaulted')
@@ -84,17 +77,15 @@ def header_report(headers: DataFrame) -> DataFrame:
     )
 
 
-def _match_headers(headers: DataFrame) -> DataFrame:
-    spellings = ", ".join(f"array({listed([cell, *ALIASES.get(cell, ())])})" for cell in CELLS)
-    first_present = "get(array_intersect(spelt, names), 0)"
-    faults = {f"lacks {name}": f"NOT array_contains(names, '{name}')" for name in MANDATORY_COLUMNS}
-    faults["names a column twice"] = "size(array_distinct(names)) < size(names)"
-    return headers.selectExpr(
-        "file_name", f"transform({split_fields('record')}, name -> {header_name('name')}) AS names"
-    ).selectExpr(
+def _match_headers(headers: DataFrame, form: ExtractFormat) -> DataFrame:
+    names = f"transform({split_fields('record')}, name -> {header_name('name')})"
+    spellings = ", ".join(f"array({listed([cell, *form.aliases.get(cell, ())])})" for cell in CELLS)
+    position = "int(array_position(names, get(array_intersect(spellings, names), 0)))"
+    faults = {f"'lacks {name}'": f"NOT array_contains(names, '{name}')" for name in MANDATORY_COLUMNS}
+    faults["'names a column twice'"] = "size(array_distinct(names)) < size(names)"
+    return headers.selectExpr("file_name", f"{names} AS names").selectExpr(
         "*",
-        f"transform(array({spellings}), spelt -> int(array_position(names, {first_present})))"
-        " AS positions",
-        f"nullif(array_join({all_that_hold(faults)}, ', '), '') AS refusal",
+        f"transform(array({spellings}), spellings -> {position}) AS positions",
+        f"array_join({findings(faults)}, ', ') AS refusal",
         "refusal IS NOT NULL AS refused",
     )

@@ -20,7 +20,7 @@ from starloom.model.normalized import (
     SUPPLIERS,
 )
 from starloom.model.star import DIM_CUSTOMER
-from tests.support import write_data_folder
+from tests.support import GOOD_CELLS, write_data_folder
 
 # Ids that differ only in case or padding, and two that UTF-16 would sort the other way round.
 CUSTOMER_IDS = ["c1", "C1", "c1 ", " c1", "ç1", "c～", "c\U0001f600", *(f"c{n}" for n in range(2, 14))]
@@ -49,9 +49,10 @@ NO_TEXTS = [None, "", "NA", "N/A", "null", " NA", "x" * 21, "é" * 151, "y " * 3
 
 def write_odd_folder(path: Path, seed: int) -> str:
     rng = random.Random(seed)
+    before_all_others = GOOD_CELLS | {"order_id": "early", "order_date": "12/1/2021"}
     feed = [
         (position, datetime(2024, 1, 1) + timedelta(hours=12 * rng.randrange(40)), *cells.values())
-        for position, cells in zip(_ids(rng, 320), _feed(rng, 320))
+        for position, cells in zip([*_ids(rng, 320), 2**41], [*_feed(rng, 320), before_all_others])
     ]
     return write_data_folder(path, {**_stored(rng), EXTRACT_ROWS: feed, EXTRACT_CSV: _archive(rng)})
 

@@ -90,7 +90,8 @@ def judge_rows(raw: DataFrame, form: ExtractFormat = DEFAULT_FORMAT) -> DataFram
     judged = parse_cells(raw, form).selectExpr("*", f"{findings(checks)} AS faults")
     return judged.selectExpr(
         "* EXCEPT (faults)",
-        f"array({listed(OFFENCES)})[array_min(faults.gravity)] AS reason",
+        # Not array[index]: the optimizer takes that for never null, even where the index is.
+        f"get(array({listed(OFFENCES)}), array_min(faults.gravity)) AS reason",
         "array_join(faults.name, ',') AS bad_columns",
     )
 

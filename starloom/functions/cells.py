@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from starloom.functions.literals import listed, quoted
+from starloom.functions.sql_text import listed, quoted
 
 # Unicode white space and the four ASCII separator characters, as the inside of a regex class.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"

@@ -5,7 +5,7 @@ field a quote is doubled, and a backslash is an ordinary character.
 """
 
 from starloom.functions.cells import strip_white_space
-from starloom.functions.literals import quoted
+from starloom.functions.sql_text import quoted
 
 # Possessive quantifiers keep these linear, and off the stack, on fields of any length.
 _QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'

@@ -1,6 +1,6 @@
 """Calendar arithmetic that depends on neither locale nor time zone."""
 
-from starloom.functions.literals import listed
+from starloom.functions.sql_text import listed
 
 # English names, as the calendar dimension spells them.
 MONTH_NAMES = (

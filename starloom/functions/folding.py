@@ -3,7 +3,7 @@
 import unicodedata
 from functools import cache
 
-from starloom.functions.literals import quoted
+from starloom.functions.sql_text import quoted
 
 # The combining accents, and the code points that hold accented Latin, Greek and Cyrillic letters.
 _ACCENTS = range(0x300, 0x370)

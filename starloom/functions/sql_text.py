@@ -1,7 +1,15 @@
-"""Python values as SQL text."""
+"""Small helpers for writing SQL expressions."""
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as named columns, for ``agg``, ``groupBy`` and ``select``."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
 
 def quoted(value: str | None) -> str:
     """A string literal."""

@@ -1,8 +1,5 @@
 """Aggregates and ratios in the types that audits and reports share."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MONEY = "decimal(22,2)"
 
 
@@ -15,11 +12,11 @@ def money_sum(amount: str) -> str:
     return money(f"sum({amount})")
 
 
+def distinct_sketch(value: str) -> str:
+    """A mergeable sketch of the distinct values: at most 16 KB, with a standard error under 1%."""
+    return f"hll_sketch_agg({value}, 14)"
+
+
 def ratio(part: str, whole: str) -> str:
     """``part`` over ``whole`` as a double; null if ``whole`` is 0."""
     return f"try_divide(double({part}), double({whole}))"
-
-
-def named(**expressions: str) -> list[Column]:
-    """SQL expressions as named columns, for ``agg`` and ``select``."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

@@ -12,7 +12,7 @@ from starloom.model.extract import FILE_LOG, QUARANTINED_ROWS
 from starloom.model.normalized import NORMALIZED
 from starloom.model.star import SKIPPED_LINES, STAR
 from starloom.model.table import Table, Tables
-from starloom.operators.comparison import stacked
+from starloom.operators.frames import stacked
 from starloom.operators.staging import scratch_path
 from starloom.sources.layer import Layer
 

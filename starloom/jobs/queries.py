@@ -7,7 +7,8 @@ what was stored, read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import LayerStateError
-from starloom.functions.totals import money_sum, named
+from starloom.functions.sql_text import named
+from starloom.functions.totals import money_sum
 from starloom.jobs import (
     database_export,
     dimension_merges,
@@ -43,10 +44,10 @@ from starloom.model.star import (
     FACT_SALES,
     SKIPPED_LINES,
 )
-from starloom.operators.comparison import row_changes, stacked
+from starloom.operators.frames import row_changes, stacked
 from starloom.operators.staging import checkpoint
-from starloom.plans import customer_history as history
 from starloom.plans import dimensions, facts, wide
+from starloom.plans import customer_history as history
 from starloom.plans.normalized import LOOKUP_MEMBERS, build_lookups
 from starloom.plans.queries import loadable_extract
 from starloom.sources.csv_extract import CsvExtract

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from starloom.errors import ConstraintError
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.jobs.report import report
 from starloom.model.normalized import LOOKUPS, ORDERS, PRODUCTS
 from starloom.model.table import Table, Tables
-from starloom.operators.comparison import stacked
 from starloom.operators.concurrency import side_by_side
 from starloom.operators.constraints import dangling_references
+from starloom.operators.frames import stacked
 from starloom.operators.lookups import lookup, resolve_key
 from starloom.operators.staging import checkpoint
 from starloom.plans.normalized import LOOKUP_MEMBERS

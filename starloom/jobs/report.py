@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.literals import quoted
+from starloom.functions.sql_text import quoted
 from starloom.model.table import Table
 
 log = logging.getLogger("starloom")

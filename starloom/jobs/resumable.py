@@ -17,9 +17,9 @@ from starloom.jobs.report import log, report
 from starloom.model.normalized import CUSTOMERS, LOOKUPS, NORMALIZED, ORDER_LINES, ORDERS, PRODUCTS
 from starloom.model.star import DIMENSIONS, FACT_SALES, SKIPPED_LINES
 from starloom.model.table import Frames, Table, Tables
-from starloom.operators.comparison import stacked
 from starloom.operators.concurrency import side_by_side
 from starloom.operators.constraints import require_valid
+from starloom.operators.frames import stacked
 from starloom.operators.staging import checkpoint
 from starloom.plans import dimensions, facts, normalized
 from starloom.sources.layer import Layer

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.jobs.report import LoadReport, report
 from starloom.model.extract import ACCEPTED_ROWS, ROW_POS
 from starloom.model.normalized import MEASURES, ORDER_LINES, PLACE

@@ -1,47 +1,60 @@
 """Suggesting a category for a new product from its name."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 
+from starloom.functions.sql_text import named, quoted
 from starloom.model.normalized import PRODUCTS
 from starloom.model.table import Tables
-from starloom.operators.lookups import first_per_key, lookup
-from starloom.operators.ordering import number_rows
+from starloom.operators.lookups import first_per_key, last_per_key, lookup
 from starloom.plans.dimensions import categorized_products
 from starloom.plans.normalized import FILE_ORDER, FIRST_ROW_DECIDES
 
-_PAIR = ["category", "sub_category"]
+# A name's distinct words; digits are model numbers and say nothing. Every name also has the empty
+# word, whose faint vote for the commonest category decides when no other word is known.
+_LETTERS = quoted(r"\p{L}+")
+_WORDS = f"explode(array_union(regexp_extract_all(lower(product_name), {_LETTERS}, 0), array(''))) AS word"
+
+# Each word is taken to have occurred this many more times elsewhere, which discounts rare words.
+_DOUBT = 2
+
+
+def learn_words(stored: Tables) -> DataFrame:
+    """Per word of the stored names: the category pair it mostly ``suggests``, and how ``surely``."""
+    figures = named(
+        suggests="max_by(pair, (products, pair))",
+        surely=f"max(products) / (sum(products) + {_DOUBT})",
+    )
+    return (
+        categorized_products(stored)
+        .selectExpr(_WORDS, "struct(category, sub_category) AS pair")
+        .groupBy("word", "pair")
+        .agg(*named(products="count(*)"))
+        .groupBy("word")
+        .agg(*figures)
+    )
 
 
 def suggest_categories(rows: DataFrame, stored: Tables) -> DataFrame:
     """Each product that is not stored yet, with the category it states and the one its name suggests.
 
-    Naive Bayes over the words of the stored names needs one pass and no vocabulary. Digits are
-    left out, as model numbers say nothing about the kind of product.
+    The name's words vote. Votes are cubed, so that one telling noun outweighs the brand, colour
+    and size, which occur everywhere. The model is a table that is joined, so it can be of any size.
     """
-    known = categorized_products(stored)
-    classes = number_rows(known.select(*_PAIR).distinct(), _PAIR, "label", after=-1)
     new = (
         first_per_key(rows, PRODUCTS.key, FILE_ORDER, FIRST_ROW_DECIDES[PRODUCTS])
         .join(stored[PRODUCTS], "product_id", "left_anti")
-        .withColumnsRenamed({column: f"stated_{column}" for column in _PAIR})
+        .selectExpr("product_id", "category", "sub_category", _WORDS)
+    )
+    product = ["product_id", "category", "sub_category"]
+    votes = (
+        lookup(new, learn_words(stored), ["word"])
+        .groupBy(*product, "suggests")
+        .agg(*named(votes="sum(pow(surely, 3))"))
     )
-    if classes.isEmpty():
-        predicted = new.selectExpr("*", "0D AS prediction")
-    else:
-        model = Pipeline(
-            stages=[
-                RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"\P{L}+"),
-                HashingTF(inputCol="words", outputCol="features", numFeatures=2**15, binary=True),
-                NaiveBayes(),
-            ]
-        ).fit(lookup(known, classes, _PAIR, "inner"))
-        predicted = model.transform(new)
-    labelled = lookup(predicted.selectExpr("*", "bigint(prediction) AS label"), classes, ["label"])
-    return labelled.selectExpr(
+    return last_per_key(votes, product, ["votes", "suggests"], ["suggests"]).selectExpr(
         "product_id",
-        *(f"stated_{column}" for column in _PAIR),
-        *(f"{column} AS suggested_{column}" for column in _PAIR),
+        "category AS stated_category",
+        "sub_category AS stated_sub_category",
+        "suggests.category AS suggested_category",
+        "suggests.sub_category AS suggested_sub_category",
     )

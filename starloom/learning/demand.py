@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import month_number, month_start
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.operators.series import fill_gaps
 from starloom.operators.staging import checkpoint
 
@@ -19,7 +19,11 @@ def forecast_year(lines: DataFrame, year: int) -> DataFrame:
     earlier = demand.where(f"month_no < {january}")
     ((first,),) = earlier.selectExpr(f"coalesce(min(month_no), {january})").collect()
     history = fill_gaps(earlier, "category", "month_no", range(first, january), ["quantity"])
-    history = history.fillna(0).selectExpr("*", "month_no % 12 AS season")
+    # A one-off bulk order says nothing about next year, so a month counts for at most twice its like.
+    usual = "median(quantity) OVER (PARTITION BY category, month_no % 12)"
+    history = history.fillna(0).selectExpr(
+        "category", "month_no", "month_no % 12 AS season", f"least(quantity, 2 * abs({usual})) AS quantity"
+    )
 
     trends = _trends(history)
     on_trend = f"greatest(level + slope * (month_no - {(first + january - 1) / 2}D), 0)"

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from starloom.functions.cells import null_if_infinite, parse_number
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.model.normalized import ORDER_LINES, ORDERS, SHIPPERS
 from starloom.model.table import Tables
 from starloom.operators.lookups import lookup

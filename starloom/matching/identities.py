@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.model.normalized import CUSTOMERS, LOCATIONS, ORDERS
 from starloom.model.table import Tables
 from starloom.operators.components import connected_groups

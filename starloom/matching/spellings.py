@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.folding import folded
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.model.normalized import PLACE
 from starloom.operators.lookups import lookup
 from starloom.operators.staging import checkpoint

@@ -8,7 +8,7 @@ only ever a key of a partial aggregate or of a splittable join.
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.operators.lookups import lookup
 from starloom.operators.staging import checkpoint
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from starloom.errors import ConstraintError
 from starloom.functions.cells import longer_than
-from starloom.functions.literals import listed
-from starloom.functions.totals import named
+from starloom.functions.sql_text import listed, named
 from starloom.model.table import Frames, Table
-from starloom.operators.comparison import stacked
+from starloom.operators.frames import stacked
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:

@@ -55,8 +55,8 @@ def resolve_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key no stored row has."""
-    return lookup(rows, stored.selectExpr(*on), on, "left_anti")
+    """The rows whose key no stored row has. A key may be very frequent on either side."""
+    return lookup(rows, stored.selectExpr(*on).distinct(), on, "left_anti")
 
 
 def split_unresolved(rows: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ pair in the overlap is a result in its own right.
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.operators.lookups import absent_from, lookup
 from starloom.operators.staging import checkpoint
 

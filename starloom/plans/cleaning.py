@@ -7,7 +7,7 @@ the 24 cells pass through.
 from pyspark.sql import DataFrame
 
 from starloom.functions import cells, measures
-from starloom.functions.literals import findings, listed, quoted
+from starloom.functions.sql_text import findings, listed, quoted
 from starloom.model.extract import (
     CELLS,
     CLEAN_COLUMNS,

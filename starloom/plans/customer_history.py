@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.model.star import DIM_CUSTOMER
 from starloom.operators.history import chain_versions, first_seen, point_in_time
 from starloom.operators.lookups import absent_from, first_per_key, lookup

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from starloom.errors import MissingInputError
 from starloom.functions.dates import calendar_attributes
-from starloom.functions.literals import quoted
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named, quoted
 from starloom.model.normalized import (
     CATEGORIES,
     CUSTOMERS,

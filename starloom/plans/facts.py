@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, delivery_days
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.model.normalized import LOCATIONS, MEASURES, ORDER_LINES, ORDERS, PLACE, SHIPPERS
 from starloom.model.star import (
     DIM_CUSTOMER,

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.model.normalized import (
     CATEGORIES,
     CUSTOMERS,

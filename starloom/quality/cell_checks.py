@@ -3,18 +3,11 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.cells import null_if_missing
-from starloom.functions.literals import findings
-from starloom.functions.totals import named, ratio
+from starloom.functions.sql_text import findings, named
+from starloom.functions.totals import ratio
 from starloom.model.extract import DEFAULT_FORMAT, REQUIRED_TEXT, TEXT_LIMITS, ExtractFormat
 from starloom.model.normalized import MEASURES
-from starloom.plans.cleaning import (
-    HAS_DATES,
-    OUT_OF_RANGE,
-    TOO_LONG,
-    judge_rows,
-    keep_parsed,
-    parse_cells,
-)
+from starloom.plans.cleaning import HAS_DATES, OUT_OF_RANGE, TOO_LONG, judge_rows, keep_parsed, parse_cells
 
 
 def invalid_dates(raw: DataFrame, form: ExtractFormat = DEFAULT_FORMAT) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.literals import listed
-from starloom.functions.totals import money_sum, named
+from starloom.functions.sql_text import listed, named
+from starloom.functions.totals import money_sum
 from starloom.model.normalized import MEASURES, ORDER_LINES, ORDERS
 from starloom.model.table import Tables
 from starloom.operators.lookups import first_per_key, lookup

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.cells import null_if_missing
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
+from starloom.functions.totals import distinct_sketch
 from starloom.model.extract import CELLS, DEFAULT_FORMAT, ExtractFormat
 
-# 2^14 registers give distinct counts with a standard error under 1%.
-SKETCH_BITS = 14
-
 JOIN_KEYS = ("customer_id", "product_id", "order_id", "city")
 
 
@@ -27,7 +25,7 @@ def column_profile(raw: DataFrame, form: ExtractFormat = DEFAULT_FORMAT) -> Data
                    count({cell}) AS filled_cells,
                    min(length({cell})) AS min_length,
                    max(length({cell})) AS max_length,
-                   hll_sketch_estimate(hll_sketch_agg({cell}, {SKETCH_BITS})) AS approx_distinct)"""
+                   hll_sketch_estimate({distinct_sketch(cell)}) AS approx_distinct)"""
         for cell in CELLS
     )
     profile = _filled(raw, CELLS, form).selectExpr(f"array({per_column}) AS columns")

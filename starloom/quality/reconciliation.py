@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import money_sum, named
+from starloom.functions.sql_text import named
+from starloom.functions.totals import money_sum
 from starloom.model.normalized import CUSTOMERS, LOCATIONS, ORDER_LINES, ORDERS, SHIPPERS
 from starloom.model.star import DIM_CUSTOMER, DIM_PRODUCT
 from starloom.model.table import Tables

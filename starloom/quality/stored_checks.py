@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.cells import null_if_missing
-from starloom.functions.literals import findings, quoted
-from starloom.functions.totals import named
+from starloom.functions.sql_text import findings, named, quoted
 from starloom.model.extract import EXTRACT_ROWS, MISSING_TOKENS
 from starloom.model.normalized import CUSTOMERS, LOCATIONS, NORMALIZED, ORDER_LINES, ORDERS, PLACE
 from starloom.model.star import DIM_CUSTOMER
 from starloom.model.table import Tables
-from starloom.operators.comparison import stacked
 from starloom.operators.constraints import dangling_references, repeated_keys
+from starloom.operators.frames import stacked
 from starloom.operators.ordering import number_rows, with_next
 from starloom.plans.normalized import LOOKUP_MEMBERS
 from starloom.sources.data_folder import export_name

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.model.normalized import ORDER_LINES
 from starloom.model.table import Tables
 from starloom.operators.lookups import lookup

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import month_number, month_start
-from starloom.functions.totals import MONEY, named
+from starloom.functions.sql_text import named
+from starloom.functions.totals import MONEY
 from starloom.model.normalized import CUSTOMERS, ORDER_LINES, ORDERS
 from starloom.model.table import Tables
 from starloom.operators.lookups import last_per_key, lookup

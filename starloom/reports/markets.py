@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import money_sum, named, ratio
+from starloom.functions.sql_text import named
+from starloom.functions.totals import distinct_sketch, money_sum, ratio
 from starloom.model.normalized import LOCATIONS, ORDER_LINES, ORDERS
 from starloom.model.table import Field, Table, Tables, text
 from starloom.operators.lookups import lookup
 from starloom.reports.sales import MONEY_TOTALS, categorized_lines, complete_orders
 
-# 2^14 registers: at most 16 KB per summary, and a standard error under 1%.
-SKETCH_BITS = 14
-
 # An estimated quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2000
 
@@ -63,7 +61,7 @@ def monthly_summaries(tables: Tables) -> DataFrame:
     return (
         _orders_with_market(tables)
         .groupBy("market", *named(first_day="trunc(order_date, 'month')"))
-        .agg(*named(order_count="count(*)", customers=f"hll_sketch_agg(customer_id, {SKETCH_BITS})"))
+        .agg(*named(order_count="count(*)", customers=distinct_sketch("customer_id")))
         .selectExpr("market", "left(string(first_day), 7) AS month", "order_count", "customers")
     )
 

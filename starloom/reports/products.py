@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.totals import MONEY, money_sum, named, ratio
+from starloom.functions.sql_text import named
+from starloom.functions.totals import MONEY, money_sum, ratio
 from starloom.model.normalized import ORDER_LINES
 from starloom.model.table import Tables
 from starloom.operators.lookups import lookup

@@ -6,7 +6,8 @@ coarsest view that serves it, so lines are summed before they are shuffled into
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.totals import money_sum, named
+from starloom.functions.sql_text import named
+from starloom.functions.totals import money_sum
 from starloom.model.normalized import CUSTOMERS, LOCATIONS, ORDER_LINES, ORDERS, SHIPPERS
 from starloom.model.table import Tables
 from starloom.operators.lookups import lookup

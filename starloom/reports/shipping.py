@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import delivery_days
-from starloom.functions.totals import money, money_sum, named
+from starloom.functions.sql_text import named
+from starloom.functions.totals import money, money_sum
 from starloom.model.normalized import ORDERS
 from starloom.model.table import Tables
 from starloom.operators.series import fill_gaps

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.dates import month_number, month_start
-from starloom.functions.totals import MONEY, money, named, ratio
+from starloom.functions.sql_text import named
+from starloom.functions.totals import MONEY, money, ratio
 from starloom.model.normalized import ORDERS
 from starloom.model.table import Tables
 from starloom.operators.series import fill_gaps

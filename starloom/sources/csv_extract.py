@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import MissingInputError
 from starloom.functions.cells import null_if_missing
 from starloom.functions.csv_text import header_name, split_fields
-from starloom.functions.literals import findings, listed, quoted
+from starloom.functions.sql_text import findings, listed, quoted
 from starloom.model.extract import ABSENT_DEFAULTS, CELLS, DEFAULT_FORMAT, MANDATORY_COLUMNS, ExtractFormat
 from starloom.operators.lookups import broadcast_if_few
 from starloom.sources.csv_records import assemble_records, scan_lines

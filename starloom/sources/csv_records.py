@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import MissingInputError
 from starloom.functions.csv_text import ends_inside_quotes
-from starloom.functions.literals import quoted
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named, quoted
 from starloom.operators.lookups import broadcast_if_few
 from starloom.operators.ordering import running_totals
 from starloom.operators.staging import checkpoint

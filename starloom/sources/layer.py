@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import LayerStateError, MissingInputError
 from starloom.model.table import Frames, Table, parents_first
-from starloom.operators.comparison import stacked
 from starloom.operators.concurrency import side_by_side
+from starloom.operators.frames import stacked
 from starloom.operators.lookups import absent_from, last_per_key
 from starloom.sources.filesystem import Folder
 

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.functions.totals import named
+from starloom.functions.sql_text import named
 from starloom.jobs.layers import scratch_layer, scratch_warehouse, take_over
 from starloom.jobs.trial_lookups import RESOLVED_ROWS, UNRESOLVED_ROWS
 from starloom.model.extract import ACCEPTED_ROWS, EXTRACT_CSV, EXTRACT_ROWS, QUARANTINED_ROWS

@@ -7,7 +7,8 @@ upserts only the keys it touched.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.functions.totals import MONEY, named
+from starloom.functions.sql_text import named
+from starloom.functions.totals import MONEY
 from starloom.model.normalized import ORDERS
 from starloom.model.star import DIM_CUSTOMER
 from starloom.model.table import Field, Table, text

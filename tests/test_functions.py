@@ -10,7 +10,7 @@ import pytest
 
 from starloom.functions import cells, dates, measures
 from starloom.functions.folding import folded
-from starloom.functions.literals import quoted
+from starloom.functions.sql_text import quoted
 from starloom.model.extract import MISSING_TOKENS
 from tests.support import frame
 

@@ -16,7 +16,6 @@ from starloom.model.extract import EXTRACT_ROWS, QUARANTINED_ROWS
 from starloom.model.normalized import LOCATIONS, NORMALIZED, ORDER_LINES, ORDERS, PRODUCTS
 from starloom.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_SALES, SKIPPED_LINES, STAR
 from starloom.plans import dimensions, facts, normalized, wide
-from starloom.plans.cleaning import loadable_rows
 from starloom.sources.data_folder import DataFolder
 from starloom.sources.layer import Layer
 from tests.support import expected, extract, tuples

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from starloom.errors import ConstraintError, WarehouseError
 from starloom.model.normalized import CATEGORIES, ORDER_LINES, PRODUCTS, SUPPLIERS
 from starloom.model.star import DIM_SHIP_MODE
-from starloom.operators.comparison import row_changes
 from starloom.operators.components import connected_groups
 from starloom.operators.constraints import require_valid, violations
+from starloom.operators.frames import row_changes
 from starloom.operators.history import chain_versions, point_in_time
 from starloom.operators.lookups import first_per_key, last_per_key, resolve_key, split_unresolved
 from starloom.operators.ordering import number_rows, running_totals

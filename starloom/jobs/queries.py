@@ -44,6 +44,7 @@ from starloom.model.star import (
     FACT_SALES,
     SKIPPED_LINES,
 )
+from starloom.model.table import Frames, Table
 from starloom.operators.frames import row_changes, stacked
 from starloom.operators.staging import checkpoint
 from starloom.plans import dimensions, facts, wide
@@ -298,10 +299,16 @@ def resolve_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select("order_id", "location_id", "shipper_id", "accepted")
 
 
+def stored_dimensions(source: DataFolder, tables: list[Table]) -> Frames:
+    """The folder's customer history, and other dimensions built from it and stored."""
+    star = scratch_layer(source.spark)
+    star.commit(replace=dimensions.build_dimensions(source, tables))
+    return {table: star[table] for table in tables} | {DIM_CUSTOMER: source[DIM_CUSTOMER]}
+
+
 def _rows_tried_on_dimensions(spark: SparkSession, data_dir: str) -> Layer:
-    source, layer = DataFolder(spark, data_dir), scratch_layer(spark)
-    stored = dimensions.build_dimensions(source, [DIM_PRODUCT, DIM_LOCATION, DIM_SHIP_MODE])
-    stored[DIM_CUSTOMER] = source[DIM_CUSTOMER]
+    stored = stored_dimensions(DataFolder(spark, data_dir), [DIM_PRODUCT, DIM_LOCATION, DIM_SHIP_MODE])
+    layer = scratch_layer(spark)
     trial_lookups.try_rows(loadable_extract(spark, data_dir), stored, layer)
     return layer
 

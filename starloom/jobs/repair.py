@@ -10,7 +10,7 @@ from starloom.model.table import Table, Tables
 from starloom.operators.concurrency import side_by_side
 from starloom.operators.constraints import dangling_references
 from starloom.operators.frames import stacked
-from starloom.operators.lookups import lookup, resolve_key
+from starloom.operators.lookups import broadcast_if_few, lookup, resolve_key
 from starloom.operators.staging import checkpoint
 from starloom.plans.normalized import LOOKUP_MEMBERS
 from starloom.sources.data_folder import export_name
@@ -28,7 +28,7 @@ def remove_copies(source: Tables, target: Layer) -> DataFrame:
     """
     spark = target.spark
     before = {table: source[table] for table in (*LOOKUPS, PRODUCTS, ORDERS)}
-    moves = side_by_side(spark, lambda table: checkpoint(_moves(table, before[table])), LOOKUPS)
+    moves = side_by_side(spark, lambda table: _moves(table, before[table]), LOOKUPS)
     repaired = {table: before[table].join(moves[table], table.id, "left_anti") for table in LOOKUPS}
     repaired |= side_by_side(
         spark, lambda child: checkpoint(_repoint(child, before[child], moves)), (PRODUCTS, ORDERS)
@@ -43,7 +43,7 @@ def _moves(table: Table, rows: DataFrame) -> DataFrame:
     members = LOOKUP_MEMBERS[table]
     rows = members.comparable(rows)
     kept = resolve_key(rows, rows.withColumnRenamed(table.id, "kept_id"), members.natural_key, "kept_id")
-    return kept.where(f"{table.id} != kept_id").select(table.id, "kept_id")
+    return broadcast_if_few(checkpoint(kept.where(f"{table.id} != kept_id").select(table.id, "kept_id")))
 
 
 def _repoint(child: Table, rows: DataFrame, moves: dict[Table, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from starloom.functions.cells import null_if_infinite, parse_number
 from starloom.functions.sql_text import named
 from starloom.model.normalized import ORDER_LINES, ORDERS, SHIPPERS
 from starloom.model.table import Tables
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import lookup, with_parents
 from starloom.operators.staging import checkpoint
 from starloom.plans.cleaning import loadable_rows
 
@@ -33,7 +33,7 @@ def estimate_costs(raw: DataFrame, stored: Tables) -> DataFrame:
     to a few percent are averaged first, which leaves the solver a small weighted table. Features
     are held to the range seen in training, so an absurd row gets no absurd estimate.
     """
-    orders = lookup(stored[ORDERS], stored[SHIPPERS], SHIPPERS.key, "inner")
+    orders = with_parents(stored[ORDERS], stored, [SHIPPERS])
     paid = lookup(stored[ORDER_LINES].where("shipping_cost > 0"), orders, ORDERS.key, "inner")
     coarse = {name: f"rint({value} * {_STEPS}) / {_STEPS}" for name, value in _NUMBERS.items()}
     examples = checkpoint(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.model.table import Table, Tables
+
 # Rows of a few hundred bytes up to which a table is sent whole to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -46,6 +48,17 @@ def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_members, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def with_parents(rows: DataFrame, tables: Tables, parents: Sequence[Table], how: str = "inner") -> DataFrame:
+    """Join parent tables on their keys, one after the other.
+
+    Spark knows the size of each stored table, but grossly overrates that of two joined. So
+    joining the parents among themselves first would shuffle ``rows`` even for tiny parents.
+    """
+    for parent in parents:
+        rows = lookup(rows, tables[parent], parent.key, how)
+    return rows
+
+
 def resolve_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str) -> DataFrame:
     """Add the surrogate ``key`` of the member that has each row's natural key, else null.
 

@@ -19,7 +19,7 @@ from starloom.model.star import (
 )
 from starloom.model.table import Frames, Table, Tables
 from starloom.operators.history import point_in_time
-from starloom.operators.lookups import lookup, resolve_key
+from starloom.operators.lookups import lookup, resolve_key, with_parents
 from starloom.operators.ordering import number_rows
 
 # How a reject names the member that a dimension lacks, in the order reasons are listed.
@@ -46,8 +46,7 @@ class FactLoad(NamedTuple):
 
 def flatten_order_lines(source: Tables) -> DataFrame:
     """Each line whose order, location and shipper exist, with what a fact needs from them."""
-    orders = lookup(source[ORDERS], source[LOCATIONS], ["location_id"], "inner")
-    orders = lookup(orders, source[SHIPPERS], ["shipper_id"], "inner")
+    orders = with_parents(source[ORDERS], source, [LOCATIONS, SHIPPERS])
     return lookup(source[ORDER_LINES], orders, ["order_id"], "inner").selectExpr(
         "line_id", "order_id", "product_id", "customer_id", *PLACE, "ship_mode", "order_priority",
         "order_date", "ship_date", *MEASURES,
@@ -110,10 +109,14 @@ def _resolve_orders(source: Tables, dimensions: Tables) -> DataFrame:
 
 
 def resolve_lines(lines: DataFrame, source: Tables, dimensions: Tables) -> DataFrame:
-    """Order lines with their dimension keys, and the ``reason`` where they give no fact."""
-    keyed = with_dimension_key(lines, DIM_PRODUCT, dimensions[DIM_PRODUCT])
+    """Order lines with their dimension keys, and the ``reason`` where they give no fact.
+
+    The products come last: by then Spark has measured them, and shuffles the lines a second time
+    only if they are too many to broadcast.
+    """
+    ordered = lookup(lines, _resolve_orders(source, dimensions), ["order_id"])
     misses = [_miss(DIM_PRODUCT), "if(order_date IS NULL, concat('OrderID=', order_id), misses)"]
-    return lookup(keyed, _resolve_orders(source, dimensions), ["order_id"]).selectExpr(
+    return with_dimension_key(ordered, DIM_PRODUCT, dimensions[DIM_PRODUCT]).selectExpr(
         "line_id", "order_id", "order_date", "ship_date", *MEASURES,
         "product_key", "customer_key", "location_key", "ship_mode_key",
         f"{reject_reason(misses)} AS reason",

@@ -4,35 +4,38 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.sql_text import named
 from starloom.functions.totals import money_sum
-from starloom.model.normalized import CUSTOMERS, LOCATIONS, ORDER_LINES, ORDERS, SHIPPERS
+from starloom.model.normalized import (
+    CATEGORIES,
+    CUSTOMERS,
+    LOCATIONS,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    SHIPPERS,
+)
 from starloom.model.star import DIM_CUSTOMER, DIM_PRODUCT
 from starloom.model.table import Tables
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import with_parents
 from starloom.operators.staging import checkpoint
 from starloom.plans import facts
 from starloom.plans.dimensions import categorized_products
 
-_FATE = """CASE WHEN has_location_id IS NULL OR has_shipper_id IS NULL THEN 'unjoined'
-                WHEN has_customer_id IS NULL OR has_product_id IS NULL THEN 'skipped'
+# A parent's required column is null only where that parent is absent.
+_FATE = """CASE WHEN market IS NULL OR ship_mode IS NULL THEN 'unjoined'
+                WHEN segment IS NULL OR uncategorized THEN 'skipped'
                 ELSE 'fact' END"""
 
 
-def _flag(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, parents.selectExpr(key, f"true AS has_{key}"), [key])
-
-
 def reconcile_by_month(tables: Tables) -> DataFrame:
     """Per order month: the lines and sales that become facts, are skipped, or never join.
 
     A line is unjoined without its order, location or shipper, and skipped without its customer,
     product or category. Lines without an order fall under a null month.
     """
-    orders = tables[ORDERS]
-    for parent in (CUSTOMERS, LOCATIONS, SHIPPERS):
-        orders = _flag(orders, tables[parent], parent.id)
+    orders = with_parents(tables[ORDERS], tables, [SHIPPERS, LOCATIONS, CUSTOMERS], "left")
     lines = (
-        _flag(tables[ORDER_LINES], categorized_products(tables), "product_id")
-        .groupBy("order_id", "has_product_id")
+        with_parents(tables[ORDER_LINES], tables, [PRODUCTS, CATEGORIES], "left")
+        .groupBy("order_id", *named(uncategorized="sub_category IS NULL"))
         .agg(*named(lines="count(*)", sales="sum(sales)"))
     )
     fated = lines.join(orders, "order_id", "left").selectExpr(

@@ -11,7 +11,7 @@ from starloom.model.normalized import ORDER_LINES
 from starloom.model.table import Tables
 from starloom.operators.lookups import lookup
 from starloom.operators.pairs import recurring_pairs
-from starloom.operators.staging import checkpoint
+from starloom.operators.staging import checkpoint, shuffle_partitions
 from starloom.reports.sales import categorized_lines
 
 
@@ -43,7 +43,7 @@ def category_sets(
     needed = max(min_orders, math.ceil(total * min_share))
     # Half a basket below the threshold, so that rounding the share cannot move it.
     support = min(1.0, (needed - 0.5) / max(total, 1))
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(baskets.sparkSession)
     frequent = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
     return frequent.where(f"freq >= {needed}").selectExpr(
         "array_join(sort_array(items), '|') AS labels",

@@ -6,7 +6,7 @@ from starloom.functions.sql_text import named
 from starloom.functions.totals import distinct_sketch, money_sum, ratio
 from starloom.model.normalized import LOCATIONS, ORDER_LINES, ORDERS
 from starloom.model.table import Field, Table, Tables, text
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import with_parents
 from starloom.reports.sales import MONEY_TOTALS, categorized_lines, complete_orders
 
 # An estimated quantile is off by at most one in this many ranks.
@@ -52,14 +52,10 @@ def sales_cube(tables: Tables) -> DataFrame:
     )
 
 
-def _orders_with_market(tables: Tables) -> DataFrame:
-    return lookup(tables[ORDERS], tables[LOCATIONS], LOCATIONS.key, "inner")
-
-
 def monthly_summaries(tables: Tables) -> DataFrame:
     """Per market and month: the number of orders, and a mergeable sketch of their customers."""
     return (
-        _orders_with_market(tables)
+        with_parents(tables[ORDERS], tables, [LOCATIONS])
         .groupBy("market", *named(first_day="trunc(order_date, 'month')"))
         .agg(*named(order_count="count(*)", customers=distinct_sketch("customer_id")))
         .selectExpr("market", "left(string(first_day), 7) AS month", "order_count", "customers")
@@ -81,7 +77,7 @@ def order_value_quantiles(tables: Tables) -> DataFrame:
     values = tables[ORDER_LINES].groupBy("order_id").agg(*named(value=money_sum("sales")))
     sketched = f"percentile_approx(value, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
-        values.join(_orders_with_market(tables), "order_id")
+        values.join(with_parents(tables[ORDERS], tables, [LOCATIONS]), "order_id")
         .groupBy("market", *named(order_year="year(order_date)"))
         .agg(*named(order_count="count(*)", at=sketched))
         .selectExpr("* EXCEPT (at)", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")

@@ -8,26 +8,31 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.sql_text import named
 from starloom.functions.totals import money_sum
-from starloom.model.normalized import CUSTOMERS, LOCATIONS, ORDER_LINES, ORDERS, SHIPPERS
+from starloom.model.normalized import (
+    CATEGORIES,
+    CUSTOMERS,
+    LOCATIONS,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    SHIPPERS,
+)
 from starloom.model.table import Tables
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import lookup, with_parents
 from starloom.operators.staging import checkpoint
-from starloom.plans.dimensions import categorized_products
 
 MONEY_TOTALS = {"total_sales": money_sum("sales"), "total_profit": money_sum("profit")}
 
 
 def complete_orders(tables: Tables) -> DataFrame:
     """The orders whose customer, location and shipper exist, with the columns of all three."""
-    orders = tables[ORDERS]
-    for parent in (SHIPPERS, LOCATIONS, CUSTOMERS):
-        orders = lookup(orders, tables[parent], parent.key, "inner")
-    return orders
+    return with_parents(tables[ORDERS], tables, [SHIPPERS, LOCATIONS, CUSTOMERS])
 
 
 def categorized_lines(tables: Tables) -> DataFrame:
     """The lines whose product and category exist, with the columns of both."""
-    return lookup(tables[ORDER_LINES], categorized_products(tables), ["product_id"], "inner")
+    lines = with_parents(tables[ORDER_LINES], tables, [PRODUCTS, CATEGORIES])
+    return lines.withColumnRenamed("category_name", "category")
 
 
 def sold_lines(tables: Tables) -> DataFrame:

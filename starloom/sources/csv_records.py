@@ -17,7 +17,7 @@ from starloom.functions.csv_text import ends_inside_quotes
 from starloom.functions.sql_text import named, quoted
 from starloom.operators.lookups import broadcast_if_few
 from starloom.operators.ordering import running_totals
-from starloom.operators.staging import checkpoint
+from starloom.operators.staging import checkpoint, shuffle_partitions
 from starloom.sources.filesystem import Folder
 
 _WITHIN_SPLIT = "PARTITION BY split_hash, scan_task ORDER BY line_pos"
@@ -110,6 +110,9 @@ def _trace_lines(lines: DataFrame) -> DataFrame:
         f"{ends_inside_quotes('line')} AS open_0",
         f"{ends_inside_quotes('line', starts_inside=True)} AS open_1",
     )
+    # Scan tasks are of equal size already. Hashing them would pile several into one task.
+    tasks = max(1, min(lines.rdd.getNumPartitions(), shuffle_partitions(lines.sparkSession)))
+    steps = steps.repartitionById(tasks, "scan_task")
     so_far = f"OVER ({_WITHIN_SPLIT} {_THROUGH})"
     summary = f"struct(part, split_start, first(blank) {so_far} AS starts_blank)"
     return _trace_quotes(steps, _WITHIN_SPLIT).selectExpr(
@@ -129,11 +132,12 @@ def _settle_splits(traced: DataFrame, root_depth: int) -> DataFrame:
         "if(inside_0, open_1, open_0) AS open_0",
         "if(inside_1, open_1, open_0) AS open_1",
     )
-    # Blank lines are no records, except that a file's first line is its header in any case.
     splits = _trace_quotes(summaries, _WITHIN_FILE).selectExpr(
         "*",
         f"row_number() OVER ({_WITHIN_FILE}) AS split_no",
-    ).selectExpr("*", "if(inside_0, records_1, records_0) AS counted")
+        "if(inside_0, records_1, records_0) AS counted",
+    )
+    # Blank lines are no records, except that a file's first line is its header in any case.
     records = "counted + int(split_no = 1 AND starts_blank)"
     splits = splits.selectExpr("*", f"sum({records}) OVER ({_WITHIN_FILE} {_THROUGH}) AS in_file")
     return running_totals(splits, ["file_name", "split_no"], in_all=records).selectExpr(

@@ -12,12 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.sql_text import named
 from starloom.jobs.layers import scratch_layer, scratch_warehouse, take_over
+from starloom.jobs.queries import stored_dimensions
 from starloom.jobs.trial_lookups import RESOLVED_ROWS, UNRESOLVED_ROWS
 from starloom.model.extract import ACCEPTED_ROWS, EXTRACT_CSV, EXTRACT_ROWS, QUARANTINED_ROWS
 from starloom.model.normalized import MEASURES, ORDER_LINES, SUPPLIERS
-from starloom.model.star import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT
+from starloom.model.star import DIM_LOCATION, DIM_PRODUCT
 from starloom.operators.staging import scratch_path
-from starloom.plans.dimensions import build_dimensions
 from starloom.plans.wide import facts_with_dimensions
 from starloom.sources.csv_records import restore_files
 from starloom.sources.data_folder import DataFolder
@@ -107,9 +107,7 @@ def stream_new_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loadable row with its product, customer and location keys, resolved or parked."""
-    source = DataFolder(spark, data_dir)
-    dimensions = build_dimensions(source, [DIM_PRODUCT, DIM_LOCATION])
-    dimensions[DIM_CUSTOMER] = source[DIM_CUSTOMER]
+    dimensions = stored_dimensions(DataFolder(spark, data_dir), [DIM_PRODUCT, DIM_LOCATION])
     layer = _replayed(spark, data_dir, lambda feed, target: loads.resolve_facts(feed, dimensions, target))
     rows = layer[RESOLVED_ROWS].unionByName(layer[UNRESOLVED_ROWS], allowMissingColumns=True)
     return rows.selectExpr(

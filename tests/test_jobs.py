@@ -58,7 +58,8 @@ def intake(source):
 def first_star(spark, source):
     star = scratch_layer(spark)
     outcome = star_load.load_star(source, star)
-    assert outcome.prepared == {table: outcome.written[table] for table in STAR}
+    lines = outcome.written[FACT_SALES] + outcome.written[SKIPPED_LINES]
+    assert outcome.prepared == {table: outcome.written[table] for table in DIMENSIONS} | {FACT_SALES: lines}
     return star
 
 

@@ -17,10 +17,11 @@ from starloom.jobs.intake import Intake, take_in_csv
 from starloom.jobs.layers import LAYER_TABLES, open_warehouse
 from starloom.jobs.warehouse import build_warehouse
 from starloom.model.extract import DEFAULT_FORMAT, ExtractFormat
+from starloom.model.naming import PASCAL_CASE, SNAKE_CASE
 from starloom.session import build_session
 from starloom.sources.csv_extract import CsvExtract
 from starloom.sources.database import Database
-from starloom.sources.ddl import DIALECTS, create_table
+from starloom.sources.ddl import DIALECTS, create_table, dialect_of
 from starloom.streaming import loads, sink
 
 Arguments = argparse.Namespace
@@ -100,7 +101,7 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL statement over the warehouse's tables."""
-    layers.register_views(open_warehouse(spark, args.warehouse))
+    layers.register_views(open_warehouse(spark, args.warehouse), args.naming)
     return spark.sql(args.statement)
 
 
@@ -126,7 +127,8 @@ def _intake(spark: SparkSession, args: Arguments) -> Intake:
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
-    return Database(spark, args.url, json.loads(args.properties.read_text()) if args.properties else None)
+    properties = json.loads(args.properties.read_text()) if args.properties else None
+    return Database(spark, args.url, properties, naming=args.naming)
 
 
 _ARGUMENTS = {
@@ -143,6 +145,13 @@ _ARGUMENTS = {
     "--max-batches": {"type": int, "help": "stop after this many batches; run again to go on"},
     "--every": {"help": "keep running and look this often, such as '5 minutes'"},
     "--properties": {"type": Path, "help": "a JSON file with the user, password and other JDBC settings"},
+    "--pascal-case": {
+        "dest": "naming",
+        "action": "store_const",
+        "const": PASCAL_CASE,
+        "default": SNAKE_CASE,
+        "help": "spell names like Order_Lines.LineID instead of order_lines.line_id",
+    },
     "--no-references": {"action": "store_true", "help": "declare no foreign keys"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
 }
@@ -155,11 +164,11 @@ _COMMANDS = {
     star: "warehouse --batches --max-batches",
     refresh: "warehouse",
     watch: f"{_CSV} --every",
-    adopt: "url warehouse --properties",
-    export: "layer warehouse url --properties --no-references --output",
+    adopt: "url warehouse --properties --pascal-case",
+    export: "layer warehouse url --properties --pascal-case --no-references --output",
     audit: "warehouse --output",
     compact: "layer warehouse",
-    sql: "statement warehouse --output",
+    sql: "statement warehouse --pascal-case --output",
     report: "warehouse --output",
     query: "data_dir --output",
 }
@@ -177,7 +186,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name, **_ARGUMENTS[name])
     commands.add_parser("list", help="List the reports and queries.")
     ddl = commands.add_parser("ddl", help="Print a layer's CREATE TABLE statements.")
-    ddl.add_argument("layer", **_ARGUMENTS["layer"])
+    for name in ("layer", "--pascal-case"):
+        ddl.add_argument(name, **_ARGUMENTS[name])
     ddl.add_argument("--dialect", choices=DIALECTS, default="standard")
     return parser
 
@@ -190,7 +200,7 @@ def main(argv: Sequence[str] | None = None) -> int:
                 print(f"{kind} {name}: {inspect.getdoc(function).splitlines()[0]}")
     elif args.command == "ddl":
         for table in LAYER_TABLES[args.layer]:
-            print(f"{create_table(table, DIALECTS[args.dialect])};")
+            print(f"{create_table(table, dialect_of(args.dialect, args.naming))};")
     else:
         logging.basicConfig(format="%(message)s")
         logging.getLogger("starloom").setLevel(logging.INFO)

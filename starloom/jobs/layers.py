@@ -9,6 +9,7 @@ from starloom.errors import LayerStateError
 from starloom.functions.totals import MONEY, money_sum
 from starloom.jobs import progress
 from starloom.model.extract import FILE_LOG, QUARANTINED_ROWS
+from starloom.model.naming import SNAKE_CASE, Naming
 from starloom.model.normalized import NORMALIZED
 from starloom.model.star import SKIPPED_LINES, STAR
 from starloom.model.table import Table, Tables
@@ -61,12 +62,12 @@ def take_over(source: Tables, layer: Layer, tables: Iterable[Table] = NORMALIZED
     return layer
 
 
-def register_views(warehouse: Warehouse) -> None:
+def register_views(warehouse: Warehouse, naming: Naming = SNAKE_CASE) -> None:
     """Make the stored tables available to ``spark.sql`` under their names, as they are now."""
     for layer, tables in zip(warehouse, LAYER_TABLES.values()):
         for table in (*tables, QUARANTINED_ROWS, FILE_LOG, SKIPPED_LINES):
             if table in layer:
-                layer[table].createOrReplaceTempView(table.name)
+                naming.apply(layer[table]).createOrReplaceTempView(naming.table(table.name))
 
 
 def audit(warehouse: Warehouse) -> DataFrame:

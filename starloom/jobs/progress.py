@@ -9,15 +9,16 @@ from starloom.sources.layer import Layer
 
 # Set while a staged load is under way.
 UNFINISHED = "unfinished"
-# The checksum of a staged load's input.
+# The checksum of a staged load's input, and the tables that it has committed whole.
 STAGED_INPUT = "staged input"
+STAGED_TABLES = "staged tables"
 # Changes whenever the normalized ids are dealt anew. A star carries that of its source.
 GENERATION = "generation"
 
 
 def whole_load(generation: str | None) -> dict[str, object]:
     """The marks of a layer that one commit has just filled completely."""
-    return {UNFINISHED: False, STAGED_INPUT: None, GENERATION: generation}
+    return {UNFINISHED: False, STAGED_INPUT: None, STAGED_TABLES: [], GENERATION: generation}
 
 
 def new_generation() -> str:

@@ -5,7 +5,7 @@ not, and ends with the same tables as an unbroken run.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -63,7 +63,7 @@ def load_star_in_stages(
     load = _StagedLoad(target, inputs, progress.generation_of(source), text_limits=False)
     if load.finished:
         return True
-    built = dimensions.build_dimensions(source, [t for t in DIMENSIONS if t not in target])
+    built = dimensions.build_dimensions(source, load.pending(DIMENSIONS))
     for table in built:
         load.stage([table], built.get)
     key_order = {"order_date_key": date_key("order_date"), "line_id": "line_id"}
@@ -74,26 +74,31 @@ def load_star_in_stages(
 
 
 class _StagedLoad:
-    """The progress of one load into a new layer. A table is committed once the layer has it."""
+    """The progress of one load into a layer that was empty when it began."""
 
     def __init__(self, layer: Layer, inputs: list[DataFrame], generation: str | None, text_limits: bool):
         checksum = _checksum(inputs)
-        if not layer.version:
+        if layer.marks.get(progress.STAGED_INPUT) != checksum:
+            if not layer.is_empty():
+                raise LayerStateError(f"{layer.path} holds tables that are not from this input")
             started = {progress.STAGED_INPUT: checksum, progress.UNFINISHED: True}
             layer.commit(marks=progress.whole_load(generation) | started)
-        if layer.marks.get(progress.STAGED_INPUT) != checksum:
-            raise LayerStateError(f"{layer.path} holds tables that are not from this input")
+        elif layer.marks[progress.UNFINISHED]:
+            log.info("resuming; discarding what no commit lists: %s", layer.unlisted_folders())
         self._layer = layer
         self._text_limits = text_limits
         self.finished = not layer.marks[progress.UNFINISHED]
-        for folder in [] if self.finished else layer.unlisted_folders():
-            log.warning("discarding uncommitted output %s", folder)
+
+    def pending(self, tables: Iterable[Table]) -> list[Table]:
+        return [table for table in tables if table.name not in self._layer.marks[progress.STAGED_TABLES]]
 
     def stage(self, tables: list[Table], build: Callable[[Table], DataFrame]) -> None:
-        if not all(table in self._layer for table in tables):
+        """Build, check and commit the tables together, unless an earlier run has."""
+        if self.pending(tables):
             frames = side_by_side(self._layer.spark, build, tables)
             self._validate(frames)
-            report("stage", self._layer.commit(replace=frames))
+            done = [*self._layer.marks[progress.STAGED_TABLES], *(table.name for table in tables)]
+            report("stage", self._layer.commit(replace=frames, marks={progress.STAGED_TABLES: done}))
 
     def after_last_stored(self, table: Table, key_order: dict[str, str]) -> str:
         """SQL that keeps the rows which sort after the stored row with the highest id.

@@ -73,6 +73,9 @@ class Layer:
         newest = last_per_key(changed, table.key, ["_age"], values)
         return absent_from(rows, changed, table.key).unionByName(newest).selectExpr(rows.columns)
 
+    def is_empty(self) -> bool:
+        return not any(part.rows for parts in self._tables.values() for part in parts)
+
     def row_count(self, table: Table) -> int:
         parts = self._parts(table)
         if any(part.is_upsert for part in parts):

@@ -10,7 +10,7 @@ from starloom.errors import ConstraintError, LayerStateError, MissingInputError
 from starloom.jobs import dimension_merges, queries, repair, resumable, star_load
 from starloom.jobs.inserts import insert_absent
 from starloom.jobs.intake import store_intake, take_in_rows
-from starloom.jobs.layers import scratch_layer, take_over
+from starloom.jobs.layers import create_star, scratch_layer, take_over
 from starloom.jobs.normalized_load import append_normalized, replace_normalized
 from starloom.model.extract import EXTRACT_ROWS, QUARANTINED_ROWS
 from starloom.model.normalized import LOCATIONS, NORMALIZED, ORDER_LINES, ORDERS, PRODUCTS
@@ -31,17 +31,21 @@ def contents(layer, tables) -> dict:
     return {table: tuples(layer[table]) for table in tables}
 
 
-def cut_power_before_commit(monkeypatch, number: int) -> None:
-    """Let a layer write the files of one commit, and die before it publishes them."""
-    publish = Layer._publish
+def cut_power_before_commit(monkeypatch, table, nth: int) -> None:
+    """Let a layer write the files of its nth commit to a table, and die before it publishes them."""
+    commit, seen = Layer.commit, []
 
-    def failing(layer, *args):
-        if layer.version + 1 == number:
-            monkeypatch.undo()
-            raise PowerCut
-        publish(layer, *args)
+    def die(*_):
+        monkeypatch.undo()
+        raise PowerCut
 
-    monkeypatch.setattr(Layer, "_publish", failing)
+    def counting(layer, **changes):
+        seen.extend(kind for kind in ("replace", "append") if table in changes.get(kind, {}))
+        if len(seen) == nth:
+            monkeypatch.setattr(Layer, "_publish", die)
+        return commit(layer, **changes)
+
+    monkeypatch.setattr(Layer, "commit", counting)
 
 
 @pytest.fixture(scope="module")
@@ -196,9 +200,8 @@ def test_a_normalized_load_survives_crashes_in_stages_and_batches(spark, intake,
     unbroken, path = scratch_layer(spark), scratch_layer(spark).path
     replace_normalized(intake, unbroken)
 
-    # Commit 3 holds the products, and commit 7 the second batch of lines.
-    for commit in (3, 7):
-        cut_power_before_commit(monkeypatch, commit)
+    for table, nth in ((PRODUCTS, 1), (ORDER_LINES, 2)):
+        cut_power_before_commit(monkeypatch, table, nth)
         with pytest.raises(PowerCut):
             resumable.load_normalized_in_stages(intake, Layer(spark, path), batches=3)
     stopped = Layer(spark, path)
@@ -218,8 +221,8 @@ def test_a_normalized_load_survives_crashes_in_stages_and_batches(spark, intake,
 
 def test_a_star_load_survives_a_crash_among_the_facts(spark, source, first_star, monkeypatch):
     path = scratch_layer(spark).path
-    # Commit 9 holds the second batch of facts.
-    cut_power_before_commit(monkeypatch, 9)
+    create_star(Layer(spark, path))
+    cut_power_before_commit(monkeypatch, FACT_SALES, nth=2)
     with pytest.raises(PowerCut):
         resumable.load_star_in_stages(source, Layer(spark, path), batches=3)
     resumed = Layer(spark, path)
@@ -227,6 +230,6 @@ def test_a_star_load_survives_a_crash_among_the_facts(spark, source, first_star,
 
     assert resumable.load_star_in_stages(source, resumed, batches=2)
     assert contents(resumed, WHOLE_STAR) == contents(first_star, WHOLE_STAR)
-    assert len(resumed.unlisted_folders()) == 1
+    assert len([folder for folder in resumed.unlisted_folders() if FACT_SALES.name in folder]) == 1
     assert resumable.load_star_in_stages(source, Layer(spark, path))
     assert Layer(spark, path).version == resumed.version

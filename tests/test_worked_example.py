@@ -176,6 +176,18 @@ def test_the_star_satisfies_a_database_that_enforces_its_references(spark, built
     assert tuples(spark.read.parquet(str(tmp_path / "check")).select("differing_rows")) == [(0,)] * 6
 
 
+def test_a_pascal_case_database_is_written_adopted_and_queried_in_its_own_names(spark, built, tmp_path, capsys):
+    with embedded_database(spark) as database:
+        assert main(["export", "normalized", built, database.url, "--pascal-case"]) == 0
+        assert spark.read.jdbc(database.url, '"Order_Lines"').columns[:3] == ["LineID", "OrderID", "ProductID"]
+        assert main(["adopt", database.url, str(tmp_path), "--pascal-case"]) == 0
+    adopted = open_warehouse(spark, str(tmp_path)).normalized
+    assert [shown(adopted, table) for table in NORMALIZED] == [by_hand(table) for table in NORMALIZED]
+    statement = "SELECT sum(ShippingCost) FROM Fact_Sales JOIN Dim_ShipMode USING (ShipModeKey)"
+    assert main(["sql", statement, built, "--pascal-case"]) == 0
+    assert "10.25" in capsys.readouterr().out
+
+
 def test_compaction_changes_no_row(spark, own_copy, capsys):
     assert main(["compact", "star", own_copy]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(STAR)

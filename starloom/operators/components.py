@@ -30,10 +30,8 @@ def _roots(links: DataFrame) -> DataFrame:
     passes = []
     while not edges.isEmpty():
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        seed = len(passes)
-        lowest = f"least(min((xxhash64({seed}, neighbour) AS luck, neighbour AS node)),"
-        lowest += f" (xxhash64({seed}, node) AS luck, node)).node"
-        merged = checkpoint(both_ways.groupBy("node").agg(*named(root=lowest)))
+        own, best_other = _drawn("node", len(passes)), f"min({_drawn('neighbour', len(passes))})"
+        merged = checkpoint(both_ways.groupBy("node").agg(*named(root=f"least({own}, {best_other}).node")))
         passes.append(merged)
         edges = lookup(edges, merged.toDF("a", "root_a"), ["a"], "inner")
         edges = lookup(edges, merged.toDF("b", "root_b"), ["b"], "inner")
@@ -45,5 +43,11 @@ def _roots(links: DataFrame) -> DataFrame:
     return roots
 
 
+def _drawn(node: str, seed: int) -> str:
+    """A node with its lot for one pass. The node itself breaks ties, so hashes may collide."""
+    return f"(xxhash64({seed}, {node}) AS lot, {node} AS node)"
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return checkpoint(ordered.distinct())

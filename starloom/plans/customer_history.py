@@ -67,13 +67,14 @@ def closed_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def backdated_versions(stored: DataFrame, orders: DataFrame) -> DataFrame:
-    """Customers' first versions, where an earlier order has come, made to start with it."""
+def backdated_versions(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    """Customers' first versions, moved back where ``starts`` has an earlier ``valid_from`` for them."""
     others = [column for column in DIM_CUSTOMER.columns if column != "customer_id"]
     first = first_per_key(stored, ["customer_id"], ["valid_from", "customer_key"], others)
-    first_orders = orders.groupBy("customer_id").agg(*named(first_order="min(order_date)"))
-    late = first.join(first_orders, "customer_id").where("first_order < valid_from")
-    return DIM_CUSTOMER.conform(late.selectExpr("* EXCEPT (valid_from)", "first_order AS valid_from"))
+    compared = first.withColumnRenamed("valid_from", "stored_from").join(
+        starts.select("customer_id", "valid_from"), "customer_id"
+    )
+    return DIM_CUSTOMER.conform(compared.where("valid_from < stored_from"))
 
 
 def version_at_order(orders: DataFrame, versions: DataFrame) -> DataFrame:

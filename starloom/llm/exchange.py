@@ -14,10 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm.arrays import run_offsets, sort_order
 from starloom.llm.tasks import Columns, batch_builder
+from starloom.operators.lookups import broadcast_if_few, lookup
 from starloom.operators.staging import shuffle_partitions
 
 PARCELS = "shard long, parcel binary"
@@ -83,15 +85,40 @@ class Exchange:
         """In a task: the ``PARCELS`` that carry each record to its ``shard``."""
         return _wrap(shard, columns, self._spans()[0])
 
-    def grouped(self, parcels: DataFrame) -> GroupedData:
-        """The parcels by their final shard."""
+    def receive(self, parcels: DataFrame, work: Callable[..., Columns], schema: str, width: int = 0) -> DataFrame:
+        """Call ``work(shard, *columns)`` on all records of each shard.
+
+        Shards without records are skipped, unless ``width`` says how many empty columns they get.
+        """
+        parcels = self._delivered(parcels)
+        if width:
+            nothing = F.lit(pack([np.empty(0)] * width))
+            parcels = parcels.union(parcels.sparkSession.range(self.shards).select("id", nothing))
+        return _apply(parcels, work, schema)
+
+    def consult(self, parcels: DataFrame, tables: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
+        """Call ``work(shard, table, *columns)`` on records together with their shard's packed table.
+
+        ``tables`` has one row per ``shard``, with the ``table`` and a number of ``copies``. The records
+        of a shard are dealt out over its copies, so that a popular shard is not one task's work.
+        """
+        build = batch_builder(schema)
+
+        def run(records: pa.Table, stored: pa.Table) -> pa.Table:
+            if not len(records):
+                return pa.table({})
+            table = unpack(stored["table"][0].as_py())
+            return pa.table(build(work(stored["shard"][0].as_py(), table, *open_parcels(records))))
+
+        dealt = lookup(self._delivered(parcels), broadcast_if_few(tables.select("shard", "copies")), ["shard"])
+        dealt = dealt.selectExpr("shard", "pmod(xxhash64(parcel), copies) AS copy", "parcel")
+        copied = tables.selectExpr("shard", "explode(sequence(0L, copies - 1)) AS copy", "`table`")
+        return dealt.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy")).applyInArrow(run, schema)
+
+    def _delivered(self, parcels: DataFrame) -> DataFrame:
         for span in self._spans()[1:]:
-            parcels = _apply(parcels.groupBy("shard"), _relay(span), PARCELS)
-        return parcels.groupBy("shard")
-
-    def receive(self, parcels: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
-        """Call ``work(shard, *columns)`` on all records of each shard that has any."""
-        return _apply(self.grouped(parcels), work, schema)
+            parcels = _apply(parcels, _relay(span), PARCELS)
+        return parcels
 
     def _spans(self) -> list[int]:
         """How many shards one parcel serves on each leg of the way."""
@@ -115,10 +142,10 @@ def _relay(span: int) -> Callable[..., Columns]:
     return lambda _, shard, *columns: _wrap(shard, columns, span)
 
 
-def _apply(parcels: GroupedData, work: Callable[..., Columns], schema: str) -> DataFrame:
+def _apply(parcels: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
     build = batch_builder(schema)
 
     def run(shard: pa.Table) -> pa.Table:
         return pa.table(build(work(shard["shard"][0].as_py(), *open_parcels(shard))))
 
-    return parcels.applyInArrow(run, schema)
+    return parcels.groupBy("shard").applyInArrow(run, schema)

@@ -5,7 +5,7 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm import mixing, packing, token_counts
+from starloom.llm import embedding_dedup, jaccard_join, mixing, packing, suffix_dedup, token_counts
 from starloom.llm.tasks import Columns, map_slices
 from starloom.llm.tokenizing import tokenizer_file
 
@@ -13,6 +13,7 @@ TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKEN_LIMIT = 1024
+REPEAT_BYTES = 100
 MIX = mixing.Mix(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 
 
@@ -32,16 +33,38 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir))
 
 
+def dedup_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its component, and whether it names that."""
+    linked = embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+    return linked.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
+
+
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it is over 1,024 tokens."""
     counts = token_counts.count_tokens(read_table(spark, data_dir), tokenizer_file(TOKENIZER))
     return counts.selectExpr("*", f"n_tokens > {TOKEN_LIMIT} AS over_limit")
 
 
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard index of 0.8 over five-word shingles."""
+    return jaccard_join.jaccard_join(read_table(spark, data_dir))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 5, 2, 1, 5, ... takes."""
     return mixing.plan_mix(read_table(spark, data_dir), MIX)
 
 
+def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string that occurred before is removed."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir), REPEAT_BYTES).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def _digest_ids(pieces: pa.RecordBatch) -> Columns:
     return [*pieces.drop_columns("ids").columns, [zlib.crc32(ids) for ids in pieces["ids"].to_pylist()]]

@@ -65,16 +65,16 @@ def map_groups(rows: DataFrame, key: str, work: Work, schema: str, slice_bytes:
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
-def text_function(work: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """The column that ``work`` computes from the column ``text``, which it sees without nulls."""
+def text_function(work: Callable[..., pa.Array], result_type: str, *others: str) -> Column:
+    """The column that ``work`` computes from the column ``text``, without nulls, and any ``others``."""
     _show_library_to_local_workers()
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def run(texts: pa.Array) -> pa.Array:
-        results = (work(texts[part]) for part in even_parts(_row_bytes([texts]), slice_bytes))
-        return pa.concat_arrays([_as_type(result, arrow_type) for result in results])
+    def run(*columns: pa.Array) -> pa.Array:
+        parts = even_parts(_row_bytes(columns), SLICE_BYTES)
+        return pa.concat_arrays([_as_type(work(*(column[part] for column in columns)), arrow_type) for part in parts])
 
-    return F.arrow_udf(run, result_type)(F.expr("coalesce(text, '')"))
+    return F.arrow_udf(run, result_type)(F.expr("coalesce(text, '')"), *others)
 
 
 def numbers(batch: pa.RecordBatch | pa.StructArray, *names: str) -> list[np.ndarray]:

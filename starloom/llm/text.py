@@ -1,12 +1,16 @@
 """Words and bytes of a batch of texts, without a Python object per word."""
 
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from starloom.llm.arrays import offsets_of
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,8 +46,16 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
-def matches(strings: pa.Array, pattern: str) -> np.ndarray:
-    return pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)
+def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all strings end to end, and their offsets."""
+    points = np.frombuffer(to_bytes(strings)[0].tobytes().decode().encode("utf-32-le"), "<i4")
+    return points, offsets_of(pc.utf8_length(strings).to_numpy())
+
+
+@cache
+def character_categories() -> np.ndarray:
+    """The Unicode category of each character of the basic plane; clip higher ones to its last."""
+    return np.array([unicodedata.category(chr(point)) for point in range(1 << 16)])
 
 
 def to_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -48,3 +50,13 @@ def documents(spark, rows, schema: str = DOCUMENTS):
 
 def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def linked_groups(ids: list, links: np.ndarray) -> list[tuple]:
+    """Each id with its number of links and its component's least id, from a full matrix of links."""
+    reach = links | np.eye(len(ids), dtype=bool)
+    n_links = reach.sum(axis=1) - 1
+    while ((wider := reach.astype(np.float32) @ reach > 0) != reach).any():
+        reach = wider
+    least = [min((ids[other] for other in np.flatnonzero(row) if ids[other] is not None), default=None) for row in reach]
+    return in_order(zip(ids, n_links.tolist(), least))

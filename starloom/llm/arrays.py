@@ -74,6 +74,16 @@ def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]
     return ordered[runs[:-1]], *(list_sums(amount[order], runs) for amount in amounts)
 
 
+def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks for all occurrences of keys that occur more than once, and for all but the first of each."""
+    order = sort_order(keys)
+    runs = run_offsets(keys[order])
+    firsts = np.minimum.reduceat(order, runs[:-1])
+    is_repeated, is_later = np.ones((2, len(keys)), bool)
+    is_repeated[firsts[np.diff(runs) == 1]] = is_later[firsts] = False
+    return is_repeated, is_later
+
+
 def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key in the sorted ``table``, or -1."""
     places = np.full(len(keys), -1)

@@ -108,12 +108,12 @@ class Exchange:
             if not len(records):
                 return pa.table({})
             table = unpack(stored["table"][0].as_py())
-            return pa.table(build(work(stored["shard"][0].as_py(), table, *open_parcels(records))))
+            return pa.table(build(work(records["shard"][0].as_py(), table, *open_parcels(records))))
 
         dealt = lookup(self._delivered(parcels), broadcast_if_few(tables.select("shard", "copies")), ["shard"])
         dealt = dealt.selectExpr("shard", "pmod(xxhash64(parcel), copies) AS copy", "parcel")
-        copied = tables.selectExpr("shard", "explode(sequence(0L, copies - 1)) AS copy", "`table`")
-        return dealt.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy")).applyInArrow(run, schema)
+        copied = tables.selectExpr("shard AS home", "explode(sequence(0L, copies - 1)) AS copy", "`table`")
+        return dealt.groupBy("shard", "copy").cogroup(copied.groupBy("home", "copy")).applyInArrow(run, schema)
 
     def _delivered(self, parcels: DataFrame) -> DataFrame:
         for span in self._spans()[1:]:

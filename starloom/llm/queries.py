@@ -5,15 +5,28 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm import embedding_dedup, jaccard_join, mixing, packing, suffix_dedup, token_counts
+from starloom.llm import (
+    embedding_dedup,
+    jaccard_join,
+    katz,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+)
 from starloom.llm.tasks import Columns, map_slices
 from starloom.llm.tokenizing import tokenizer_file
+from starloom.llm.vocabulary import encode_corpus
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKEN_LIMIT = 1024
 REPEAT_BYTES = 100
+TOXIC_FROM = 0.3
 MIX = mixing.Mix(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 
 
@@ -21,6 +34,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(folds: int) -> str:
+    """SQL for whether a document is in the one fold of ``folds`` that models never learn from; a null id is not."""
+    return f"crc32(string(doc_id)) % {folds} <=> 2"
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> quality.QualityRules:
+    """The quality rules with a line model learnt from the folder's labelled documents."""
+    documents, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
+    return quality.QualityRules(quality.fit_line_model(documents, labels))
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document is packed, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(documents, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
@@ -39,6 +63,31 @@ def dedup_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
 
 
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz trigram model of six sevenths of the corpus."""
+    corpus = encode_corpus(read_table(spark, data_dir), training=f"NOT ({held_out(7)})")
+    return katz.score_corpus(katz.fit_katz(corpus), corpus).selectExpr(
+        "doc_id",
+        f"{held_out(7)} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{corpus.vocabulary.frequencies.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main licence, if it has one, and all licences that it states."""
+    return licenses.scan_licenses(read_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "license",
+        "dice",
+        "bigint(size(matches)) AS n_matches",
+        "array_join(array_sort(array_distinct(matches.license)), ',') AS licenses",
+    )
+
+
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it is over 1,024 tokens."""
     counts = token_counts.count_tokens(read_table(spark, data_dir), tokenizer_file(TOKENIZER))
@@ -50,6 +99,20 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.jaccard_join(read_table(spark, data_dir))
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from three quarters of the labels."""
+    documents = read_table(spark, data_dir)
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(f"NOT ({held_out(4)})"))
+    return toxicity.score_toxicity(documents, model).selectExpr(
+        "doc_id", f"{held_out(4)} AS held_out", "score", f"int(score >= {TOXIC_FROM}D) AS predicted"
+    )
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, its share of content, and whether it stays."""
+    return quality.judge_quality(read_table(spark, data_dir), quality_rules(spark, data_dir)).drop("is_content")
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 5, 2, 1, 5, ... takes."""
     return mixing.plan_mix(read_table(spark, data_dir), MIX)

@@ -29,6 +29,7 @@ from starloom.llm.arrays import (
     from_lists,
     offsets_of,
     owners,
+    repeats,
     run_offsets,
     sort_order,
     to_lists,
@@ -119,7 +120,7 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
 def _send_anchors(exchange: Exchange, window: int, batch: pa.RecordBatch) -> Columns:
     """Only one occurrence of an anchor goes to its shard. The others are known repeats, and go anywhere."""
     fragments = cut_fragments(*to_bytes(batch["text"]), window)
-    is_repeated, is_spare = _repeats(fragments.anchor)
+    is_repeated, is_spare = repeats(fragments.anchor)
     row = batch["row"].to_numpy()[fragments.text]
     shard = bucket_of(np.where(is_spare, row, fragments.anchor), exchange.shards)
     anchor = np.where(is_spare, 0, fragments.anchor)
@@ -129,19 +130,10 @@ def _send_anchors(exchange: Exchange, window: int, batch: pa.RecordBatch) -> Col
 def _keep_repeated(
     exchange: Exchange, _: int, anchor: np.ndarray, known: np.ndarray, row: np.ndarray, *fragment: np.ndarray
 ) -> Columns:
-    repeated = _repeats(anchor)[0] | (known > 0)
+    repeated = repeats(anchor)[0] | (known > 0)
     return exchange.send(bucket_of(row[repeated], exchange.shards), *(column[repeated] for column in (row, *fragment)))
 
 
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks for all occurrences of repeated keys, and for all but one of each."""
-    order = sort_order(keys)
-    again = np.flatnonzero(np.diff(keys[order]) == 0)
-    is_repeated, is_spare = np.zeros((2, len(keys)), bool)
-    is_repeated[order[again]] = is_repeated[order[again + 1]] = is_spare[order[again + 1]] = True
-    return is_repeated, is_spare
-
-
 def _list_by_text(_: int, row: np.ndarray, start: np.ndarray, lead: np.ndarray, windows: np.ndarray) -> Columns:
     order = sort_order(row)
     texts = run_offsets(row[order])

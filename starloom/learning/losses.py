@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from starloom.operators.staging import checkpoint
 
 _NUMBERS = {
-    "rebate": "double(least(greatest(discount, 0), 1))",
+    "rebate": "asinh(discount)",
     "is_return": "double(sales < 0)",
     "sales_magnitude": "rint(log10(1 + abs(sales)))",
+    "quantity_magnitude": "rint(log2(1 + abs(double(quantity))))",
 }
 _LABELS = {"kind": "concat(category, '/', sub_category)", "buyer": "segment", "route": "ship_mode"}
 

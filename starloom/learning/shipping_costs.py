@@ -16,7 +16,7 @@ from starloom.plans.cleaning import loadable_rows
 _NUMBERS = {
     "log_sales": "log1p(abs(sales))",
     "log_quantity": "log1p(abs(double(quantity)))",
-    "rebate": "double(discount)",
+    "rebate": "asinh(discount)",
     # Sales that could not be read are stored as 0, which says nothing about the parcel.
     "sales_unknown": "double(sales = 0)",
 }
@@ -30,24 +30,22 @@ def estimate_costs(raw: DataFrame, stored: Tables) -> DataFrame:
     """Each loadable row's stated cost, if it has one, beside an estimate from the stored lines.
 
     Tariffs multiply, so the logarithm of the cost is fitted by least squares. Lines that are alike
-    to a few percent are averaged first, which leaves the solver a small weighted table. Features
-    are held to the range seen in training, so an absurd row gets no absurd estimate.
+    to a few percent are averaged first, which leaves the solver a small weighted table. No feature
+    grows faster than a logarithm, so the estimate is a power law that stays finite for any row.
     """
     orders = with_parents(stored[ORDERS], stored, [SHIPPERS])
     paid = lookup(stored[ORDER_LINES].where("shipping_cost > 0"), orders, ORDERS.key, "inner")
     coarse = {name: f"rint({value} * {_STEPS}) / {_STEPS}" for name, value in _NUMBERS.items()}
     examples = checkpoint(
         _describe(paid, coarse, "shipping_cost")
-        .groupBy(*_NUMBERS, "curvature", *_LABELS)
+        .groupBy(*_NUMBERS, "cheapness", *_LABELS)
         .agg(*named(label="avg(ln(shipping_cost))", weight="count(*)"))
     )
-    ranges = [f"array(min({column}), max({column})) AS {column}" for column in [*_NUMBERS, "label"]]
-    (seen,) = examples.selectExpr(ranges).collect()
+    ((cheapest, dearest),) = examples.selectExpr("min(label)", "max(label)").collect()
 
     has_cost = f"{null_if_infinite(parse_number('shipping_cost'))} IS NOT NULL AS has_cost"
     rows = loadable_rows(raw.selectExpr("*", has_cost))
     shown = ["row_pos", "if(has_cost, shipping_cost, NULL) AS stated_cost"]
-    cheapest, dearest = seen.label
     if cheapest == dearest:
         only_cost = "0D" if cheapest is None else f"exp({cheapest!r}D)"
         return rows.selectExpr(*shown, f"{only_cost} AS estimated_cost")
@@ -55,20 +53,15 @@ def estimate_costs(raw: DataFrame, stored: Tables) -> DataFrame:
     model = Pipeline(
         stages=[
             FeatureHasher(inputCols=list(_LABELS), outputCol="labels", numFeatures=2**8),
-            VectorAssembler(inputCols=[*_NUMBERS, "curvature", "labels"], outputCol="features"),
+            VectorAssembler(inputCols=[*_NUMBERS, "cheapness", "labels"], outputCol="features"),
             LinearRegression(solver="normal", weightCol="weight", regParam=1e-4, standardization=False),
         ]
     ).fit(examples)
-    held = {
-        name: f"least(greatest({value}, {seen[name][0]!r}D), {seen[name][1]!r}D)"
-        for name, value in _NUMBERS.items()
-    }
-    estimated = model.transform(_describe(rows, held, *shown))
-    return estimated.selectExpr(
-        "row_pos", "stated_cost", f"exp(least(prediction, {dearest!r}D)) AS estimated_cost"
-    )
+    estimated = model.transform(_describe(rows, _NUMBERS, *shown))
+    return estimated.selectExpr("row_pos", "stated_cost", "exp(prediction) AS estimated_cost")
 
 
 def _describe(lines: DataFrame, numbers: dict[str, str], *kept: str) -> DataFrame:
     features = (f"{value} AS {name}" for name, value in (numbers | _LABELS).items())
-    return lines.selectExpr(*kept, *features).selectExpr("*", "log_sales * log_sales AS curvature")
+    # A fixed fee weighs on cheap parcels only, so this term fades as the sales grow.
+    return lines.selectExpr(*kept, *features).selectExpr("*", "exp(-log_sales / 2) AS cheapness")

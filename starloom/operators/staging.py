@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.errors import WarehouseError
 
@@ -44,6 +45,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A ``checkpoint`` and its number of rows, which are counted on the way."""
+    # Not an Observation: in Spark 4.1, using one keeps the session's ML models from being serialized.
+    observed = rows.observe("counted", F.count("*"))
+    kept = checkpoint(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics().get("counted")
+    return kept, metrics.get().getLong(0) if metrics.isDefined() else kept.count()
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet: dearer than a checkpoint, but cheaper to read in part.
 

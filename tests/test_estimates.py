@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.catalog import QUERIES
 from starloom.learning import categories, clusters, demand, losses, shipping_costs
 from starloom.model.normalized import NORMALIZED
-from starloom.operators.staging import checkpoint
+from starloom.operators.staging import checkpoint, counted_checkpoint
 from starloom.plans.cleaning import loadable_rows
 from starloom.reports.sales import sold_lines
 from starloom.sources.data_folder import DataFolder
@@ -61,6 +61,7 @@ def test_quantiles_are_order_values_near_their_rank(spark, request, data):
 
 
 def test_loss_probabilities_beat_the_base_rate(spark, medium_dir):
+    assert counted_checkpoint(spark.range(3))[1] == 3, "counting rows first must leave the session fit for models"
     lines = expected(medium_dir, "sold_lines").to_pandas()
     earlier, later = lines[lines.order_date < CUTOFF], lines[lines.order_date >= CUTOFF]
     scored = QUERIES["predict_loss_lines"](spark, medium_dir).toPandas()
@@ -72,13 +73,11 @@ def test_loss_probabilities_beat_the_base_rate(spark, medium_dir):
 
 def test_held_out_outcomes_influence_no_prediction(spark, odd_dir):
     lines = sold_lines(DataFolder(spark, odd_dir)).transform(checkpoint)
-    altered = lines.withColumns(
-        {name: F.expr(f"if(order_date < '{CUTOFF}', {name}, 1 - {name})") for name in ("profit", "quantity")}
-    )
-    for predict, outcome in (
-        (lambda rows: losses.loss_probabilities(rows, CUTOFF), "is_loss"),
-        (lambda rows: demand.forecast_year(rows, CUTOFF.year), "actual_quantity"),
+    for predict, measure, outcome in (
+        (lambda rows: losses.loss_probabilities(rows, CUTOFF), "profit", "is_loss"),
+        (lambda rows: demand.forecast_year(rows, CUTOFF.year), "quantity", "actual_quantity"),
     ):
+        altered = lines.withColumn(measure, F.expr(f"if(order_date < '{CUTOFF}', {measure}, 1 - {measure})"))
         first, second = ([row[-1] for row in tuples(predict(rows).drop(outcome))] for rows in (lines, altered))
         assert first and first == pytest.approx(second, abs=1e-6)
 
@@ -96,7 +95,7 @@ def test_shipping_estimates_beat_the_median(spark, medium_dir):
     assert dict(zip(costs.row_pos, costs.stated_cost.fillna(0))) == dict(
         zip(loadable.row_pos, loadable.shipping_cost.astype(float))
     )
-    assert costs.stated_cost.isna().any() and costs.estimated_cost.between(0, paid.max() + 0.01).all()
+    assert costs.stated_cost.isna().any() and costs.estimated_cost.between(0, np.inf, "left").all()
     stated = costs[costs.stated_cost > 0]
     error = (stated.estimated_cost - stated.stated_cost).abs().mean()
     assert error <= 0.7 * (paid[paid > 0].median() - stated.stated_cost).abs().mean()
@@ -107,7 +106,13 @@ def test_shipping_estimates_ignore_the_stated_cost_and_bear_absurd_rows(spark, o
     raw = extract(spark, {"shipping_cost": "0"}, {"shipping_cost": "free"}, {"shipping_cost": "5e7"}, absurd)
     _, stated, estimated = zip(*tuples(shipping_costs.estimate_costs(raw, DataFolder(spark, odd_dir))))
     assert stated == (0, None, 5e7, 0.75)
-    assert len(set(estimated[:3])) == 1 and 0 <= estimated[3] <= 900
+    assert len(set(estimated[:3])) == 1 and 0 <= estimated[3] < np.inf
+
+
+def test_parcels_larger_than_any_seen_cost_more(spark, medium_dir):
+    raw = extract(spark, {"sales": "1e7"}, {"sales": "1e8"}, {"sales": "1e9"})
+    _, _, estimated = zip(*tuples(shipping_costs.estimate_costs(raw, DataFolder(spark, medium_dir))))
+    assert estimated[0] < estimated[1] < estimated[2]
 
 
 @pytest.mark.parametrize(("data", "accuracy"), [("medium_dir", 0.4), ("large_dir", 0.75)])

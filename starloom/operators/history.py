@@ -13,7 +13,6 @@ from starloom.operators.ordering import number_rows, with_next
 
 # Days are handled as day numbers, which leaves room for an end beyond every date.
 _NO_END = 2**30
-_BUCKET_BITS = 5
 
 
 def first_seen(rows: DataFrame, state: Sequence[str], at: str) -> DataFrame:
@@ -51,11 +50,12 @@ def point_in_time(
 
     A range join would compare every row of a hot entity with every one of its versions. Instead
     the versions become disjoint spans. An entity's last span, which may be endless, is found by
-    the entity alone, and the others by the entity and a 32-day bucket.
+    the entity alone, and the others by the entity and a bucket of days. Each entity has about as many
+    buckets as spans, however long those are, so at most two rows per version enter the join.
     """
-    spans = _disjoint_spans(versions, entity, key, attributes)
-    last = spans.where("is_last").selectExpr(entity, "span AS _last")
-    buckets = f"sequence(span.first_day >> {_BUCKET_BITS}, span.last_day >> {_BUCKET_BITS})"
+    spans = _with_bucket_sizes(_disjoint_spans(versions, entity, key, attributes), entity)
+    last = spans.where("is_last").selectExpr(entity, "_origin", "_bucket_days", "span AS _last")
+    buckets = f"sequence({_bucket('span.first_day')}, {_bucket('span.last_day')})"
     earlier = spans.where("NOT is_last").selectExpr(
         f"{entity} AS _entity", f"explode({buckets}) AS _bucket", "span AS _earlier"
     )
@@ -63,7 +63,7 @@ def point_in_time(
     def covers(span: str) -> str:
         return f"unix_date({at}) >= {span}.first_day AND unix_date({at}) <= {span}.last_day"
 
-    in_bucket = f"_entity = {entity} AND _bucket = unix_date({at}) >> {_BUCKET_BITS}"
+    in_bucket = f"_entity = {entity} AND _bucket = {_bucket(f'unix_date({at})')}"
     matched = lookup(rows, last, [entity]).join(
         earlier, F.expr(f"{in_bucket} AND {covers('_earlier')}"), "left"
     )
@@ -73,6 +73,26 @@ def point_in_time(
     )
 
 
+def _with_bucket_sizes(spans: DataFrame, entity: str) -> DataFrame:
+    """Divide the days between the end of an entity's first span and the start of its last."""
+    of_entity = f"OVER (PARTITION BY {entity})"
+    measured = spans.selectExpr(
+        "*",
+        f"min(span.last_day) {of_entity} AS _origin",
+        f"max(span.first_day) {of_entity} AS last_start",
+        f"count(*) {of_entity} AS spans",
+    )
+    return measured.selectExpr(
+        entity, "span", "_origin",
+        "span.first_day = last_start AS is_last",
+        "1 + abs(last_start - _origin) DIV spans AS _bucket_days",
+    )
+
+
+def _bucket(day: str) -> str:
+    return f"greatest({day} - _origin, 0) DIV _bucket_days"
+
+
 def _disjoint_spans(
     versions: DataFrame, entity: str, key: str, attributes: Sequence[str]
 ) -> DataFrame:
@@ -86,15 +106,9 @@ def _disjoint_spans(
         f"coalesce(unix_date(valid_to), {_NO_END}) AS last_day",
     ).where("from_day <= last_day")
     distinct = first_per_key(dated, [entity, "from_day", "last_day"], [key], [key, *attributes])
-    in_order = f"PARTITION BY {entity} ORDER BY from_day, {key} ROWS BETWEEN UNBOUNDED PRECEDING"
+    before = f"PARTITION BY {entity} ORDER BY from_day, {key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        distinct.selectExpr(
-            "*",
-            f"greatest(from_day, max(last_day) OVER ({in_order} AND 1 PRECEDING) + 1) AS first_day",
-            f"last_day = max(last_day) OVER ({in_order} AND UNBOUNDED FOLLOWING) AS is_last",
-        )
+        distinct.selectExpr("*", f"greatest(from_day, max(last_day) OVER ({before}) + 1) AS first_day")
         .where("first_day <= last_day")
-        .selectExpr(
-            entity, "is_last", f"struct(first_day, last_day, {', '.join([key, *attributes])}) AS span"
-        )
+        .selectExpr(entity, f"struct(first_day, last_day, {', '.join([key, *attributes])}) AS span")
     )

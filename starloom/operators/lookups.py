@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model.table import Table, Tables
+from starloom.operators.staging import counted_checkpoint
 
 # Rows of a few hundred bytes up to which a table is sent whole to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -43,11 +44,18 @@ def lookup(rows: DataFrame, members: DataFrame, on: Sequence[str], how: str = "l
     not so when a side is already grouped by the key, or the result is grouped by it next. Joining
     on the key's hash as well rules both out.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
+    key_hash = f"xxhash64({', '.join(_comparable(rows, members, on))}) AS _key_hash"
     hashed_rows, hashed_members = rows.selectExpr("*", key_hash), members.selectExpr("*", key_hash)
     return hashed_rows.join(hashed_members, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def _comparable(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> list[str]:
+    """The key columns in the types in which both sides compare, since a hash depends on the type."""
+    if all(rows.schema[name].dataType == members.schema[name].dataType for name in on):
+        return list(on)
+    return [f"CAST({name} AS {kind})" for name, kind in rows.select(*on).union(members.select(*on)).dtypes]
+
+
 def with_parents(rows: DataFrame, tables: Tables, parents: Sequence[Table], how: str = "inner") -> DataFrame:
     """Join parent tables on their keys, one after the other.
 
@@ -84,4 +92,14 @@ def broadcast_if_few(materialized: DataFrame) -> DataFrame:
     Spark sizes a checkpoint by the input it came from, so it would shuffle the other side of a
     join before noticing that a summary of a huge input is tiny.
     """
-    return F.broadcast(materialized) if materialized.count() <= BROADCAST_ROWS else materialized
+    return broadcast_if_at_most(materialized, materialized.count())
+
+
+def broadcast_if_at_most(rows: DataFrame, count: int) -> DataFrame:
+    """As ``broadcast_if_few``, for rows whose number is known not to exceed ``count``."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow rows, and mark them for broadcast if they turn out to be few."""
+    return broadcast_if_at_most(*counted_checkpoint(rows))

@@ -17,7 +17,7 @@ from starloom.operators.components import connected_groups
 from starloom.operators.constraints import require_valid, violations
 from starloom.operators.frames import row_changes
 from starloom.operators.history import chain_versions, point_in_time
-from starloom.operators.lookups import first_per_key, last_per_key, resolve_key, split_unresolved
+from starloom.operators.lookups import first_per_key, last_per_key, lookup, resolve_key, split_unresolved
 from starloom.operators.ordering import number_rows, running_totals
 from starloom.operators.pairs import recurring_pairs
 from starloom.operators.series import fill_gaps
@@ -90,6 +90,23 @@ def test_point_in_time_lookup_on_a_broken_history(spark, origin):
     assert tuples(found) == [(*probe, covering(*probe)) for probe in probes]
 
 
+def test_point_in_time_lookup_bears_versions_that_span_all_of_time(spark):
+    changes = [date.min, date(2020, 3, 1), date(2020, 3, 2), date(2023, 1, 1), date(9000, 1, 1)]
+    ends = [*(change - timedelta(1) for change in changes[1:]), date.max]
+    versions = [(5 * who + n, who, *span) for who in range(4000) for n, span in enumerate(zip(changes, ends))]
+    probes = [(who, at) for who in range(0, 4000, 7) for at in (*changes, *ends, date(1066, 10, 14))]
+    history = frame(spark, "id bigint, who int, valid_from date, valid_to date", versions)
+    found = point_in_time(frame(spark, "who int, at date", probes), history, "who", "at", "id")
+    covering = [(who, at, 5 * who + sum(change <= at for change in changes) - 1) for who, at in probes]
+    assert tuples(found) == sorted(covering)
+
+
+@pytest.mark.parametrize("kind", ["bigint", "double", "decimal(5,1)"])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, kind):
+    members = spark.range(3).selectExpr(f"CAST(id AS {kind}) AS key", "10 * id AS value")
+    assert tuples(lookup(frame(spark, "key int", [(1,), (7,)]), members, ["key"])) == [(1, 10), (7, None)]
+
+
 def test_gaps_are_filled_at_both_ends_and_between(spark):
     rows = frame(spark, "name string, n int, value int", [("a", 2, 20), ("a", 4, 40), ("b", 5, 50)])
     known = {("a", 2): 20, ("a", 4): 40, ("b", 5): 50}

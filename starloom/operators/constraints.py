@@ -10,6 +10,8 @@ from starloom.functions.sql_text import listed, named
 from starloom.model.table import Frames, Table
 from starloom.operators.frames import stacked
 
+_CLAIM = "(key, number, text, unheld)"
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """The key values that several rows share, with the range of those rows' ids."""
@@ -38,13 +40,13 @@ def violations(new: Frames, stored: Frames | None = None, text_limits: bool = Tr
         stated.append((rows, [*claims.held(table), *claims.needed(table, types), flaw]))
     rule = f"array({listed(claims.rules)})[if(holders = 0, if_unheld, key)]"
     return (
-        stacked(rows.selectExpr(f"inline(array({', '.join(made)}))") for rows, made in stated)
-        .where("key IS NOT NULL AND value IS NOT NULL")
-        .groupBy("key", "value")
+        stacked(rows.selectExpr(f"stack({len(made)}, {', '.join(made)}) AS {_CLAIM}") for rows, made in stated)
+        .where("key IS NOT NULL AND (number IS NOT NULL OR text IS NOT NULL)")
+        .groupBy("key", "number", "text")
         .agg(*named(holders="count_if(unheld IS NULL)", rows="count(*)", if_unheld="min(unheld)"))
         .where("holders != 1")
         .groupBy(*named(rule=rule))
-        .agg(*named(rows="sum(if(holders = 0, rows, holders))", example="min(value)"))
+        .agg(*named(rows="sum(if(holders = 0, rows, holders))", example="min(coalesce(text, string(number)))"))
     )
 
 
@@ -59,8 +61,9 @@ def require_valid(new: Frames, stored: Frames | None = None, text_limits: bool =
 class _Claims:
     """SQL for what a row claims. Rules are shuffled as their number in ``rules``.
 
-    A claim is a ``value`` of a ``key``, which is known by the rule that repeating it breaks.
-    ``unheld`` is the rule broken if no row holds the value, or null if this very row does.
+    A claim is a value of a ``key``, which is known by the rule that repeating it breaks. The value is
+    a ``number`` for integer keys and else ``text``. ``unheld`` is the rule broken if no row holds the
+    value, or null if this very row does.
     """
 
     def __init__(self):
@@ -68,15 +71,12 @@ class _Claims:
 
     def held(self, table: Table) -> list[str]:
         keys = [key for key in (table.key, table.unique) if key]
-        return [self._claim(self._key(table, key), key, "NULL") for key in keys]
+        return [f"{self._key(table, key)}, {_value(table, key)}, int(NULL)" for key in keys]
 
     def needed(self, table: Table, given: Mapping[str, str]) -> list[str]:
         return [
-            self._claim(
-                self._key(field.parent, field.parent.key),
-                [field.name],
-                self._number(f"{table.name}.{field.name} has no parent"),
-            )
+            f"{self._key(field.parent, field.parent.key)}, {_value(table, [field.name])},"
+            f" {self._number(f'{table.name}.{field.name} has no parent')}"
             for field in table.references
             if field.name in given
         ]
@@ -85,7 +85,8 @@ class _Claims:
         """A row's first bad value, as the need for a key that nothing holds."""
         cases = (f"WHEN {holds} THEN {self._number(rule)}" for rule, holds in conditions.items())
         broken = f"CASE {' '.join(cases)} END"
-        return self._claim(broken, table.key, broken, if_null="''")
+        example = f"if({broken} IS NULL, NULL, coalesce({_as_text(table.key)}, ''))"
+        return f"{broken}, bigint(NULL), {example}, {broken}"
 
     def _number(self, rule: str) -> int:
         return self.rules.setdefault(rule, len(self.rules))
@@ -93,11 +94,16 @@ class _Claims:
     def _key(self, table: Table, columns: Sequence[str]) -> int:
         return self._number(f"{table.name}.{'+'.join(columns)} repeats")
 
-    @staticmethod
-    def _claim(key: int | str, columns: Sequence[str], unheld: int | str, if_null="NULL") -> str:
-        value = columns[0] if len(columns) == 1 else f"to_json(struct({', '.join(columns)}))"
-        value = f"coalesce(string({value}), {if_null})"
-        return f"struct({key} AS key, {value} AS value, int({unheld}) AS unheld)"
+
+def _value(table: Table, columns: Sequence[str]) -> str:
+    """SQL for a claim's ``number`` and ``text``."""
+    if len(columns) == 1 and table[columns[0]].type in ("int", "bigint"):
+        return f"try_cast({columns[0]} AS bigint), string(NULL)"
+    return f"bigint(NULL), {_as_text(columns)}"
+
+
+def _as_text(columns: Sequence[str]) -> str:
+    return f"string({columns[0]})" if len(columns) == 1 else f"to_json(struct({', '.join(columns)}))"
 
 
 def _value_rules(table: Table, given: Mapping[str, str], text_limits: bool) -> dict[str, str]:

@@ -30,6 +30,8 @@ def _sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 def _total_of_earlier_ranges(ranges: DataFrame, amount: str, total_type: str) -> str:
     """SQL for the sum of ``amount`` over all ranges before a row's own."""
+    if ranges._jdf.queryExecution().toRdd().getNumPartitions() <= 1:
+        return f"CAST(0 AS {total_type})"
     totals = dict(ranges.groupBy(F.expr(_RANGE)).agg(F.expr(f"sum({amount})")).collect())
     in_order = (totals.get(index) or 0 for index in range(max(totals, default=0)))
     offsets = ",".join(str(offset) for offset in accumulate(in_order, initial=0))

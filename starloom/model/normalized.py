@@ -64,6 +64,9 @@ ORDERS = Table(
     key=("order_id",),
 )
 
+# Which record of which CSV file a row came from, if it came from one.
+FILE_ORIGIN = (text("file_name", nullable=True), Field("record_no", "bigint", nullable=True))
+
 ORDER_LINES = Table(
     "order_lines",
     (
@@ -77,7 +80,7 @@ ORDER_LINES = Table(
         Field("shipping_cost", "decimal(10,2)", default="0"),
     ),
     key=("line_id",),
-    bookkeeping=(Field("row_pos", "bigint", nullable=True),),
+    bookkeeping=(Field("row_pos", "bigint", nullable=True), *FILE_ORIGIN),
 )
 
 NORMALIZED = (CUSTOMERS, LOCATIONS, SHIPPERS, SUPPLIERS, CATEGORIES, PRODUCTS, ORDERS, ORDER_LINES)

@@ -115,6 +115,7 @@ def build_orders(rows: DataFrame, lookups: Tables) -> DataFrame:
 
 
 def build_order_lines(rows: DataFrame, after: int = 0) -> DataFrame:
-    """Every row as a line, repeats included, numbered in file order."""
-    lines = rows.selectExpr(*ORDER_LINES.attributes, *FILE_ORDER)
+    """Every row as a line, repeats included, numbered in file order, with what is known of its origin."""
+    origin = [field.name for field in ORDER_LINES.bookkeeping if field.name in rows.columns]
+    lines = rows.selectExpr(*ORDER_LINES.attributes, *origin)
     return number_rows(lines, FILE_ORDER, ORDER_LINES.id, after)

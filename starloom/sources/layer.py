@@ -18,23 +18,30 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import LayerStateError, MissingInputError
+from starloom.functions.sql_text import named
 from starloom.model.table import Frames, Table, parents_first
 from starloom.operators.concurrency import side_by_side
 from starloom.operators.frames import stacked
-from starloom.operators.lookups import absent_from, last_per_key
+from starloom.operators.lookups import broadcast_if_at_most, last_per_key
 from starloom.sources.filesystem import Folder
 
-# Upserts are merged when the table is read. After this many, the table is rewritten as one.
-MAX_PENDING_UPSERTS = 16
+# When a table has this many appended parts, or this many with changes, the small ones are merged.
+MAX_PARTS = 16
 
 
 class Part(NamedTuple):
-    """One subfolder of a table."""
+    """One subfolder of a table. The rows of an upsert take the place of those with their keys.
+
+    A removal is an upsert whose own rows are left out too. ``version`` is that of the latest commit
+    that gave any of the rows.
+    """
 
     folder: str
     rows: int
     highest_id: int | None
-    is_upsert: bool
+    is_upsert: bool = False
+    is_removal: bool = False
+    version: int = 0
 
 
 class Layer:
@@ -59,19 +66,14 @@ class Layer:
         return table.name in self._tables
 
     def __getitem__(self, table: Table) -> DataFrame:
+        return self._read(table, self._parts(table))
+
+    def split_at(self, table: Table, version: int) -> tuple[DataFrame, DataFrame]:
+        """A table in two, by files: rows that it had at ``version`` already, and rows that may be newer."""
         parts = self._parts(table)
-        rows = self._scan(table, [part.folder for part in parts if not part.is_upsert])
-        upserts = [
-            self._scan(table, [part.folder]).selectExpr("*", f"{age} AS _age")
-            for age, part in enumerate(parts)
-            if part.is_upsert
-        ]
-        if not upserts:
-            return rows
-        changed = stacked(upserts)
-        values = [column for column in rows.columns if column not in table.key]
-        newest = last_per_key(changed, table.key, ["_age"], values)
-        return absent_from(rows, changed, table.key).unionByName(newest).selectExpr(rows.columns)
+        old = [part for part in parts if part.version <= version and not part.is_upsert]
+        overridden = [part._replace(is_removal=True) for part in parts if part.is_upsert]
+        return self._read(table, old + overridden), self._read(table, [part for part in parts if part not in old])
 
     def is_empty(self) -> bool:
         return not any(part.rows for parts in self._tables.values() for part in parts)
@@ -99,34 +101,33 @@ class Layer:
         replace: Frames | None = None,
         append: Frames | None = None,
         upsert: Frames | None = None,
+        remove: Frames | None = None,
         marks: Mapping[str, object] | None = None,
     ) -> dict[Table, int]:
         """Write tables, parents first, then make all of it visible at once.
 
-        ``upsert`` rows take the place of stored rows with the same key. ``marks`` are notes on
-        progress that are saved in the same step. Returns the number of rows written per table.
+        ``upsert`` rows take the place of stored rows with the same key, and the keys of ``remove``
+        rows go for good. ``marks`` are notes on progress that are saved in the same step. Returns the
+        number of rows written per table, removals aside.
         """
         replace, append, upsert = replace or {}, append or {}, upsert or {}
         frames = {**replace, **append, **upsert}
-        written: dict[Table, Part] = {}
-        for wave in parents_first(frames):
-            written |= side_by_side(
-                self.spark, lambda table: self._write(table, frames[table], table in upsert), wave
-            )
-        tables = dict(self._tables)
+        written, tables = self._write(frames), dict(self._tables)
+        for table, part in self._write(remove or {}).items():
+            if part.rows:
+                tables[table.name] = [*self._parts(table), part._replace(is_upsert=True, is_removal=True)]
         for table, part in written.items():
             kept = [] if table in replace else tables.get(table.name, [])
+            part = part._replace(is_upsert=table in upsert and any(other.rows for other in kept))
             tables[table.name] = [*kept, part] if part.rows or table in replace else kept
         self._publish(tables, self.marks | dict(marks or {}))
-        for table in upsert:
-            if sum(part.is_upsert for part in self._parts(table)) >= MAX_PENDING_UPSERTS:
-                self.compact(table)
+        for table in {*frames, *(remove or {})}:
+            self._merge_small_parts(table)
         return {table: part.rows for table, part in written.items()}
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small commits have left in many small files."""
-        rows = self[table].orderBy(*table.key) if table.key else self[table].hint("rebalance")
-        self.commit(replace={table: rows})
+        """Rewrite a whole table in few files."""
+        self._merge(table, self._parts(table))
 
     def unlisted_folders(self) -> list[str]:
         """Replaced and uncommitted output, for whoever looks after storage to remove."""
@@ -144,18 +145,71 @@ class Layer:
             raise MissingInputError(f"there is no table {table.name} at {self.path}")
         return self._tables[table.name]
 
+    def _read(self, table: Table, parts: list[Part]) -> DataFrame:
+        rows = self._scan(table, [part.folder for part in parts if not part.is_upsert])
+        upserts = [
+            self._scan(table, [part.folder]).selectExpr("*", f"{age} AS _age", f"{part.is_removal} AS _removed")
+            for age, part in enumerate(parts)
+            if part.is_upsert
+        ]
+        if not upserts:
+            return rows
+        changed = stacked(upserts)
+        values = [column for column in rows.columns if column not in table.key]
+        newest = last_per_key(changed, table.key, ["_age"], [*values, "_removed"]).where("NOT _removed")
+        keys = broadcast_if_at_most(changed.select(*table.key), sum(part.rows for part in parts if part.is_upsert))
+        unchanged = rows.join(keys, list(table.key), "left_anti")
+        return unchanged.unionByName(newest.drop("_removed")).selectExpr(rows.columns)
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
-    def _write(self, table: Table, rows: DataFrame, is_upsert: bool) -> Part:
-        folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(f"{self.path}/{folder}")
-        highest = f"max({table.id})" if table.has_integer_id else "NULL"
-        ((count, highest_id),) = self._scan(table, [folder]).selectExpr("count(*)", highest).collect()
-        overrides = is_upsert and any(part.rows for part in self._tables.get(table.name, []))
-        return Part(folder, count, highest_id, overrides)
+    def _write(self, frames: Frames) -> dict[Table, Part]:
+        """Write each table to a new folder, and measure what arrived in one aggregate."""
+        if not frames:
+            return {}
+        folders = {table: f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}" for table in frames}
+
+        def write(table: Table) -> DataFrame:
+            table.conform(frames[table]).write.parquet(f"{self.path}/{folders[table]}")
+            ids = f"bigint({table.id if table.has_integer_id else 'NULL'}) AS id"
+            return self._scan(table, [folders[table]]).selectExpr(f"'{table.name}' AS name", ids)
+
+        arrived: dict[Table, DataFrame] = {}
+        for wave in parents_first(frames):
+            arrived |= side_by_side(self.spark, write, wave)
+        measured = stacked(arrived.values()).groupBy("name").agg(*named(rows="count(*)", highest_id="max(id)"))
+        sizes = {name: size for name, *size in measured.collect()}
+        return {
+            table: Part(folders[table], *sizes.get(table.name, (0, None)), version=self.version + 1)
+            for table in arrived
+        }
+
+    def _merge_small_parts(self, table: Table) -> None:
+        """Merge the latest parts as far back as they are of like size, so that a row is seldom rewritten.
+
+        The whole table is rewritten only once the changes amount to half of it, or include removals.
+        """
+        appended, changes = ([p for p in self._parts(table) if p.is_upsert == kind] for kind in (False, True))
+        if len(changes) >= MAX_PARTS:
+            if 2 * _rows(changes) >= _rows(appended) or any(part.is_removal for part in changes):
+                return self.compact(table)
+            self._merge(table, _latest_of_like_size(changes))
+        if len(appended) >= MAX_PARTS:
+            self._merge(table, _latest_of_like_size(appended))
+
+    def _merge(self, table: Table, parts: list[Part]) -> None:
+        rows = self._read(table, parts)
+        rows = rows.orderBy(*table.key) if table.key else rows.hint("rebalance")
+        merged = self._write({table: rows})[table]._replace(
+            is_upsert=bool(parts) and all(part.is_upsert for part in parts),
+            highest_id=max((part.highest_id for part in parts if part.highest_id is not None), default=None),
+            version=max((part.version for part in parts), default=0),
+        )
+        others = [part for part in self._parts(table) if part not in parts]
+        self._publish(self._tables | {table.name: [*others, merged]}, self.marks)
 
     def _publish(self, tables: dict[str, list[Part]], marks: dict) -> None:
         version = self.version + 1
@@ -164,3 +218,14 @@ class Layer:
         if not self._log.publish(f"{version:08d}.json", state):
             raise LayerStateError(f"another job has written to {self.path}; run this one again")
         self.version, self.marks, self._tables = version, marks, tables
+
+
+def _rows(parts: list[Part]) -> int:
+    return sum(part.rows for part in parts)
+
+
+def _latest_of_like_size(parts: list[Part]) -> list[Part]:
+    first = len(parts) - 2
+    while first and parts[first - 1].rows <= _rows(parts[first:]):
+        first -= 1
+    return parts[first:]

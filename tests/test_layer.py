@@ -60,7 +60,7 @@ def test_the_second_of_two_writers_is_refused(spark, layer):
 
 
 def test_the_latest_upsert_wins_before_and_after_compaction(spark, layer, monkeypatch):
-    monkeypatch.setattr(layer_module, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(layer_module, "MAX_PARTS", 3)
     wanted = {}
     for step in range(5):
         changes = {0: f"step {step}", step + 1: "new"}
@@ -71,6 +71,28 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, layer, monkey
     assert len(layer.unlisted_folders()) == 4
 
 
+@pytest.mark.parametrize("change", ["append", "upsert"])
+def test_small_parts_are_merged_without_rewriting_a_large_one(spark, layer, monkeypatch, change):
+    monkeypatch.setattr(layer_module, "MAX_PARTS", 3)
+    layer.commit(append=suppliers(spark, *((key, "old") for key in range(100))))
+    large_files, version = set(layer[SUPPLIERS].inputFiles()), layer.version
+    for key in range(100, 107):
+        layer.commit(**{change: suppliers(spark, (key, "new"))})
+    files = set(layer[SUPPLIERS].inputFiles())
+    assert large_files < files and len({name.rpartition("/")[0] for name in files}) <= 3
+    old, new = Layer(spark, layer.path).split_at(SUPPLIERS, version)
+    assert (old.count(), tuples(new)) == (100, [(key, "new") for key in range(100, 107)])
+
+
+def test_removed_rows_stay_gone_and_their_ids_are_not_dealt_again(spark, layer):
+    layer.commit(append=suppliers(spark, (1, "a"), (2, "b"), (3, "c")))
+    layer.commit(remove=suppliers(spark, (3, "c")), upsert=suppliers(spark, (2, "d")))
+    for _ in range(2):
+        assert (tuples(layer[SUPPLIERS]), layer.row_count(SUPPLIERS)) == ([(1, "a"), (2, "d")], 2)
+        assert layer.highest_id(SUPPLIERS) == 3
+        layer.compact(SUPPLIERS)
+
+
 def test_parents_come_first():
     assert [[table.name for table in wave] for wave in parents_first(NORMALIZED)] == [
         ["customers", "locations", "shippers", "suppliers", "categories"],
@@ -120,7 +142,7 @@ def test_the_declared_defaults():
 
 def test_an_insert_that_breaks_a_reference_writes_nothing(spark, layer):
     layer.ensure(NORMALIZED)
-    line = (1, "o1", "p1", Decimal(1), 1, Decimal(0), Decimal(1), Decimal(0), None)
+    line = (1, "o1", "p1", Decimal(1), 1, Decimal(0), Decimal(1), Decimal(0), None, None, None)
     with pytest.raises(ConstraintError, match="order_id has no parent"):
         insert_rows(layer, ORDER_LINES, frame(spark, ORDER_LINES.schema, [line]))
     assert layer.row_count(ORDER_LINES) == 0 and not layer.unlisted_folders()

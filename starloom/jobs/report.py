@@ -1,7 +1,7 @@
 """What a job tells its operator."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +14,23 @@ log = logging.getLogger("starloom")
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Rows ``prepared`` for and ``written`` to each table, and any other ``figures``."""
+    """Rows ``prepared`` for and ``written`` to each table, other ``figures``, and remarks in words."""
 
     job: str
     prepared: Mapping[Table, int]
     written: Mapping[Table, int]
     figures: Mapping[str, int]
+    notes: Sequence[str] = ()
+    warnings: Sequence[str] = ()
 
     def __str__(self) -> str:
         lines = [f"{self.job}:"]
         for table, rows in self.written.items():
             out_of = f" of {self.prepared[table]:,} prepared" if table in self.prepared else ""
             lines.append(f"  {table.name}: {rows:,} rows written{out_of}")
-        return "\n".join(lines + [f"  {name}: {value:,}" for name, value in self.figures.items()])
+        lines += [f"  {name}: {value:,}" for name, value in self.figures.items()]
+        lines += [f"  {note}" for note in self.notes]
+        return "\n".join(lines + [f"  warning: {warning}" for warning in self.warnings])
 
     def as_frame(self, spark: SparkSession) -> DataFrame:
         """One row per number, to keep in an audit table. Other figures have no ``table_name``."""
@@ -42,8 +46,10 @@ def report(
     written: Mapping[Table, int],
     prepared: Mapping[Table, int] | None = None,
     figures: Mapping[str, int] | None = None,
+    notes: Sequence[str] = (),
+    warnings: Sequence[str] = (),
 ) -> LoadReport:
     """Log a job's outcome and return it."""
-    outcome = LoadReport(job, prepared or {}, written, figures or {})
-    log.info("%s", outcome)
+    outcome = LoadReport(job, prepared or {}, written, figures or {}, notes, warnings)
+    log.log(logging.WARNING if warnings else logging.INFO, "%s", outcome)
     return outcome

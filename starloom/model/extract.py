@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from starloom.model.normalized import CATEGORIES, MEASURES, NORMALIZED, NOT_AVAILABLE, ORDER_LINES
+from starloom.model.normalized import CATEGORIES, FILE_ORIGIN, MEASURES, NORMALIZED, NOT_AVAILABLE, ORDER_LINES
 from starloom.model.table import Field, Table, text
 
 # The canonical column names, in their usual order.
@@ -92,23 +92,30 @@ def _typed(column: str) -> Field:
     return text(column, TEXT_LIMITS.get(column), nullable=column not in REQUIRED_TEXT)
 
 
-_FILE_ORIGIN = (text("file_name", nullable=True), Field("record_no", "bigint", nullable=True))
-
 # Loadable rows, with their dates, clean text and stored measures.
 ACCEPTED_ROWS = Table(
-    "accepted_rows", (ROW_POS, *map(_typed, CLEAN_COLUMNS)), bookkeeping=_FILE_ORIGIN
+    "accepted_rows", (ROW_POS, *map(_typed, CLEAN_COLUMNS)), bookkeeping=FILE_ORIGIN
 )
 
 # Every other row, with its cells as they were read and what is wrong with them.
 QUARANTINED_ROWS = Table(
     "quarantined_rows",
     (ROW_POS, text("reason"), text("bad_columns", nullable=True), *RAW_CELLS),
-    bookkeeping=(*_FILE_ORIGIN, text("record", nullable=True)),
+    bookkeeping=(*FILE_ORIGIN, Field("line_no", "bigint", nullable=True), text("record", nullable=True)),
 )
 
-# One row per CSV file that a load has seen.
+# One row per CSV file that a load has seen: how its columns were read, and what became of its records.
+FILE_COUNTS = ("record_count", "loaded_records", "bad_date_records", "other_rejects")
 FILE_LOG = Table(
     "file_log",
-    (text("file_name"), Field("refused", "boolean"), text("refusal", nullable=True)),
+    (
+        text("file_name"),
+        Field("refused", "boolean"),
+        text("refusal", nullable=True),
+        text("renamed_columns"),
+        text("defaulted_columns"),
+        *(Field(name, "bigint", nullable=True) for name in FILE_COUNTS),
+        *(Field(name, "date", nullable=True) for name in ("first_order_date", "last_order_date")),
+    ),
     key=("file_name",),
 )

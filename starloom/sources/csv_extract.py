@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import MissingInputError
 from starloom.functions.cells import null_if_missing
 from starloom.functions.csv_text import header_name, split_fields
-from starloom.functions.sql_text import findings, listed, quoted
+from starloom.functions.sql_text import findings, listed
 from starloom.model.extract import ABSENT_DEFAULTS, CELLS, DEFAULT_FORMAT, MANDATORY_COLUMNS, ExtractFormat
-from starloom.operators.lookups import broadcast_if_few
-from starloom.sources.csv_records import assemble_records, scan_lines
+from starloom.operators.lookups import join_side
+from starloom.sources.csv_records import assemble_records, scan_lines, unread_files
 
 
 class CsvExtract:
     """A set of CSV files. Headers are matched as data, so files may be many and all different.
 
-    ``files`` has one row per file: its normalized header ``names``, the ``positions`` of the 24
-    columns among them, and whether and why it is refused.
+    ``files`` has one row per file, the ``unread`` ones included: whether and why it is refused, and
+    its ``renamed_columns`` and ``defaulted_columns``.
     """
 
-    def __init__(self, lines: DataFrame, path: str, form: ExtractFormat = DEFAULT_FORMAT):
+    def __init__(
+        self, lines: DataFrame, path: str, form: ExtractFormat = DEFAULT_FORMAT, unread: Mapping[str, str] | None = None
+    ):
         headers, self._records = assemble_records(lines, path)
         self.form = form
-        self.files = _match_headers(headers, form)
+        self._headers = join_side(_match_headers(headers, form))
+        self.files = self._headers.selectExpr(
+            "file_name", "refused", "refusal",
+            *(f"{_columns_that_are(status)} AS {status}_columns" for status in ("renamed", "defaulted")),
+        )
+        if unread:
+            listing = lines.sparkSession.createDataFrame(pa.table({"name": list(unread), "why": list(unread.values())}))
+            self.files = self.files.union(listing.selectExpr("name", "true", "why", "''", "''"))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, form: ExtractFormat = DEFAULT_FORMAT) -> CsvExtract:
-        """Read one file, or all files under a folder. Fails if there are none."""
-        extract = cls(scan_lines(spark, path, form.encoding), path, form)
-        if extract.files.isEmpty():
+        """Read one file, or all files under a folder. Fails if none has a line."""
+        extract = cls(scan_lines(spark, path, form.encoding), path, form, unread_files(spark, path))
+        if extract._headers.isEmpty():
             raise MissingInputError(f"there are no CSV files at {path}")
         return extract
 
@@ -39,8 +51,8 @@ class CsvExtract:
         A column that the file lacks holds its default, which never counts as missing. A record
         that cannot be read names its ``defect`` and keeps its text in ``record`` instead.
         """
-        layouts = self.files.selectExpr("file_name", "refused", "positions", "size(names) AS width")
-        split = self._records.join(broadcast_if_few(layouts), "file_name").selectExpr(
+        layouts = self._headers.selectExpr("file_name", "refused", "positions", "size(names) AS width")
+        split = self._records.join(layouts, "file_name").selectExpr(
             "*",
             f"{split_fields('record')} AS fields",
             """CASE WHEN refused THEN 'refused_file'
@@ -51,7 +63,7 @@ class CsvExtract:
         value = null_if_missing("get(fields, position - 1)", self.form.missing_tokens)
         cells = f"transform(positions, (position, i) -> if(position IS NULL, {defaults}[i], {value}))"
         return split.selectExpr("*", f"if(defect IS NULL, {cells}, NULL) AS cells").selectExpr(
-            "file_name", "record_no", "row_pos",
+            "file_name", "record_no", "line_no", "row_pos",
             *(f"cells[{index}] AS {cell}" for index, cell in enumerate(CELLS)),
             "defect",
             "if(defect IS NULL, NULL, record) AS record",
@@ -60,23 +72,27 @@ class CsvExtract:
 
 def header_report(headers: DataFrame, form: ExtractFormat = DEFAULT_FORMAT) -> DataFrame:
     """Per header ``record`` and canonical column: is it present, renamed, defaulted or absent?"""
-    columns = ", ".join(
-        f"struct('{cell}' AS column_name, positions[{index}] AS field_no,"
-        f" {quoted(ABSENT_DEFAULTS.get(cell))} AS fallback)"
-        for index, cell in enumerate(CELLS)
-    )
-    return _match_headers(headers, form).selectExpr("*", f"inline(array({columns}))").selectExpr(
-        "file_name",
-        "column_name",
-        """CASE WHEN field_no IS NULL THEN if(fallback IS NULL, 'absent', 'defaulted')
-                WHEN names[field_no - 1] = column_name THEN 'present'
-                ELSE 'renamed' END AS status""",
-        "field_no",
-        "if(field_no IS NULL, fallback, NULL) AS default_value",
-        "refused AS file_refused",
+    return _match_headers(headers, form).selectExpr("*", f"inline({_described_columns()})").selectExpr(
+        "file_name", "column_name", "status", "field_no", "default_value", "refused AS file_refused"
     )
 
 
+def _described_columns() -> str:
+    """SQL for what a matched header makes of each canonical column."""
+    name, default = f"array({listed(CELLS)})[i]", f"array({listed(map(ABSENT_DEFAULTS.get, CELLS))})[i]"
+    return f"""transform(positions, (position, i) -> struct(
+        {name} AS column_name,
+        CASE WHEN position IS NULL THEN if({default} IS NULL, 'absent', 'defaulted')
+             WHEN names[position - 1] = {name} THEN 'present'
+             ELSE 'renamed' END AS status,
+        position AS field_no,
+        if(position IS NULL, {default}, NULL) AS default_value))"""
+
+
+def _columns_that_are(status: str) -> str:
+    return f"array_join(filter({_described_columns()}, described -> described.status = '{status}').column_name, ',')"
+
+
 def _match_headers(headers: DataFrame, form: ExtractFormat) -> DataFrame:
     names = f"transform({split_fields('record')}, name -> {header_name('name')})"
     spellings = ", ".join(f"array({listed([cell, *form.aliases.get(cell, ())])})" for cell in CELLS)

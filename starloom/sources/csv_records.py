@@ -5,7 +5,9 @@ file to one task. Here files are read as plain lines in ordinary splits, and the
 together afterwards:
 
 1. Within its split, each line learns whether it starts inside quotes: once supposing that the
-   split began outside (columns ending in ``_0``), and once that it began inside (``_1``).
+   split began outside (columns ending in ``_0``), and once that it began inside (``_1``). In
+   a *plain* split, where no line leaves a quote open and none is blank between others, a few
+   aggregates tell. Only the lines of other splits are shuffled into windows.
 2. One summary row per split settles which supposition holds, and how many records came before.
 3. Lines that are a record by themselves pass through; only the others are grouped and joined up.
 """
@@ -15,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import MissingInputError
 from starloom.functions.csv_text import ends_inside_quotes
 from starloom.functions.sql_text import named, quoted
-from starloom.operators.lookups import broadcast_if_few
+from starloom.operators.lookups import join_side
 from starloom.operators.ordering import running_totals
-from starloom.operators.staging import checkpoint, shuffle_partitions
+from starloom.operators.staging import checkpoint
 from starloom.sources.filesystem import Folder
 
+_SPLIT = ["split_hash", "scan_task"]
+_HIDDEN = ("_", ".")
 _WITHIN_SPLIT = "PARTITION BY split_hash, scan_task ORDER BY line_pos"
 _WITHIN_FILE = "PARTITION BY file_name ORDER BY part, split_start"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -42,38 +46,46 @@ def scan_lines(spark: SparkSession, path: str, encoding: str, stream: bool = Fal
     )
 
 
+def unread_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files and folders under ``path`` of which ``scan_lines`` gives no line, each with the reason."""
+    unread = {}
+    for relative, size in Folder(spark, path).walk(lambda name: not name.startswith((*_HIDDEN, "file_name="))):
+        name = relative.rpartition("/")[2]
+        if name != "_SUCCESS" and (name.startswith(_HIDDEN) or size == 0):
+            unread[relative] = "is hidden by its name" if name.startswith(_HIDDEN) else "is empty"
+    return unread
+
+
 def assemble_records(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """The headers, and the non-empty records after them, among lines scanned from ``path``.
 
-    ``file_name`` is relative to ``path``. ``record_no`` counts from 1 after a file's header, and
-    ``row_pos`` rises through all files in the order of their names. A ``record`` has lost its
-    line end, and is ``unclosed`` if its file ends inside one of its quoted fields.
+    ``file_name`` is relative to ``path``. ``record_no`` counts from 1 after a file's header, ``line_no``
+    is the file's line on which a record starts, and ``row_pos`` rises through all files in the order
+    of their names. A ``record`` has lost its line end. If a file ends inside quotes, its last record
+    may be most of the file. It is not put together: each of its lines comes as ``unclosed``.
     """
-    traced = checkpoint(_trace_lines(lines))
-    splits = _settle_splits(traced, Folder(lines.sparkSession, path).depth())
-    placed = traced.join(broadcast_if_few(splits), ["split_hash", "scan_task"]).selectExpr(
+    traced, summaries = _trace_lines(lines)
+    splits = _settle_splits(summaries, Folder(lines.sparkSession, path).depth())
+    placed = traced.join(join_side(splits), _SPLIT).selectExpr(
         "file_name",
         "records_before + if(began_inside, records_1, records_0) AS record_no",
         "rows_before + if(began_inside, records_1, records_0) AS row_pos",
-        "if(began_inside, inside_1, inside_0) AS continues",
-        "if(continues, open_1, open_0) AS unclosed",
-        "split_no = 1 AND opens_split AS opens_file",
-        "split_no", "line_pos", "blank", "line",
+        "line_pos + line_shift AS line_no",
+        "record_no <=> unclosed_record AS unclosed",
+        "line_no = 1 OR NOT unclosed AND (if(began_inside, inside_1, inside_0) OR open_0) AS needs_joining",
+        "blank", "line",
     )
     identity = ["file_name", "record_no", "row_pos"]
-    needs_joining = "continues OR unclosed OR opens_file"
     joined = checkpoint(
-        placed.where(needs_joining)
+        placed.where("needs_joining")
         .groupBy(*identity)
-        .agg(*named(pieces="sort_array(collect_list((split_no, line_pos, line, unclosed)))"))
+        .agg(*named(pieces="sort_array(collect_list((line_no, line)))"))
         .selectExpr(
-            *identity,
-            r"array_join(pieces.line, '\n') AS line",
-            "element_at(pieces, -1).unclosed AS unclosed",
+            *identity, "pieces[0].line_no AS line_no", r"array_join(pieces.line, '\n') AS line", "false AS unclosed"
         )
     )
-    single = placed.where(f"NOT ({needs_joining} OR blank)").selectExpr(joined.columns)
-    record = [*identity, r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"]
+    single = placed.where("unclosed OR NOT (needs_joining OR blank)").selectExpr(joined.columns)
+    record = [*identity, "line_no", r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"]
     headers = joined.where("record_no = 0")
     records = single.union(joined.where("record_no > 0"))
     return headers.selectExpr(record), records.selectExpr(*record, "unclosed")
@@ -99,9 +111,37 @@ def _trace_quotes(steps: DataFrame, window: str) -> DataFrame:
     )
 
 
-def _trace_lines(lines: DataFrame) -> DataFrame:
-    """Trace quotes and count records within each split. Its last line carries the summary."""
-    steps = lines.selectExpr(
+def _trace_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with their quotes traced and records counted within their split, and a summary of each split."""
+    steps = checkpoint(_line_steps(lines))
+    outlines = join_side(_outline_splits(steps))
+    outlined = steps.drop("part", "split_start").join(outlines.drop("part"), _SPLIT)
+    traced = [*_SPLIT, "line_pos", "line", "blank", "open_0", "inside_0", "inside_1", "records_0", "records_1"]
+
+    plain = outlined.where("is_plain").selectExpr(
+        "*",
+        "false AS inside_0",
+        "coalesce(line_pos <= closing_pos, true) AS inside_1",
+        "least(line_pos - first_pos + 1, filled) AS records_0",
+        "if(inside_1, 0, records_0 - (closing_pos - first_pos + 1)) AS records_1",
+    )
+    tangled = checkpoint(_trace_in_windows(outlined.where("NOT is_plain").selectExpr(*traced[:6], "open_1"), steps))
+    plain_ends = outlines.where("is_plain").selectExpr(
+        *_SPLIT,
+        "filled AS records_0",
+        "coalesce(filled - (closing_pos - first_pos + 1), 0) AS records_1",
+        "false AS open_0",
+        "closing_pos IS NULL AS open_1",
+    )
+    tangled_ends = tangled.where("ends_split").selectExpr(
+        *_SPLIT, "records_0", "records_1", "if(inside_0, open_1, open_0)", "if(inside_1, open_1, open_0)"
+    )
+    summaries = plain_ends.union(tangled_ends).join(outlines, _SPLIT)
+    return plain.selectExpr(traced).union(tangled.selectExpr(traced)), summaries
+
+
+def _line_steps(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
         "*",
         "xxhash64(part, split_start) AS split_hash",
         "spark_partition_id() AS scan_task",
@@ -110,28 +150,37 @@ def _trace_lines(lines: DataFrame) -> DataFrame:
         f"{ends_inside_quotes('line')} AS open_0",
         f"{ends_inside_quotes('line', starts_inside=True)} AS open_1",
     )
+
+
+def _outline_splits(steps: DataFrame) -> DataFrame:
+    """What a partial aggregate tells about each split. ``closing_pos`` ends a quote that it began in."""
+    figures = named(
+        first_pos="min(line_pos)",
+        lines="count(*)",
+        filled="count_if(NOT blank)",
+        closing_pos="min(if(open_1, NULL, line_pos))",
+        starts_blank="NOT min(if(blank, NULL, line_pos)) <=> min(line_pos)",
+        is_plain="NOT bool_or(open_0) AND"
+        " coalesce(max(if(blank, NULL, line_pos)) < min(if(blank, line_pos, NULL)), true)",
+    )
+    return steps.groupBy(*_SPLIT, "part", "split_start").agg(*figures)
+
+
+def _trace_in_windows(lines: DataFrame, scanned: DataFrame) -> DataFrame:
     # Scan tasks are of equal size already. Hashing them would pile several into one task.
-    tasks = max(1, min(lines.rdd.getNumPartitions(), shuffle_partitions(lines.sparkSession)))
-    steps = steps.repartitionById(tasks, "scan_task")
+    lines = lines.repartitionById(max(1, scanned.rdd.getNumPartitions()), "scan_task")
     so_far = f"OVER ({_WITHIN_SPLIT} {_THROUGH})"
-    summary = f"struct(part, split_start, first(blank) {so_far} AS starts_blank)"
-    return _trace_quotes(steps, _WITHIN_SPLIT).selectExpr(
-        "* EXCEPT (part, split_start)",
+    return _trace_quotes(lines, _WITHIN_SPLIT).selectExpr(
+        "*",
         f"count_if(NOT (inside_0 OR blank)) {so_far} AS records_0",
         f"count_if(NOT (inside_1 OR blank)) {so_far} AS records_1",
-        f"count(1) {so_far} = 1 AS opens_split",
-        f"if(lead(line_pos) OVER ({_WITHIN_SPLIT}) IS NULL, {summary}, NULL) AS summary",
+        f"lead(line_pos) OVER ({_WITHIN_SPLIT}) IS NULL AS ends_split",
     )
 
 
-def _settle_splits(traced: DataFrame, root_depth: int) -> DataFrame:
-    """Per split: its file, whether it began inside quotes, and the records before it."""
-    summaries = traced.where("summary IS NOT NULL").selectExpr(
-        "split_hash", "scan_task", "summary.*", "records_0", "records_1",
-        f"{_file_name('summary.part', root_depth)} AS file_name",
-        "if(inside_0, open_1, open_0) AS open_0",
-        "if(inside_1, open_1, open_0) AS open_1",
-    )
+def _settle_splits(summaries: DataFrame, root_depth: int) -> DataFrame:
+    """Per split: its file, whether it began inside quotes, and the lines and records before it."""
+    summaries = summaries.selectExpr("*", f"{_file_name('part', root_depth)} AS file_name")
     splits = _trace_quotes(summaries, _WITHIN_FILE).selectExpr(
         "*",
         f"row_number() OVER ({_WITHIN_FILE}) AS split_no",
@@ -139,9 +188,18 @@ def _settle_splits(traced: DataFrame, root_depth: int) -> DataFrame:
     )
     # Blank lines are no records, except that a file's first line is its header in any case.
     records = "counted + int(split_no = 1 AND starts_blank)"
-    splits = splits.selectExpr("*", f"sum({records}) OVER ({_WITHIN_FILE} {_THROUGH}) AS in_file")
+    so_far = f"OVER ({_WITHIN_FILE} {_THROUGH})"
+    whole_file = f"OVER ({_WITHIN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    splits = splits.selectExpr(
+        "*",
+        f"sum({records}) {so_far} AS in_file",
+        f"sum(lines) {so_far} - lines + 1 - first_pos AS line_shift",
+        f"last(if(inside_0, open_1, open_0)) {whole_file} AS ends_open",
+        f"sum({records}) {whole_file} - 1 AS last_record",
+    )
     return running_totals(splits, ["file_name", "split_no"], in_all=records).selectExpr(
-        "split_hash", "scan_task", "file_name", "split_no",
+        *_SPLIT, "file_name", "line_shift",
+        "if(ends_open, last_record, NULL) AS unclosed_record",
         "inside_0 AS began_inside",
         "in_file - counted - 1 AS records_before",
         "in_all - counted AS rows_before",

@@ -1,6 +1,7 @@
 """The few file operations Spark has no API for, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,20 @@ class Folder:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def walk(self, enters: Callable[[str], bool]) -> Iterator[tuple[str, int | None]]:
+        """The relative path and size of each file below. Folders whose name ``enters`` refuses have no size."""
+        waiting = [("", self._path)]
+        while waiting:
+            prefix, folder = waiting.pop()
+            for entry in self._files.listStatus(folder):
+                name = (path := entry.getPath()).getName()
+                if not entry.isDirectory():
+                    yield prefix + name, entry.getLen()
+                elif enters(name):
+                    waiting.append((f"{prefix}{name}/", path))
+                else:
+                    yield prefix + name, None
+
     def read(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:

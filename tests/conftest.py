@@ -7,6 +7,12 @@ import pytest
 from starloom.session import build_session
 from tests.odd_data import write_odd_folder
 
+UNLOGGED_EVENTS = [
+    *(f"SparkListener{name}" for name in ("JobStart", "StageSubmitted", "StageCompleted", "TaskStart")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +24,13 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # Tests of what a job shuffles read the event log.
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
     }
     session = build_session("starloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -58,6 +71,8 @@ def like_a_cluster(configured):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,8 +1,10 @@
 """Helpers that the tests share: comparing results, and building small tables by hand."""
 
+import json
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -51,6 +53,22 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+@contextmanager
+def shuffled_rows(spark) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows which each of its tasks wrote to a shuffle."""
+    (event_log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events_delivered = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    written = []
+    events_delivered()
+    with event_log.open() as events:
+        events.seek(event_log.stat().st_size)
+        yield written
+        events_delivered()
+        tasks = (json.loads(event) for event in events if event.startswith('{"Event":"SparkListenerTaskEnd"'))
+        written += (task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert written
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

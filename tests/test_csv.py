@@ -3,16 +3,19 @@
 import csv
 import io
 import random
+from datetime import date
 
 import pytest
 
-from starloom.errors import MissingInputError
+from starloom.errors import ConstraintError, MissingInputError
 from starloom.functions.csv_text import split_fields
 from starloom.jobs.intake import take_in_csv
+from starloom.jobs.layers import scratch_layer
+from starloom.jobs.normalized_load import load_normalized
 from starloom.model.extract import EXTRACT_CSV, FILE_LOG, QUARANTINED_ROWS, ExtractFormat
 from starloom.sources.csv_extract import CsvExtract
 from starloom.sources.csv_records import assemble_records, restore_files, scan_lines
-from tests.support import frame, tuples
+from tests.support import frame, shuffled_rows, tuples
 
 HEADER = "Order ID,Order Date,Ship Date,Customer ID,Product ID,Product Name"
 
@@ -79,6 +82,10 @@ def test_everything_that_is_not_loaded_is_on_record(spark, tmp_path):
     flawed = [f"{good},", good.replace("1/2/2024", "soon"), good.removesuffix(",Lamp"), '"o2,\nrest']
     (tmp_path / "a.csv").write_text("\n".join([HEADER, good, *flawed]))
     (tmp_path / "b.csv").write_text(f"{HEADER.replace('Ship Date', 'order-id')}\n{good}\n")
+    (tmp_path / "_c.csv").write_text(f"{HEADER}\n{good}\n")
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later/d.csv").touch()
+    (tmp_path / "_SUCCESS").touch()
     intake = take_in_csv(CsvExtract.read(spark, str(tmp_path)))
     assert tuples(intake.rows.select("file_name", "record_no")) == [("a.csv", 1)]
     set_aside = intake.on_record[QUARANTINED_ROWS]
@@ -86,13 +93,52 @@ def test_everything_that_is_not_loaded_is_on_record(spark, tmp_path):
         ("a.csv", 2, "overlong_record", None, None, flawed[0]),
         ("a.csv", 3, "bad_date", "order_date", "soon", None),
         ("a.csv", 4, "missing_value", "product_name", "1/2/2024", None),
-        ("a.csv", 5, "unclosed_quote", None, None, flawed[3]),
+        ("a.csv", 5, "unclosed_quote", None, None, '"o2,'),
+        ("a.csv", 5, "unclosed_quote", None, None, "rest"),
         ("b.csv", 1, "refused_file", None, None, good),
     ]
-    assert tuples(FILE_LOG.conform(intake.on_record[FILE_LOG])) == [
-        ("a.csv", False, None),
-        ("b.csv", True, "lacks ship_date, names a column twice"),
+    assert tuples(FILE_LOG.conform(intake.on_record[FILE_LOG]).drop("renamed_columns", "defaulted_columns")) == [
+        ("_c.csv", True, "is hidden by its name", 0, 0, 0, 0, None, None),
+        ("a.csv", False, None, 6, 1, 1, 4, date(2024, 1, 2), date(2024, 1, 2)),
+        ("b.csv", True, "lacks ship_date, names a column twice", 0, 0, 0, 0, None, None),
+        ("later/d.csv", True, "is empty", 0, 0, 0, 0, None, None),
     ]
+    with pytest.raises(ConstraintError, match="file is empty: 1, file is hidden by its name: 1"):
+        intake.require_flawless()
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("whole_records", [0, 3])
+def test_a_quote_that_never_closes_is_set_aside_line_by_line(spark, configured, tmp_path, whole_records):
+    # The stray quote is made up.
+    lines = [*["a,b"] * whole_records, 'c,"d', *(f"e,{n}" if n % 50 else "" for n in range(1, 400))]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with configured({"spark.sql.files.maxPartitionBytes": "97"}):
+        scanned = scan_lines(spark, str(tmp_path), "ISO-8859-1")
+        headers, records = assemble_records(scanned, str(tmp_path))
+        assert records.rdd.getNumPartitions() >= scanned.rdd.getNumPartitions() > 16
+    assert tuples(headers.select("record")) == [(lines[0],)]
+    assert tuples(records.where("unclosed").select("line_no", "record")) == list(enumerate(lines, 1))[whole_records:]
+    assert records.where("NOT unclosed").count() == max(whole_records - 1, 0)
+
+
+def test_lines_without_open_quotes_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,"b,c"\n' * 50_000 + "\n\n")
+    with shuffled_rows(spark) as shuffled:
+        _, records = assemble_records(scan_lines(spark, str(tmp_path), "ISO-8859-1"), str(tmp_path))
+        assert tuples(records.selectExpr("count(*)", "max(record_no)")) == [(49_999, 49_999)]
+    assert sum(shuffled) < 100
+
+
+def test_a_load_warns_of_an_absent_column_and_names_a_renamed_one(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text(f"{HEADER},Freight\no1,1/2/2024,1/3/2024,c1,p1,Lamp,2\no2,soon,,c1,p1,Lamp,2\n")
+    layer = scratch_layer(spark)
+    outcome = load_normalized(str(tmp_path), layer)
+    (logged,) = layer[FILE_LOG].collect()
+    assert logged.renamed_columns == "shipping_cost" and "sales,quantity" in logged.defaulted_columns
+    assert outcome.notes == ["order dates from 2024-01-02 to 2024-01-02", "shipping_cost has another name in 1 files"]
+    assert "warning: sales is absent from 1 files and loaded as '0'" in caplog.text
+    assert "warning: 1 rows are dropped for a bad date" in caplog.text
 
 
 @pytest.mark.parametrize("name", ["", "absent"])

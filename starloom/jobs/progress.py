@@ -1,8 +1,10 @@
 """The marks by which jobs tell each other what state a layer is in."""
 
 import uuid
+from typing import NamedTuple
 
 from starloom.errors import LayerStateError
+from starloom.model.normalized import ORDER_LINES
 from starloom.model.star import FACT_SALES
 from starloom.model.table import Tables
 from starloom.sources.layer import Layer
@@ -14,11 +16,19 @@ STAGED_INPUT = "staged input"
 STAGED_TABLES = "staged tables"
 # Changes whenever the normalized ids are dealt anew. A star carries that of its source.
 GENERATION = "generation"
+# The state of the normalized layer that a star has taken in completely.
+TAKEN_IN = "taken in"
+
+
+class SourceState(NamedTuple):
+    path: str
+    version: int
+    highest_line_id: int
 
 
 def whole_load(generation: str | None) -> dict[str, object]:
     """The marks of a layer that one commit has just filled completely."""
-    return {UNFINISHED: False, STAGED_INPUT: None, STAGED_TABLES: [], GENERATION: generation}
+    return {UNFINISHED: False, STAGED_INPUT: None, STAGED_TABLES: [], GENERATION: generation, TAKEN_IN: None}
 
 
 def new_generation() -> str:
@@ -29,6 +39,23 @@ def generation_of(tables: Tables) -> str | None:
     return tables.marks.get(GENERATION) if isinstance(tables, Layer) else None
 
 
+def state_of(source: Tables) -> SourceState | None:
+    """Where a source stands now. Only a layer can tell later what it has gained since."""
+    if isinstance(source, Layer):
+        return SourceState(source.path, source.version, source.highest_id(ORDER_LINES))
+    return None
+
+
+def taken_in(source: Tables, star: Layer) -> SourceState | None:
+    """The state of this very source that the star is up to date with, if that is known."""
+    now, noted = state_of(source), star.marks.get(TAKEN_IN)
+    if now and noted and generation_of(source) == generation_of(star):
+        then = SourceState(*noted)
+        if then.path == now.path and then.version <= now.version:
+            return then
+    return None
+
+
 def require_finished(tables: Tables) -> None:
     """Refuse to build on a layer whose staged load has stopped midway."""
     if isinstance(tables, Layer) and tables.marks.get(UNFINISHED):

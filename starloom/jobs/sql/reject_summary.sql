@@ -1,3 +1,3 @@
--- with: unresolved_extract_rows
+-- with: failed_lookups
 SELECT reason, count(*) AS skipped_rows, min(row_pos) AS first_row_pos
-FROM unresolved_extract_rows GROUP BY ALL
+FROM (SELECT row_pos, unnest(misses) AS reason FROM failed_lookups) GROUP BY ALL

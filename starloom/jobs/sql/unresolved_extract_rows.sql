@@ -1,10 +1,3 @@
--- with: keyed_rows
-SELECT row_pos,
-       concat_ws(', ',
-                 CASE WHEN product_key IS NULL THEN format('ProductID={}', product_id) END,
-                 CASE WHEN customer_key IS NULL THEN format('CustomerID={}', customer_id) END,
-                 CASE WHEN location_key IS NULL THEN format('Loc=({},{},{})', city, country, market) END,
-                 CASE WHEN ship_mode_key IS NULL THEN format('Ship=({},{})', ship_mode, order_priority) END
-       ) AS reason,
-       (4 - list_count([product_key, customer_key, location_key, ship_mode_key]))::INTEGER AS failed_lookups
-FROM keyed_rows WHERE failed_lookups > 0
+-- with: failed_lookups
+SELECT row_pos, array_to_string(misses, ', ') AS reason, len(misses)::INTEGER AS failed_lookups
+FROM failed_lookups WHERE len(misses) > 0

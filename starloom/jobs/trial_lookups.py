@@ -40,7 +40,7 @@ RESOLVED_ROWS = Table(
 UNRESOLVED_ROWS = replace(
     RESOLVED_ROWS,
     name="unresolved_rows",
-    fields=(*RESOLVED_ROWS.fields, text("reason"), Field("failed_lookups", "int")),
+    fields=(*RESOLVED_ROWS.fields, text("reason"), Field("misses", "array<string>"), Field("failed_lookups", "int")),
 )
 REJECT_REASONS = Table(
     "reject_reasons",
@@ -82,8 +82,9 @@ def place_rows(rows: DataFrame, dimensions: Frames) -> Frames:
 
 
 def try_rows(rows: DataFrame, dimensions: Frames, target: Layer) -> LoadReport:
-    """Store resolved and unresolved rows apart, with the number of rows lost to each reason."""
+    """Store resolved and unresolved rows apart, with the number of rows that each failed lookup costs."""
     placed = place_rows(rows, dimensions)
-    summary = facts.reject_summary(placed[UNRESOLVED_ROWS], ("row_pos",))
+    failures = placed[UNRESOLVED_ROWS].selectExpr("row_pos", "explode(misses) AS reason")
+    summary = facts.reject_summary(failures, ("row_pos",))
     reasons = summary.selectExpr("reason", "skipped AS skipped_rows", "first_met.row_pos AS first_row_pos")
     return report("try rows", target.commit(replace={**placed, REJECT_REASONS: reasons}))

@@ -30,6 +30,11 @@ MISSING_MEMBER = {
     DIM_SHIP_MODE: "concat('Ship=(', ship_mode, ',', order_priority, ')')",
 }
 
+# The fact's discount is narrower than the line's.
+_FACT_DISCOUNT = f"try_cast(discount AS {FACT_SALES['discount'].type})"
+_UNFIT = "Discount="
+IS_PARKED = f"startswith(reason, '{_UNFIT}')"
+
 DATE_COLUMNS = (
     f"{date_key('order_date')} AS order_date_key",
     f"{date_key('ship_date')} AS ship_date_key",
@@ -74,15 +79,17 @@ def _miss(table: Table) -> str:
 def resolve_rows(rows: DataFrame, dimensions: Frames) -> DataFrame:
     """Look flat rows up in the given dimensions, each on its own cells.
 
-    Adds the keys, the number of ``failed_lookups`` and, where there are any, their ``reason``.
+    Adds the keys, the list of ``misses``, their number as ``failed_lookups`` and, where there are
+    any, all of them as one ``reason``.
     """
     tables = [table for table in MISSING_MEMBER if table in dimensions]
     for table in tables:
         rows = with_dimension_key(rows, table, dimensions[table])
     return rows.selectExpr(
         "*",
-        f"{reject_reason(map(_miss, tables))} AS reason",
-        " + ".join(f"int({table.id} IS NULL)" for table in tables) + " AS failed_lookups",
+        f"array_compact(array({', '.join(map(_miss, tables))})) AS misses",
+        f"{reject_reason(['misses'])} AS reason",
+        "size(misses) AS failed_lookups",
     )
 
 
@@ -125,11 +132,17 @@ def resolve_lines(lines: DataFrame, source: Tables, dimensions: Tables) -> DataF
     )
 
 
+def park_unfit_lines(resolved: DataFrame) -> DataFrame:
+    """Give a reason to the lines whose discount does not fit the fact, so that they fail no job."""
+    unfit = f"if({_FACT_DISCOUNT} IS NULL, '{_UNFIT}' || discount, NULL)"
+    return resolved.withColumn("reason", F.expr(f"coalesce(reason, {unfit})"))
+
+
 def number_facts(resolved: DataFrame, after: int = 0) -> FactLoad:
     """Number the facts by order date, then line id, and set the other lines aside.
 
-    Skipped lines sort behind all facts, so one sort and one checkpoint serve both results. The
-    fact's discount is narrower than the line's; reading one that does not fit fails the job.
+    Skipped lines sort behind all facts, so one sort and one checkpoint serve both results. Reading
+    a fact whose discount does not fit fails the job.
     """
     fact_date = F.expr("if(reason IS NULL, order_date, NULL)").asc_nulls_last()
     numbered = number_rows(resolved, [fact_date, "line_id"], FACT_SALES.id, after)
@@ -137,7 +150,7 @@ def number_facts(resolved: DataFrame, after: int = 0) -> FactLoad:
     unfit = f"raise_error(concat('the discount of line ', line_id, ' exceeds {discount_type}'))"
     facts = numbered.where("reason IS NULL").selectExpr(
         "* EXCEPT (discount)",
-        f"coalesce(try_cast(discount AS {discount_type}), {unfit}) AS discount",
+        f"coalesce({_FACT_DISCOUNT}, {unfit}) AS discount",
         *DATE_COLUMNS,
     )
     skipped = numbered.where("reason IS NOT NULL")

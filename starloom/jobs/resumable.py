@@ -19,7 +19,7 @@ from starloom.model.star import DIMENSIONS, FACT_SALES, SKIPPED_LINES
 from starloom.model.table import Frames, Table, Tables
 from starloom.operators.concurrency import side_by_side
 from starloom.operators.constraints import require_valid
-from starloom.operators.frames import stacked
+from starloom.operators.frames import checksum_of
 from starloom.operators.staging import checkpoint
 from starloom.plans import dimensions, facts, normalized
 from starloom.sources.layer import Layer
@@ -77,7 +77,7 @@ class _StagedLoad:
     """The progress of one load into a layer that was empty when it began."""
 
     def __init__(self, layer: Layer, inputs: list[DataFrame], generation: str | None, text_limits: bool):
-        checksum = _checksum(inputs)
+        checksum = checksum_of(inputs)
         if layer.marks.get(progress.STAGED_INPUT) != checksum:
             if not layer.is_empty():
                 raise LayerStateError(f"{layer.path} holds tables that are not from this input")
@@ -132,10 +132,3 @@ class _StagedLoad:
     def _validate(self, frames: Frames) -> None:
         parents = {field.parent for table in frames for field in table.references}
         require_valid(frames, {parent: self._layer[parent] for parent in parents}, self._text_limits)
-
-
-def _checksum(inputs: list[DataFrame]) -> str:
-    """A checksum of all rows that does not depend on their order or partitioning."""
-    hashes = stacked(rows.selectExpr("xxhash64(*) AS row_hash") for rows in inputs)
-    ((rows, checksum),) = hashes.selectExpr("count(*)", "bit_xor(row_hash)").collect()
-    return f"{rows}:{checksum}"

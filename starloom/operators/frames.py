@@ -20,6 +20,13 @@ def count_rows(frames: Frames) -> dict[Table, int]:
     return {table: counts.get(table.name, 0) for table in frames}
 
 
+def checksum_of(inputs: Iterable[DataFrame]) -> str:
+    """A checksum of all rows that does not depend on their order or partitioning."""
+    hashes = stacked(rows.selectExpr("xxhash64(*) AS row_hash") for rows in inputs)
+    ((rows, checksum),) = hashes.selectExpr("count(*)", "bit_xor(row_hash)").collect()
+    return f"{rows}:{checksum}"
+
+
 def row_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     """Each key of either state with its latest values, and what happened to it as ``action``.
 

@@ -13,7 +13,7 @@ from starloom.model.table import Tables
 from starloom.plans import queries as plans
 from starloom.quality import reconciliation, stored_checks
 from starloom.quality import queries as quality
-from starloom.reports import baskets, customers, markets, products, shipping, trends
+from starloom.reports import baskets, bridge, customers, markets, products, shipping, trends
 from starloom.reports import queries as reports
 from starloom.streaming import queries as streaming
 
@@ -24,6 +24,7 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
         trends.calendar_rollup,
         trends.monthly_growth,
         trends.moving_sales,
+        bridge.yearly_bridge,
         markets.sales_cube,
         markets.order_value_quantiles,
         products.best_sellers,

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import QUERIES, REPORTS
 from starloom.errors import WarehouseError
-from starloom.jobs import database_export, layers, normalized_load, resumable, star_load
+from starloom.jobs import database_export, layers, normalized_load, restatements, resumable, star_load
 from starloom.jobs.intake import Intake, take_in_csv
-from starloom.jobs.layers import LAYER_TABLES, open_warehouse
+from starloom.jobs.layers import LAYER_TABLES, SIDE_TABLES, open_warehouse
 from starloom.jobs.warehouse import build_warehouse
 from starloom.model.extract import DEFAULT_FORMAT, ExtractFormat
 from starloom.model.naming import PASCAL_CASE, SNAKE_CASE
@@ -22,6 +22,7 @@ from starloom.session import build_session
 from starloom.sources.csv_extract import CsvExtract
 from starloom.sources.database import Database
 from starloom.sources.ddl import DIALECTS, create_table, dialect_of
+from starloom.sources.layer import Layer
 from starloom.streaming import loads, sink
 
 Arguments = argparse.Namespace
@@ -67,6 +68,11 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     star_load.refresh_star(*open_warehouse(spark, args.warehouse))
 
 
+def restate(spark: SparkSession, args: Arguments) -> None:
+    """Replace, in both layers, the stored orders that CSV files send again."""
+    restatements.restate_orders(_intake(spark, args), open_warehouse(spark, args.warehouse))
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Keep both layers current from the CSV files that land in a folder, each loaded once."""
     job = loads.maintain_warehouse_from_csv(args.input, open_warehouse(spark, args.warehouse), _format(args))
@@ -79,13 +85,18 @@ def adopt(spark: SparkSession, args: Arguments) -> None:
 
 
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write a layer to a relational database, and compare what arrived."""
+    """Add to a relational database what it lacks of a layer, and compare what arrived."""
     source, tables = getattr(open_warehouse(spark, args.warehouse), args.layer), LAYER_TABLES[args.layer]
     database = _database(spark, args)
-    database_export.export_tables(source, database, tables, references=not args.no_references)
+    database_export.export_tables(source, database, tables, not args.no_references, args.replace)
     return database_export.compare_export(source, database, tables)
 
 
+def insert(spark: SparkSession, args: Arguments) -> None:
+    """Add CSV files straight to the order tables of a relational database; run again to finish."""
+    database_export.append_extract(_intake(spark, args), _database(spark, args), Layer(spark, args.quarantine))
+
+
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the size, highest key and totals of all fourteen tables."""
     return layers.audit(open_warehouse(spark, args.warehouse))
@@ -94,8 +105,9 @@ def audit(spark: SparkSession, args: Arguments) -> DataFrame:
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a layer's tables in few files, and print the folders that are no longer needed."""
     layer = getattr(open_warehouse(spark, args.warehouse), args.layer)
-    for table in LAYER_TABLES[args.layer]:
-        layer.compact(table)
+    for table in (*LAYER_TABLES[args.layer], *SIDE_TABLES):
+        if table in layer:
+            layer.compact(table)
     print(*layer.unlisted_folders(), sep="\n")
 
 
@@ -136,6 +148,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "the folder that holds both layers"},
     "layer": {"choices": LAYER_TABLES},
     "url": {"help": "the JDBC address of the database"},
+    "quarantine": {"help": "the folder that gets this extract's unloadable rows"},
     "statement": {},
     "data_dir": {},
     "--encoding": {"default": DEFAULT_FORMAT.encoding, "choices": ["ISO-8859-1", "UTF-8"]},
@@ -153,6 +166,7 @@ _ARGUMENTS = {
         "help": "spell names like Order_Lines.LineID instead of order_lines.line_id",
     },
     "--no-references": {"action": "store_true", "help": "declare no foreign keys"},
+    "--replace": {"action": "store_true", "help": "first drop the layer's tables from the database"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
 }
 _CSV = "input warehouse --encoding --date-pattern"
@@ -163,9 +177,11 @@ _COMMANDS = {
     append: f"{_CSV} --strict",
     star: "warehouse --batches --max-batches",
     refresh: "warehouse",
+    restate: f"{_CSV} --strict",
     watch: f"{_CSV} --every",
     adopt: "url warehouse --properties --pascal-case",
-    export: "layer warehouse url --properties --pascal-case --no-references --output",
+    export: "layer warehouse url --properties --pascal-case --no-references --replace --output",
+    insert: "input url quarantine --encoding --date-pattern --strict --properties --pascal-case",
     audit: "warehouse --output",
     compact: "layer warehouse",
     sql: "statement warehouse --pascal-case --output",

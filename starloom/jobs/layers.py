@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import LayerStateError
 from starloom.functions.totals import MONEY, money_sum
 from starloom.jobs import progress
-from starloom.model.extract import FILE_LOG, QUARANTINED_ROWS
+from starloom.model.extract import ACCEPTED_ROWS, FILE_LOG, QUARANTINED_ROWS
 from starloom.model.naming import SNAKE_CASE, Naming
 from starloom.model.normalized import NORMALIZED
 from starloom.model.star import SKIPPED_LINES, STAR
@@ -19,6 +19,9 @@ from starloom.sources.layer import Layer
 
 LAYER_TABLES = {"normalized": NORMALIZED, "star": STAR}
 
+# What loads may keep in a layer beside its own tables.
+SIDE_TABLES = (ACCEPTED_ROWS, QUARANTINED_ROWS, FILE_LOG, SKIPPED_LINES)
+
 
 class Warehouse(NamedTuple):
     normalized: Layer
@@ -65,7 +68,7 @@ def take_over(source: Tables, layer: Layer, tables: Iterable[Table] = NORMALIZED
 def register_views(warehouse: Warehouse, naming: Naming = SNAKE_CASE) -> None:
     """Make the stored tables available to ``spark.sql`` under their names, as they are now."""
     for layer, tables in zip(warehouse, LAYER_TABLES.values()):
-        for table in (*tables, QUARANTINED_ROWS, FILE_LOG, SKIPPED_LINES):
+        for table in (*tables, *SIDE_TABLES):
             if table in layer:
                 naming.apply(layer[table]).createOrReplaceTempView(naming.table(table.name))
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import LayerStateError
 from starloom.functions.sql_text import named
-from starloom.functions.totals import money_sum
+from starloom.functions.totals import money, money_sum
 from starloom.jobs import (
     database_export,
     dimension_merges,
     layers,
     normalized_load,
     repair,
+    restatements,
     resumable,
     star_load,
     trial_lookups,
@@ -24,7 +25,7 @@ from starloom.jobs.inserts import insert_absent
 from starloom.jobs.intake import readable_records, store_intake, take_in_csv, take_in_rows
 from starloom.jobs.layers import scratch_layer, scratch_warehouse, take_over
 from starloom.jobs.report import log, report
-from starloom.model.extract import EXTRACT_ROWS, QUARANTINED_ROWS
+from starloom.model.extract import EXTRACT_ROWS, FILE_LOG, QUARANTINED_ROWS
 from starloom.model.normalized import (
     CATEGORIES,
     LOCATIONS,
@@ -43,6 +44,7 @@ from starloom.model.star import (
     DIM_SHIP_MODE,
     FACT_SALES,
     SKIPPED_LINES,
+    STAR,
 )
 from starloom.model.table import Frames, Table
 from starloom.operators.frames import row_changes, stacked
@@ -103,6 +105,13 @@ def load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log that a load of the archived CSV files stores: each file's columns, records and dates."""
+    layer = scratch_layer(spark)
+    normalized_load.load_normalized(DataFolder(spark, data_dir).restore_csv_files(), layer)
+    return layer[FILE_LOG].drop("refusal")
+
+
 def quarantined_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived CSV files that a load sets aside, and why."""
     extract = CsvExtract.read(spark, DataFolder(spark, data_dir).restore_csv_files())
@@ -110,18 +119,20 @@ def quarantined_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_aside.select("file_name", "record_no", "reason", "bad_columns")
 
 
-def _fact_load(source: DataFolder) -> facts.FactLoad:
-    return facts.build_facts(source, dimensions.build_dimensions(source, dimensions.DIMENSION_MEMBERS))
+def _resolved_lines(source: DataFolder) -> DataFrame:
+    built = dimensions.build_dimensions(source, dimensions.DIMENSION_MEMBERS)
+    return facts.resolve_lines(source[ORDER_LINES], source, built)
 
 
 def skipped_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order lines that give no fact, each with everything it misses."""
-    return _fact_load(DataFolder(spark, data_dir)).skipped.select("line_id", "order_id", "sales", "reason")
+    skipped = _resolved_lines(DataFolder(spark, data_dir)).where("reason IS NOT NULL")
+    return skipped.select("line_id", "order_id", "sales", "reason")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact of the order database. Lines that give no fact are set aside and counted."""
-    load = _fact_load(DataFolder(spark, data_dir))
+    load = facts.number_facts(_resolved_lines(DataFolder(spark, data_dir)))
     report("build facts", scratch_layer(spark).commit(replace={SKIPPED_LINES: load.skipped}))
     return load.facts.selectExpr(FACT_SALES.columns)
 
@@ -195,6 +206,27 @@ def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restate_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders replaced by what the extract sends again: each order's facts before and after."""
+    source, target = DataFolder(spark, data_dir), scratch_warehouse(spark)
+    star_load.load_star(take_over(source, target.normalized), target.star)
+    before = target.star[FACT_SALES].groupBy("order_id").agg(*named(facts_before="count(*)", old="sum(sales)"))
+    intake = take_in_rows(source[EXTRACT_ROWS])
+    restatements.restate_orders(intake, target)
+    header = ["customer_id", "city", "ship_mode", "order_date", "ship_date"]
+    figures = named(facts_after="count(*)", new="sum(sales)")
+    after = wide.facts_with_dimensions(target.star).groupBy("order_id", *header).agg(*figures)
+    sent = intake.rows.selectExpr("order_id", "true AS sent").distinct()
+    return before.join(after, "order_id", "full").join(sent, "order_id", "left").selectExpr(
+        "order_id",
+        "sent IS NOT NULL AS resent",
+        *(f"coalesce({count}, 0) AS {count}" for count in ("facts_before", "facts_after")),
+        f"{money('old')} AS sales_before",
+        f"{money('new')} AS sales_after",
+        *header,
+    )
+
+
 def resume_normalized_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A normalized load stopped after its first line batch and resumed: each order's lines."""
     raw, stopped = DataFolder(spark, data_dir)[EXTRACT_ROWS], scratch_layer(spark)
@@ -242,6 +274,26 @@ def retry_rejected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored customer history mended: what happened to each version, and to its number of facts."""
+    source, star = DataFolder(spark, data_dir), scratch_layer(spark)
+
+    def facts_per_version(name: str) -> DataFrame:
+        return star[FACT_SALES].groupBy("customer_key").agg(*named(**{name: "count(*)"}))
+
+    star_load.load_star(source, star, history=source[DIM_CUSTOMER])
+    versions, before = star[DIM_CUSTOMER], facts_per_version("facts_before")
+    restatements.repair_history(source, star)
+    changes = row_changes(DIM_CUSTOMER, versions, star[DIM_CUSTOMER]).selectExpr(
+        "customer_key", "customer_id",
+        *(f"if(action = 'deleted', NULL, {name}) AS {name}" for name in ("valid_from", "valid_to", "is_current")),
+        "if(action = 'deleted', 'removed', action) AS action",
+    )
+    for counts in (before, facts_per_version("facts_after")):
+        changes = changes.join(counts, "customer_key", "left")
+    return changes.fillna(0, ["facts_before", "facts_after"])
+
+
 def insert_new_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored locations after the extract's unknown places were added."""
     layer = take_over(DataFolder(spark, data_dir), scratch_layer(spark), [LOCATIONS])
@@ -334,7 +386,38 @@ def database_write_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     source = DataFolder(spark, data_dir)
     with embedded_database(spark) as database:
         database_export.export_tables(source, database, NORMALIZED, references=False)
-        return checkpoint(database_export.compare_export(source, database, NORMALIZED))
+        compared = checkpoint(database_export.compare_export(source, database, NORMALIZED))
+    sales = f"if(table_name = '{ORDER_LINES.name}', {money('total_sales')}, NULL) AS total_sales"
+    return compared.selectExpr("table_name", "row_count", "differing_rows", sales)
+
+
+def database_write_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star written twice to an embedded database that enforces its references: what arrived."""
+    star = scratch_layer(spark)
+    star_load.load_star(DataFolder(spark, data_dir), star)
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            database_export.export_tables(star, database, STAR, replace=True)
+        return checkpoint(database_export.compare_export(star, database, STAR))
+
+
+def database_append_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract added to an embedded order database by a stopped, a finishing and a needless run."""
+    source = DataFolder(spark, data_dir)
+    intake, unbroken = take_in_rows(source[EXTRACT_ROWS]), take_over(source, scratch_layer(spark))
+    normalized_load.append_normalized(intake, unbroken)
+    with embedded_database(spark) as database:
+        filled = database_export.export_tables(source, database, NORMALIZED, references=False).written
+        # However few the lines are, one batch must leave some of them over.
+        database.batch_rows = max(1, min(database.batch_rows, intake.rows.count() // 2))
+        for max_batches in (1, None, None):
+            database_export.append_extract(intake, database, scratch_layer(spark), max_batches)
+        compared = checkpoint(database_export.compare_export(unbroken, database, NORMALIZED))
+    before = ", ".join(f"'{table.name}', {rows}L" for table, rows in filled.items())
+    return compared.selectExpr(
+        "table_name", f"map({before})[table_name] AS rows_before", "row_count AS rows_after",
+        "max_key AS max_id", "total_sales", "differing_rows",
+    )
 
 
 def database_read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

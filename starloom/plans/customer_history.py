@@ -77,6 +77,24 @@ def backdated_versions(stored: DataFrame, starts: DataFrame) -> DataFrame:
     return DIM_CUSTOMER.conform(compared.where("valid_from < stored_from"))
 
 
+def mended_versions(stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """One version per customer and start, chained without gaps or overlaps from the first order on.
+
+    Of versions with one start, one that does not end before it starts is preferred, then the lowest
+    key. With one version per customer and day, the calendar bounds each window.
+    """
+    preference = ["coalesce(valid_to < valid_from, false)", "customer_key"]
+    kept = first_per_key(stored, ["customer_id", "valid_from"], preference, ["customer_key", *TRACKED])
+    first_orders = orders.groupBy("customer_id").agg(*named(first_order="min(order_date)"))
+    by_start = "OVER (PARTITION BY customer_id ORDER BY valid_from)"
+    return lookup(kept, first_orders, ["customer_id"]).selectExpr(
+        "customer_key", *STATE,
+        f"if(row_number() {by_start} = 1, least(valid_from, first_order), valid_from) AS valid_from",
+        f"date_sub(lead(valid_from) {by_start}, 1) AS valid_to",
+        f"int(lead(valid_from) {by_start} IS NULL) AS is_current",
+    )
+
+
 def version_at_order(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the key, name and segment that each order's customer had on the order date."""
     return point_in_time(orders, versions, "customer_id", "order_date", DIM_CUSTOMER.id, TRACKED)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model.extract import EXTRACT_ROWS
 from starloom.model.star import DIM_CUSTOMER
 from starloom.plans.queries import loadable_extract
-from starloom.quality import cell_checks, conflicts, profiles, reconciliation, stored_checks
+from starloom.quality import cell_checks, conflicts, dependencies, drift, profiles, reconciliation, stored_checks
+from starloom.reports.sales import sold_lines
 from starloom.sources.csv_extract import header_report
 from starloom.sources.data_folder import DataFolder
 
@@ -55,6 +56,16 @@ def resent_order_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.resent_orders(loadable_extract(spark, data_dir), DataFolder(spark, data_dir))
 
 
+def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nearly each text or date column of the extract determines each other."""
+    return dependencies.column_dependencies(loadable_extract(spark, data_dir))
+
+
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how far the extract's distribution departs from that of the stored facts."""
+    return drift.distribution_drift(sold_lines(DataFolder(spark, data_dir)), loadable_extract(spark, data_dir))
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated natural keys in the stored tables and the extract."""
     return stored_checks.repeated_natural_keys(DataFolder(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.layers import scratch_layer
 from starloom.model.star import DIM_CUSTOMER
-from starloom.reports import baskets, customers, markets, products, shipping, trends
+from starloom.reports import baskets, bridge, customers, markets, products, shipping, trends
 from starloom.sources.data_folder import DataFolder
 
 
@@ -23,6 +23,11 @@ def daily_moving_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.moving_sales(DataFolder(spark, data_dir))
 
 
+def sales_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in yearly sales, split into volume, price, new, lost and other effects."""
+    return bridge.yearly_bridge(DataFolder(spark, data_dir))
+
+
 def market_segment_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, margin and buyers by market, segment and category, with all subtotals."""
     return markets.sales_cube(DataFolder(spark, data_dir))

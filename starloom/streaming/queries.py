@@ -8,6 +8,7 @@ function returns what was stored, read back.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.sql_text import named
@@ -126,3 +127,18 @@ def stream_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         "city", "country", "ship_mode", "order_priority", "order_date", "ship_date", "sales",
         "quantity",
     )
+
+
+def stream_csv_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both layers grown from CSV files that land in two waves: each fact with the record it came from."""
+    archive, inbox = DataFolder(spark, data_dir)[EXTRACT_CSV], scratch_path(spark, "inbox")
+    target = scratch_warehouse(spark)
+    last_file = archive.selectExpr("max(file_name)").scalar()
+    for wave in (F.col("file_name") < last_file, F.col("file_name") == last_file):
+        restore_files(archive.where(wave), inbox)
+        catch_up(spark, loads.maintain_warehouse_from_csv(inbox, target))
+    origins = target.normalized[ORDER_LINES].select("line_id", "file_name", "record_no")
+    return facts_with_dimensions(target.star).join(origins, "line_id").selectExpr(
+        "file_name", "record_no", "sales_key", "order_id", "product_id", "category", "customer_id", "segment",
+        "city", "country", "market", "ship_mode", "order_priority", "order_date", "ship_date", *MEASURES,
+    )

@@ -1,5 +1,7 @@
 """What the batch jobs promise about reruns, stops and rows that are stored already."""
 
+from collections import Counter
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -7,10 +9,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintError, LayerStateError, MissingInputError
-from starloom.jobs import dimension_merges, queries, repair, resumable, star_load
+from starloom.jobs import dimension_merges, queries, repair, restatements, resumable, star_load, trial_lookups
 from starloom.jobs.inserts import insert_absent
 from starloom.jobs.intake import store_intake, take_in_rows
-from starloom.jobs.layers import create_star, scratch_layer, take_over
+from starloom.jobs.layers import create_star, scratch_layer, scratch_warehouse, take_over
 from starloom.jobs.normalized_load import append_normalized, replace_normalized
 from starloom.model.extract import EXTRACT_ROWS, QUARANTINED_ROWS
 from starloom.model.normalized import LOCATIONS, NORMALIZED, ORDER_LINES, ORDERS, PRODUCTS
@@ -18,7 +20,7 @@ from starloom.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_SALE
 from starloom.plans import dimensions, facts, normalized, wide
 from starloom.sources.data_folder import DataFolder
 from starloom.sources.layer import Layer
-from tests.support import expected, extract, tuples
+from tests.support import expected, extract, shuffled_rows, tuples
 
 WHOLE_STAR = (*STAR, SKIPPED_LINES)
 
@@ -124,7 +126,14 @@ def test_an_append_keeps_stored_rows_and_refers_to_the_highest_ids(source, intak
         assert added <= set(tuples(build(intake.rows, appended)))
 
 
-def test_a_refreshed_star_keeps_its_keys_and_says_what_a_rebuilt_one_says(star, appended, rebuilt_star):
+@pytest.mark.parametrize("knows_its_source", [True, False])
+def test_a_refreshed_star_keeps_its_keys_and_says_what_a_rebuilt_one_says(
+    spark, source, intake, star, appended, rebuilt_star, knows_its_source
+):
+    if knows_its_source:
+        appended = take_over(source, scratch_layer(spark))
+        star_load.load_star(appended, star)
+        append_normalized(intake, appended)
     before = contents(star, STAR)
     skipped_before = set(tuples(star[SKIPPED_LINES].select("line_id")))
     star_load.refresh_star(appended, star)
@@ -146,6 +155,72 @@ def test_a_refreshed_star_keeps_its_keys_and_says_what_a_rebuilt_one_says(star,
     assert contents(star, WHOLE_STAR) == after
 
 
+def test_parents_that_all_come_late_give_the_star_of_a_rebuild(spark, source, first_star):
+    layer, star = scratch_warehouse(spark)
+    early = (ORDERS, ORDER_LINES, PRODUCTS)
+    take_over(source, layer, early).ensure(NORMALIZED)
+    assert star_load.load_star(layer, star).written[FACT_SALES] == 0
+    layer.commit(append={table: source[table] for table in NORMALIZED if table not in early})
+    star_load.refresh_star(layer, star)
+    assert contents(star, WHOLE_STAR) == contents(first_star, WHOLE_STAR)
+
+
+def test_a_small_append_and_refresh_shuffle_no_old_rows(spark, configured):
+    ids = {name: F.expr(f"'{name[0]}' || id") for name in ("order_id", "customer_id", "product_id")}
+    copies = extract(spark, {}).selectExpr("*", "explode(sequence(1, 5000)) AS id")
+    old = copies.withColumns(ids | {"row_pos": F.col("id")})
+    warehouse = scratch_warehouse(spark)
+    replace_normalized(take_in_rows(old.drop("id")), warehouse.normalized)
+    star_load.load_star(*warehouse)
+    news = extract(spark, {}, {"order_id": "a", "order_date": "1/1/2020"}, {"order_id": "b", "customer_id": "new"})
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffled:
+        append_normalized(take_in_rows(news), warehouse.normalized)
+        assert star_load.refresh_star(*warehouse).written[FACT_SALES] == 3
+    assert max(shuffled) < 2000 and sum(shuffled) < 5000
+
+
+def test_the_star_report_gives_the_dates_and_the_first_reasons(spark, source):
+    star = scratch_layer(spark)
+    calendar, *reasons = star_load.load_star(source, star).notes
+    days = [day for row in source[ORDERS].collect() for day in (row.order_date, row.ship_date)]
+    skipped = sorted(star[SKIPPED_LINES].collect(), key=lambda row: (row.order_date or date.max, row.line_id))
+    assert calendar == f"calendar from {min(days)} to {max(days)}"
+    first_met = Counter(row.reason for row in skipped)
+    assert reasons == [f"{count} lines skipped for {reason}" for reason, count in first_met.items()][:10]
+
+
+def test_a_row_that_fails_two_lookups_counts_for_both(spark):
+    rows = take_in_rows(extract(spark, {}, {"product_id": "p2"})).rows
+    layer = scratch_layer(spark)
+    trial_lookups.try_rows(rows, {table: table.empty(spark) for table in (DIM_PRODUCT, DIM_CUSTOMER)}, layer)
+    assert tuples(layer[trial_lookups.REJECT_REASONS]) == [
+        ("CustomerID=c1", 2, 10), ("ProductID=p1", 1, 10), ("ProductID=p2", 1, 20)
+    ]
+
+
+def test_restating_replaces_an_order_and_doing_it_again_doubles_nothing(spark):
+    warehouse = scratch_warehouse(spark)
+    replace_normalized(take_in_rows(extract(spark, {}, {}, {"order_id": "o2"})), warehouse.normalized)
+    star_load.load_star(*warehouse)
+    resent = take_in_rows(extract(spark, {"order_id": "unknown"}, {"sales": "7", "city": "Ulm"}))
+    for _ in range(2):
+        restatements.restate_orders(resent, warehouse)
+        stored = wide.facts_with_dimensions(warehouse.star).select("order_id", "city", "sales")
+        assert tuples(stored) == [("o1", "Ulm", 7), ("o2", "Velden", 10)]
+        assert warehouse.normalized.row_count(ORDER_LINES) == 2
+
+
+def test_repairing_a_history_again_changes_nothing(spark, source):
+    star = scratch_layer(spark)
+    star_load.load_star(source, star, history=source[DIM_CUSTOMER])
+    unrepaired = set(tuples(star[FACT_SALES].drop("customer_key")))
+    restatements.repair_history(source, star)
+    repaired = contents(star, WHOLE_STAR)
+    assert unrepaired < set(tuples(star[FACT_SALES].drop("customer_key")))
+    restatements.repair_history(source, star)
+    assert contents(star, WHOLE_STAR) == repaired
+
+
 def test_the_refresh_query_lists_exactly_the_added_facts(spark, odd_dir, first_star, rebuilt_star):
     added = queries.refresh_star(spark, odd_dir)
     new = wide.facts_with_dimensions(rebuilt_star).join(first_star[FACT_SALES], "line_id", "left_anti")

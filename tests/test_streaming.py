@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starloom.jobs.layers import scratch_layer
+from starloom.jobs.layers import scratch_layer, scratch_warehouse
 from starloom.model.normalized import SUPPLIERS
+from starloom.model.star import FACT_SALES, SKIPPED_LINES
 from starloom.sources.data_folder import DataFolder
 from starloom.sources.layer import Layer
 from starloom.streaming import loads, queries, summaries
 from starloom.streaming.sink import STATE_SETTINGS, catch_up, read_feed
-from tests.support import assert_same, expected, tuples
+from tests.support import assert_same, expected, extract, tuples
 
 
 @pytest.fixture
@@ -68,10 +69,10 @@ def test_new_suppliers_get_unused_ids_once(spark, odd_dir):
 def test_a_streamed_warehouse_has_one_fact_per_loadable_row(spark, odd_dir, monkeypatch):
     refresh, crashes = loads.refresh_star, ["between the layers"]
 
-    def failing(*layers):
+    def failing(*layers, **options):
         if crashes:
             raise RuntimeError(crashes.pop())
-        refresh(*layers)
+        refresh(*layers, **options)
 
     def restarting(session, writer):
         if crashes:
@@ -87,6 +88,21 @@ def test_a_streamed_warehouse_has_one_fact_per_loadable_row(spark, odd_dir, monk
     assert facts.select("sales_key").distinct().count() == wanted.num_rows
 
 
+def test_a_warehouse_streamed_from_csv_files_has_one_fact_per_loadable_record(spark, odd_dir):
+    facts, wanted = queries.stream_csv_warehouse(spark, odd_dir), expected(odd_dir, "streamed_csv_facts")
+    assert_same(facts.drop("sales_key"), wanted)
+    assert facts.select("sales_key").distinct().count() == wanted.num_rows > 0
+
+
+def test_a_discount_too_large_for_the_fact_does_not_block_the_stream(spark, tmp_path):
+    warehouse = scratch_warehouse(spark)
+    for arrivals in ([{"discount": "150"}, {}], [{"order_id": "o2"}]):
+        extract(spark, *arrivals).write.mode("append").parquet(str(tmp_path))
+        catch_up(spark, loads.maintain_warehouse(read_feed(spark, str(tmp_path)), warehouse))
+    assert tuples(warehouse.star[FACT_SALES].select("line_id", "order_id")) == [(2, "o1"), (3, "o2")]
+    assert tuples(warehouse.star[SKIPPED_LINES].select("line_id", "reason")) == [(1, "Discount=150.00")]
+
+
 def test_state_lives_on_disk_without_changing_the_session(spark, odd_dir):
     layer = scratch_layer(spark)
     queries.replay_feed(DataFolder(spark, odd_dir), lambda feed: summaries.daily_sales(feed, layer))

@@ -60,7 +60,8 @@ def index_strings(data: np.ndarray, offsets: np.ndarray, folder: str, page_entri
             order = sort_order(places)
             starts, cursors, places = starts[order], cursors[order], places[order]
             growing = cursors > starts
-            tape.replace(_insert(tape.pages(), places, np.where(growing, symbols[cursors - 1], _START), changed, prefixes))
+            in_front = np.where(growing, symbols[cursors - 1], _START)
+            tape.replace(_insert(tape.pages(), places, in_front, changed, prefixes))
             starts, cursors, places = starts[growing], cursors[growing], places[growing]
         transform, common = map(np.concatenate, zip(*tape.pages()))
     return SuffixIndex(_suffix_array(transform, offsets)[n_strings:], common[n_strings:])
@@ -165,8 +166,8 @@ class _Tape:
     def pages(self) -> Iterator[_Page]:
         with self._files.open_input_stream(f"{self._folder}/{self._generation}") as file:
             for size in self._page_sizes:
-                transform, common = np.frombuffer(file.read(2 * size * self._entry.itemsize), self._entry).reshape(2, size)
-                yield transform, common
+                page = np.frombuffer(file.read(2 * size * self._entry.itemsize), self._entry)
+                yield page[:size], page[size:]
 
     def replace(self, pages: Iterable[_Page]) -> None:
         """Write the next file from ``pages``, which may be reading the current one."""

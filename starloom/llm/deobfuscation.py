@@ -23,7 +23,7 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "€": "e", "!": "il", "|": "il", "+": "t", "(": "c", "#": "h", "*": "aeiou",
 }
-SEPARATORS = " .,-_*/~'^:­​‌‍"
+SEPARATORS = " .,-_*/~'^:\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
 # Lookalikes that end ordinary words too, and stand for a letter only if more of the word follows.
 _PUNCTUATION = "!|+(#*"
@@ -31,7 +31,7 @@ _COST_OF_LOOKALIKE = 1.5
 _COST_OF_STRAY_SIGN = 8.0
 _COST_OF_LONE_SEPARATOR = 3.0
 _COST_OF_DOUBLING = 5.0
-_COST_WITHIN_PATTERN = 0.2
+_COST_IN_PATTERN = 0.2
 
 _SPACED_LETTERS = 3
 # Longer stretches without white space are decoded in parts of this many characters.
@@ -55,7 +55,8 @@ def restore_words(model: CharModel, texts: pa.Array) -> Words:
     readings = []
     for part in even_parts(pc.binary_length(ambiguous).to_numpy(), _CHARS_AT_ONCE):
         readings += _read(model, ambiguous[part])
-    return Words(pc.replace_with_mask(written, is_ambiguous, pa.array(readings, written.type)), words.codes, words.offsets)
+    restored = pc.replace_with_mask(written, is_ambiguous, pa.array(readings, written.type))
+    return Words(restored, words.codes, words.offsets)
 
 
 def lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,18 +70,20 @@ def lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     is_letter, letters = symbols_of(points) > 0, _lookalike_table().take(points, axis=0, mode="clip")
     is_solid = is_letter | (letters[:, 0] > 0) & ~_among(points, _PUNCTUATION)
     solid_before = offsets_of(is_solid)
-    word_goes_on, word_has_begun = solid_before[1:] < solid_before[offsets[word + 1]], solid_before[:-1] > solid_before[offsets[word]]
+    word_has_begun = solid_before[:-1] > solid_before[offsets[word]]
+    word_goes_on = solid_before[1:] < solid_before[offsets[word + 1]]
     is_lookalike = (letters[:, 0] > 0) & (is_solid | word_goes_on)
     is_separator = _among(points, SEPARATORS) & word_has_begun & word_goes_on
+    is_repeat = is_solid & same_as(-1)
+    in_pattern = is_separator & (same_as(-2) | same_as(2)) | is_repeat & (same_as(-2) | same_as(1))
 
     keeping = np.where(is_lookalike & (is_solid | word_has_begun), _COST_OF_STRAY_SIGN, 0)
     dropping = np.select(
-        [is_separator & (same_as(-2) | same_as(2)), is_separator, is_solid & same_as(-1) & (same_as(-2) | same_as(1)), is_solid & same_as(-1)],
-        [_COST_WITHIN_PATTERN, _COST_OF_LONE_SEPARATOR, _COST_WITHIN_PATTERN, _COST_OF_DOUBLING],
-        np.inf,
+        [in_pattern, is_separator, is_repeat], [_COST_IN_PATTERN, _COST_OF_LONE_SEPARATOR, _COST_OF_DOUBLING], np.inf
     )
     replacing = np.where(is_lookalike[:, None] & (letters > 0), _COST_OF_LOOKALIKE, np.inf)
-    return np.column_stack((points, np.full_like(points, _DROP), letters)), np.column_stack((keeping, dropping, replacing))
+    emits = np.column_stack((points, np.full_like(points, _DROP), letters))
+    return emits, np.column_stack((keeping, dropping, replacing))
 
 
 def viterbi(model: CharModel, emits: np.ndarray, costs: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -80,7 +80,9 @@ def _seats(nodes: DataFrame, bands: int, block_nodes: int) -> DataFrame:
     shared = lookup(banded, buckets.where("n_nodes > 1"), ["bucket"], "inner")
     meetings = shared.selectExpr("*", "pmod(xxhash64(row), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
     return meetings.selectExpr(
-        "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile", "band", "int(sign(own - other)) AS side", "row"
+        "row", "band",
+        "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
+        "int(sign(own - other)) AS side",
     )
 
 

@@ -1,20 +1,18 @@
-"""Fitting a Katz backoff trigram model on a whole corpus, and scoring documents with it.
+"""Fitting a Katz backoff trigram model on a whole corpus.
 
 Every n-gram of the training documents is kept. Counts up to 5 are discounted by Good-Turing, and
 each context's backoff weight hands exactly the freed probability to the tokens not seen after it.
-A document starts after an end token. ``katz_tables`` explains how the model is partitioned.
+``katz_tables`` explains how the model is partitioned, and ``katz_scoring`` applies it.
 """
 
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bucket_of, find, list_sums, offsets_of, pick, sum_by_key
+from starloom.llm.arrays import find, sum_by_key
 from starloom.llm.exchange import PARCELS, SHARD_RECORDS, Exchange, pack, unpack
 from starloom.llm.katz_tables import (
     MOST_DISCOUNTED,
@@ -27,15 +25,11 @@ from starloom.llm.katz_tables import (
     good_turing,
     normalise,
 )
-from starloom.llm.tables import settle, store, temporary
-from starloom.llm.tasks import Columns, map_slices
-from starloom.llm.vocabulary import Corpus, Vocabulary, open_slice
-from starloom.operators.frames import stacked
+from starloom.llm.tables import store, temporary
+from starloom.llm.tasks import Columns, map_rows
+from starloom.llm.vocabulary import Corpus, Vocabulary, trigrams_of
 from starloom.operators.staging import scratch_path, shuffle_partitions
 
-# Log probabilities are summed as integers, so that a score does not depend on the order of summing.
-_FIXED_POINT = 2**32
-_ONE_ROW = 1
 _TABLES = "shard long, load long, table binary"
 
 
@@ -55,7 +49,7 @@ class KatzModel:
             spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "parameters", "ngrams", "contexts")
         )
         vocabulary, (shard_tokens, pairs, pair_counts, shares) = Vocabulary.of(words), small.first()
-        layout = Layout(vocabulary.frequencies, shard_tokens, np.array(pairs, np.int64), np.array(pair_counts, np.int64))
+        layout = Layout(vocabulary.frequencies, shard_tokens, *np.array([pairs, pair_counts], np.int64))
         return cls(vocabulary, Parameters(layout, np.array(shares)), ngrams, contexts)
 
 
@@ -67,16 +61,16 @@ def fit_katz(corpus: Corpus, folder: str | None = None, shard_tokens: int = SHAR
     spark = corpus.slices.sparkSession
     folder = folder or scratch_path(spark, "katz")
     layout = _lay_out(corpus, shard_tokens)
-    exchange, context_exchange = _exchanges(layout)
-    trigrams = map_slices(corpus.slices, partial(_send_trigrams, layout, exchange), PARCELS, _ONE_ROW)
+    exchange, context_exchange = Exchange(layout.n_shards), Exchange(layout.n_context_shards)
+    trigrams = map_rows(corpus.slices, partial(_send_trigrams, layout, exchange), PARCELS)
     schema = f"{_TABLES}, histogram array<long>"
     with temporary(exchange.receive(trigrams, partial(_count, layout), schema, width=4)) as counted:
         parameters = Parameters(layout, _discounts(counted, layout))
-        spread = counted.where(f"shard < {layout.spreads[-1]}")
+        spread = counted.where(f"shard < {layout.n_context_shards}")
         frequent = _frequent_token_weights(spread, parameters)
-        sums = map_slices(spread, partial(_send_context_sums, parameters, frequent, context_exchange), PARCELS, _ONE_ROW)
+        sums = map_rows(spread, partial(_send_context_sums, parameters, frequent, context_exchange), PARCELS)
         contexts = store(context_exchange.receive(sums, _weigh_contexts, _TABLES, width=4), f"{folder}/contexts")
-        ngrams = store(map_slices(counted, partial(_weigh, parameters, frequent), _TABLES, _ONE_ROW), f"{folder}/ngrams")
+        ngrams = store(map_rows(counted, partial(_weigh, parameters, frequent), _TABLES), f"{folder}/ngrams")
     small = {
         "shard_tokens": [layout.shard_tokens],
         "frequent_pairs": [layout.frequent_pairs],
@@ -88,52 +82,6 @@ def fit_katz(corpus: Corpus, folder: str | None = None, shard_tokens: int = SHAR
     return KatzModel(corpus.vocabulary, parameters, ngrams, contexts)
 
 
-def score_corpus(model: KatzModel, corpus: Corpus, passes: int = 3) -> DataFrame:
-    """One row per document of a corpus that was encoded with the model's vocabulary.
-
-    The columns are ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (log10
-    probability under add-one unigrams) and ``score`` (under the model). A null or empty text is
-    one end token, and repeated rows are each scored. The shards are consulted in ``passes`` turns,
-    which divides the shuffle space needed at a time.
-    """
-    parameters, spark = model.parameters, corpus.slices.sparkSession
-    exchange, context_exchange = _exchanges(parameters.layout)
-    (n_tokens,) = corpus.slices.selectExpr("coalesce(sum(n_tokens), 0)").first()
-    summing = Exchange.sized_for(spark, n_tokens)
-    scale = n_tokens / max(parameters.layout.frequencies.n_tokens, 1)
-    copies = f"1 + floor(load * {scale}D / {2 * parameters.layout.shard_tokens}) AS copies"
-
-    with ExitStack() as scratch:
-        answers = []
-        for turn in range(passes):
-            asked = map_slices(corpus.slices, partial(_send_tokens, parameters.layout, exchange, turn, passes), PARCELS, _ONE_ROW)
-            evaluate = partial(_evaluate, parameters, summing, context_exchange)
-            answered = exchange.consult(asked, model.ngrams.where(f"shard % {passes} = {turn}").selectExpr("*", copies), evaluate, f"{PARCELS}, is_sum boolean")
-            answers.append(scratch.enter_context(temporary(answered)))
-        sums, unfinished = (stacked(answers).where(kind).drop("is_sum") for kind in ("is_sum", "NOT is_sum"))
-        finished = context_exchange.consult(unfinished, model.contexts.selectExpr("*", copies), partial(_finish, summing), PARCELS)
-        totals = settle(summing.receive(sums.union(finished), lambda _, *sent: sum_by_key(*sent), "row long, total long"))
-
-    schema = "row long, n_tokens long, n_known long, base_score double, without_context double"
-    figures = map_slices(corpus.slices, partial(_unigram_figures, parameters), schema, _ONE_ROW)
-    return corpus.documents.join(figures, "row").join(totals, "row", "left").selectExpr(
-        "doc_id", "n_tokens", "n_known", "base_score", f"without_context + coalesce(total, 0) / {_FIXED_POINT} AS score"
-    )
-
-
-def _exchanges(layout: Layout) -> tuple[Exchange, Exchange]:
-    return Exchange(layout.n_shards), Exchange(int(layout.spreads[-1]))
-
-
-def _trigrams(slices: pa.RecordBatch, layout: Layout, only_training: bool) -> list[np.ndarray]:
-    """The row, u, v and w of each token whose v is known. Before a document's start, u is unknown."""
-    rows, lengths, trains, w = open_slice(slices)
-    u, v = np.roll(w, 2), np.roll(w, 1)
-    u[offsets_of(lengths)[:-1]] = layout.frequencies.n_distinct
-    wanted = (v < layout.frequencies.n_distinct) & np.repeat(trains >= only_training, lengths)
-    return [column[wanted] for column in (np.repeat(rows, lengths), u, v, w)]
-
-
 def _lay_out(corpus: Corpus, shard_tokens: int) -> Layout:
     frequencies = corpus.vocabulary.frequencies
     even_share = -(-frequencies.n_tokens // shuffle_partitions(corpus.slices.sparkSession))
@@ -142,17 +90,17 @@ def _lay_out(corpus: Corpus, shard_tokens: int) -> Layout:
     layout = Layout(frequencies, shard_tokens, *np.empty((2, 0), np.int64))
 
     def count_pairs(slices: pa.RecordBatch) -> Columns:
-        keys = layout.pair_keys(*_trigrams(slices, layout, only_training=True)[2:])
+        keys = layout.pair_keys(*trigrams_of(slices, layout.frequencies.n_distinct, only_training=True)[2:])
         return sum_by_key(keys[keys >= 0], np.ones((keys >= 0).sum(), np.int64))
 
-    pairs = map_slices(corpus.slices, count_pairs, "pair long, times long", _ONE_ROW).groupBy("pair").sum("times")
+    pairs = map_rows(corpus.slices, count_pairs, "pair long, times long").groupBy("pair").sum("times")
     frequent = np.array(sorted(pairs.where(f"`sum(times)` > {shard_tokens}").collect()), np.int64).reshape(-1, 2)
     return replace(layout, frequent_pairs=frequent[:, 0].copy(), frequent_pair_counts=frequent[:, 1].copy())
 
 
 def _send_trigrams(layout: Layout, exchange: Exchange, slices: pa.RecordBatch) -> Columns:
     """Trigrams that end in a frequent pair are counted before they are sent; only they can be hot."""
-    _, u, v, w = _trigrams(slices, layout, only_training=True)
+    _, u, v, w = trigrams_of(slices, layout.frequencies.n_distinct, only_training=True)
     pair = find(layout.frequent_pairs + 1, layout.pair_keys(v, w) + 1)
     hot = pair >= 0
     keys, times = sum_by_key(pair[hot] * layout.radix + u[hot], np.ones(hot.sum(), np.int64))
@@ -164,7 +112,8 @@ def _send_trigrams(layout: Layout, exchange: Exchange, slices: pa.RecordBatch) -
 def _count(layout: Layout, shard: int, u: np.ndarray, v: np.ndarray, w: np.ndarray, times: np.ndarray) -> Columns:
     bigrams, middle = Level.count(v, w, times, layout.radix)
     trigrams, _ = Level.count(middle * layout.radix + u, w, times, layout.radix)
-    histogram = np.append(counts_of_counts(_whole_bigrams(layout, shard, bigrams).counts), counts_of_counts(trigrams.counts))
+    whole = _whole_bigrams(layout, shard, bigrams)
+    histogram = np.append(counts_of_counts(whole.counts), counts_of_counts(trigrams.counts))
     return [[shard], [times.sum()], [pack([*bigrams, *trigrams])], [histogram]]
 
 
@@ -177,7 +126,8 @@ def _whole_bigrams(layout: Layout, shard: int, bigrams: Level) -> Level:
     partners = layout.frequent_pairs[own] % layout.n_frequent
     others = find(partners, bigrams.last_tokens) < 0
     last_tokens, counts = sum_by_key(
-        np.append(bigrams.last_tokens[others], partners), np.append(bigrams.counts[others], layout.frequent_pair_counts[own])
+        np.append(bigrams.last_tokens[others], partners),
+        np.append(bigrams.counts[others], layout.frequent_pair_counts[own]),
     )
     return Level(np.array([token]), np.array([len(counts)]), last_tokens, counts)
 
@@ -202,10 +152,11 @@ def _frequent_token_weights(spread: DataFrame, parameters: Parameters) -> Weight
         v = bigrams.contexts[bigrams.context_places]
         rare = find(layout.frequent_pairs, layout.pair_keys(v, bigrams.last_tokens)) < 0
         lower = parameters.unigram(bigrams.last_tokens) * rare
-        return [bigrams.contexts, *bigrams._replace(counts=bigrams.counts * rare).context_sums(parameters.shares[1], lower)]
+        rare_bigrams = bigrams._replace(counts=bigrams.counts * rare)
+        return [bigrams.contexts, *rare_bigrams.context_sums(parameters.shares[1], lower)]
 
     layout = parameters.layout
-    sums = map_slices(spread, partial_sums, "v long, total long, freed double, lower double", _ONE_ROW)
+    sums = map_rows(spread, partial_sums, "v long, total long, freed double, lower double")
     total, freed, lower = np.zeros(layout.n_frequent, np.int64), *np.zeros((2, layout.n_frequent))
     for v, *amounts in sums.groupBy("v").sum("total", "freed", "lower").collect():
         total[v], freed[v], lower[v] = amounts
@@ -223,7 +174,8 @@ def _shard_sums(
     shard, bigrams, trigrams = _open_counts(counted)
     bigrams = _whole_bigrams(layout, shard, bigrams)
     if layout.frequent_token(shard) is None:
-        weights = Weights.of(*normalise(*bigrams.context_sums(parameters.shares[1], parameters.unigram(bigrams.last_tokens))))
+        unigrams = parameters.unigram(bigrams.last_tokens)
+        weights = Weights.of(*normalise(*bigrams.context_sums(parameters.shares[1], unigrams)))
     else:
         weights = Weights.of(frequent.denominators[bigrams.contexts], frequent.backoffs[bigrams.contexts])
     middle = (trigrams.contexts // layout.radix)[trigrams.context_places]
@@ -242,7 +194,9 @@ def _weigh(parameters: Parameters, frequent: Weights, counted: pa.RecordBatch) -
     return [counted["shard"], counted["load"], [pack([*bigrams, *trigrams, *bigram_weights, *trigram_weights])]]
 
 
-def _send_context_sums(parameters: Parameters, frequent: Weights, exchange: Exchange, counted: pa.RecordBatch) -> Columns:
+def _send_context_sums(
+    parameters: Parameters, frequent: Weights, exchange: Exchange, counted: pa.RecordBatch
+) -> Columns:
     bigrams, _, trigrams, (total, freed, lower) = _shard_sums(parameters, frequent, counted)
     u = trigrams.contexts
     shard = parameters.layout.context_shard_of(u, bigrams.contexts)
@@ -252,48 +206,3 @@ def _send_context_sums(parameters: Parameters, frequent: Weights, exchange: Exch
 def _weigh_contexts(shard: int, u: np.ndarray, total: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> Columns:
     u, *sums = sum_by_key(u, total, freed.view(np.float64), lower.view(np.float64))
     return [[shard], [total.sum()], [pack([u, *Weights.of(*normalise(*sums))])]]
-
-
-def _send_tokens(layout: Layout, exchange: Exchange, turn: int, passes: int, slices: pa.RecordBatch) -> Columns:
-    columns = _trigrams(slices, layout, only_training=False)
-    shard = layout.shard_of(*columns[1:])
-    now = shard % passes == turn
-    return exchange.send(shard[now], *(column[now] for column in columns))
-
-
-def _evaluate(
-    parameters: Parameters, summing: Exchange, context_exchange: Exchange, shard: int, table: list[np.ndarray], *asked: np.ndarray
-) -> Columns:
-    """Parcels of sums for the documents and, after a frequent token, of questions for its context shards."""
-    layout, (row, u, v, w) = parameters.layout, asked
-    shards, parcels = _send_sums(summing, row, parameters.log_probabilities(table, u, v, w))
-    n_sums = len(parcels)
-    if layout.frequent_token(shard) is not None:
-        trigrams = Level(*table[4:8])
-        seen = trigrams.find_ngrams(find(trigrams.contexts, u), w, layout.radix) >= 0
-        context_shards, questions = context_exchange.send(layout.context_shard_of(u, v), row, u, seen)
-        shards, parcels = np.append(shards, context_shards), parcels + questions
-    return [shards, parcels, np.arange(len(parcels)) < n_sums]
-
-
-def _finish(summing: Exchange, _: int, table: list[np.ndarray], row: np.ndarray, u: np.ndarray, seen: np.ndarray) -> Columns:
-    """What a trigram's context adds: its denominator if the trigram was seen, else its backoff weight."""
-    context, weights = find(table[0], u), Weights(*table[1:])
-    terms = np.where(seen, -np.log10(pick(weights.denominators, context, 1)), pick(weights.backoffs, context, 0))
-    return _send_sums(summing, row, terms)
-
-
-def _send_sums(summing: Exchange, row: np.ndarray, terms: np.ndarray) -> Columns:
-    row, total = sum_by_key(row, np.rint(terms * _FIXED_POINT).astype(np.int64))
-    return summing.send(bucket_of(row, summing.shards), row, total)
-
-
-def _unigram_figures(parameters: Parameters, slices: pa.RecordBatch) -> Columns:
-    """All that needs no table, which includes the tokens that follow an unknown one."""
-    frequencies = parameters.layout.frequencies
-    rows, lengths, _, tokens = open_slice(slices)
-    counts = frequencies.count_of(tokens)
-    add_one = np.log10((counts + 1) / (frequencies.n_tokens + frequencies.n_distinct + 1))
-    without_context, after_unknown = np.zeros(len(tokens)), np.roll(counts, 1) == 0
-    without_context[after_unknown] = np.log10(parameters.unigram(tokens[after_unknown]))
-    return [rows, lengths, *(list_sums(amount, offsets_of(lengths)) for amount in (counts > 0, add_one, without_context))]

@@ -74,12 +74,18 @@ class Layout:
     def spreads(self) -> np.ndarray:
         """The offsets of each frequent token's shards."""
         frequent = self.frequencies.counts > self.shard_tokens
-        return offsets_of(np.repeat(-(-self.frequencies.counts[frequent] // self.shard_tokens), self.frequencies.sizes[frequent]))
+        shards_each = -(-self.frequencies.counts[frequent] // self.shard_tokens)
+        return offsets_of(np.repeat(shards_each, self.frequencies.sizes[frequent]))
 
     @property
     def n_frequent(self) -> int:
         return len(self.spreads) - 1
 
+    @property
+    def n_context_shards(self) -> int:
+        """There are as many as frequent tokens have n-gram shards."""
+        return int(self.spreads[-1])
+
     @property
     def n_shards(self) -> int:
         return int(self._whole_shard(np.array([self.frequencies.n_distinct]))[0]) + 1

@@ -45,7 +45,10 @@ _NAMES = [
     Template("Apache-2.0", "the Apache License 2.0", "Apache 2.0"),
     Template("MPL-2.0", "the Mozilla Public License 2.0", "Mozilla 2.0"),
     Template("CC0-1.0", "CC0 1.0", "CC0"),
-    *(Template(name, f"the GNU {kind} General Public License, version {n}", f"GNU {kind} {n}") for name, kind, n in _GNU),
+    *(
+        Template(name, f"the GNU {kind} General Public License, version {version}", f"GNU {kind} {version}")
+        for name, kind, version in _GNU
+    ),
     *(Template(f"CC-{short}-4.0", f"CC {short} 4.0", f"CC {short} 4.0") for short in _COMMONS),
     *(
         Template(f"CC-{short}-4.0", f"a Creative Commons {long} 4.0 International License", f"{long} 4.0")

@@ -50,7 +50,8 @@ def normalised_words(texts: pa.Array) -> Words:
     words = split_words(texts)
     plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\p{L}\p{N}]+", "")
     is_word = pc.binary_length(plain).to_numpy()[words.codes] > 0
-    return Words(pc.replace_substring(plain, "licenc", "licens"), words.codes[is_word], offsets_of(is_word)[words.offsets])
+    respelt = pc.replace_substring(plain, "licenc", "licens")
+    return Words(respelt, words.codes[is_word], offsets_of(is_word)[words.offsets])
 
 
 class TemplateIndex:
@@ -69,7 +70,8 @@ class TemplateIndex:
 
         places, keys = self._bigram_keys(self._numbered(words), words.offsets)
         self._bigrams, bigram = distinct(keys)
-        postings, self._times = sum_by_key(bigram * len(templates) + owners(words.offsets)[places], np.ones_like(bigram))
+        holder = owners(words.offsets)[places]
+        postings, self._times = sum_by_key(bigram * len(templates) + holder, np.ones_like(bigram))
         posted_bigram, self._holder = np.divmod(postings, len(templates))
         self._postings = offsets_of(np.bincount(posted_bigram))
 
@@ -91,7 +93,8 @@ class TemplateIndex:
         passages = [[] for _ in range(len(texts))]
         for text, template in zip(*self._candidates(owners(hits), bigrams)):
             start, own = words.offsets[text], slice(hits[text], hits[text + 1])
-            shared = [hit for hit in zip((places[own] - start).tolist(), bigrams[own].tolist()) if hit[1] in self._bags[template]]
+            in_text = zip((places[own] - start).tolist(), bigrams[own].tolist())
+            shared = [(place, bigram) for place, bigram in in_text if bigram in self._bags[template]]
             passages[text] += self._passages(template, shared, numbers[start : words.offsets[text + 1]])
         return list(map(_without_overlaps, passages))
 

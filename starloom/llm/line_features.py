@@ -88,7 +88,8 @@ def _in_repeated_windows(codes: np.ndarray, by_text: np.ndarray) -> np.ndarray:
 def _character_kinds() -> np.ndarray:
     categories = character_categories()
     family = categories.astype("U1")
-    kinds = np.select([categories == "Lu", (family == "L") | (family == "M"), family == "N"], [_CAPITAL, _LETTER, _DIGIT], _OTHER)
+    tests = {_CAPITAL: categories == "Lu", _LETTER: np.isin(family, ["L", "M"]), _DIGIT: family == "N"}
+    kinds = np.select(list(tests.values()), list(tests), _OTHER)
     for characters, kind in ((_SENTENCE_ENDS, _SENTENCE_END), (_CLAUSE_MARKS, _CLAUSE_MARK), (SYMBOLS, _SYMBOL)):
         kinds[list(map(ord, characters))] = kind
     return kinds.astype(np.uint8)

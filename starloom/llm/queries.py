@@ -9,6 +9,7 @@ from starloom.llm import (
     embedding_dedup,
     jaccard_join,
     katz,
+    katz_scoring,
     licenses,
     mixing,
     packing,
@@ -66,7 +67,7 @@ def dedup_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a Katz trigram model of six sevenths of the corpus."""
     corpus = encode_corpus(read_table(spark, data_dir), training=f"NOT ({held_out(7)})")
-    return katz.score_corpus(katz.fit_katz(corpus), corpus).selectExpr(
+    return katz_scoring.score_corpus(katz.fit_katz(corpus), corpus).selectExpr(
         "doc_id",
         f"{held_out(7)} AS held_out",
         "n_tokens",

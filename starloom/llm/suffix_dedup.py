@@ -55,6 +55,7 @@ _PLACE_BITS = 32
 
 _SUSPECTS = "row long, suspects array<struct<start: int, lead: int, windows: int>>"
 _FRAGMENTS = "key long, lead int, bytes binary, row long, start int"
+_FIRSTS = "row long, start long, end long"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -91,7 +92,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 100) -> DataFrame
     if "n_chars" in documents.columns:
         changed = changed.withField("n_chars", F.char_length("kept").cast(documents.schema["n_chars"].dataType))
     remaining = cut.where("NOT exists(spans, span -> span.end - span.start = octet_length(record.text))")
-    return remaining.select(F.when(F.size("spans") > 0, changed).otherwise(F.col("record")).alias("record")).select("record.*")
+    record = F.when(F.size("spans") > 0, changed).otherwise(F.col("record"))
+    return remaining.select(record.alias("record")).select("record.*")
 
 
 def _with_spans(records: DataFrame, window: int, work_folder: str | None, group_fragments: int) -> DataFrame:
@@ -101,7 +103,7 @@ def _with_spans(records: DataFrame, window: int, work_folder: str | None, group_
         suspects = scratch.enter_context(temporary(_suspects(texts, window)))
         fragments = map_slices(suspects.join(texts, "row"), partial(_fetch, window), _FRAGMENTS, _BLOCK_BYTES)
         groups = _bounded_groups(fragments, window, group_fragments, scratch)
-        firsts = map_groups(groups, "key", partial(_first_windows, window, folder), "row long, start long, end long", _BLOCK_BYTES)
+        firsts = map_groups(groups, "key", partial(_first_windows, window, folder), _FIRSTS, _BLOCK_BYTES)
         firsts = firsts.groupBy("row").agg(F.expr("collect_list(struct(start, end)) AS firsts"))
         judged = suspects.join(firsts, "row", "left")
         spans = settle(map_slices(judged, partial(_repeated_spans, window), f"row long, spans {_SPANS}"))

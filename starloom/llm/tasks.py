@@ -49,6 +49,11 @@ def map_slices(rows: DataFrame, work: Work, schema: str, slice_bytes: int = SLIC
     return rows.mapInArrow(run, schema)
 
 
+def map_rows(rows: DataFrame, work: Work, schema: str) -> DataFrame:
+    """As ``map_slices``, one row at a time: for rows that each hold a whole packed table."""
+    return map_slices(rows, work, schema, slice_bytes=1)
+
+
 def map_groups(rows: DataFrame, key: str, work: Work, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """As ``map_slices``, but rows with one integer ``key`` are adjacent and never cut apart.
 

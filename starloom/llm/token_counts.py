@@ -45,7 +45,8 @@ def count_tokens(
     pending = keyed(sized.where(f"n_bytes > {chunk_chars}"))
     while True:
         outcome = settle(_splice(keyed_texts(pending), tokenizer_path, chunk_chars, overlap_chars))
-        counted.append(pending.join(outcome.where("aligned"), "row").select("record.doc_id", "record.n_bytes", "n_tokens"))
+        aligned = pending.join(outcome.where("aligned"), "row")
+        counted.append(aligned.select("record.doc_id", "record.n_bytes", "n_tokens"))
         failed = outcome.where("NOT aligned")
         if failed.isEmpty():
             return stacked(counted)

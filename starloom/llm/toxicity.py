@@ -75,7 +75,8 @@ def fit_toxicity(
         sample = examples.select(F.xxhash64("text").alias("lot"), "is_toxic", present.alias("cues")).distinct()
         sample = sample.orderBy("lot", "is_toxic").limit(sample_documents).toArrow()
     present, offsets = from_lists(sample["cues"].combine_chunks())
-    return ToxicityModel(char_model, cues, *_fit_chances(present.to_numpy(), offsets, sample["is_toxic"].to_numpy(), len(cues)))
+    chances, leak = _fit_chances(present.to_numpy(), offsets, sample["is_toxic"].to_numpy(), len(cues))
+    return ToxicityModel(char_model, cues, chances, leak)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -129,7 +130,8 @@ def _count_features(examples: pa.RecordBatch) -> Columns:
     text, word = _distinct_per_text(owners(words.offsets), words.codes, len(words.vocabulary))
     in_toxic = word[examples["is_toxic"].to_numpy(zero_copy_only=False)[text]]
     features, entry = _features(words.vocabulary)
-    return sum_by_key(features, *(np.bincount(used, minlength=len(words.vocabulary))[entry] for used in (in_toxic, word)))
+    texts_with_word = (np.bincount(used, minlength=len(words.vocabulary)) for used in (in_toxic, word))
+    return sum_by_key(features, *(texts[entry] for texts in texts_with_word))
 
 
 def _choose_cues(examples: DataFrame, most_cues: int) -> np.ndarray:
@@ -145,7 +147,9 @@ def _choose_cues(examples: DataFrame, most_cues: int) -> np.ndarray:
         return best.toArrow()["feature"].to_numpy()
 
 
-def _fit_chances(present: np.ndarray, offsets: np.ndarray, is_toxic: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
+def _fit_chances(
+    present: np.ndarray, offsets: np.ndarray, is_toxic: np.ndarray, n_cues: int
+) -> tuple[np.ndarray, float]:
     """Expectation maximisation: the blame for each toxic text is shared among its cues and the leak.
 
     A cue that only ever occurs beside better ones gets little blame, and fades.

@@ -98,6 +98,18 @@ def open_slice(slices: pa.RecordBatch) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*map(unpack, slices["packed"].to_pylist()))]
 
 
+def trigrams_of(slices: pa.RecordBatch, unknown: int, only_training: bool = False) -> list[np.ndarray]:
+    """Each token w that follows a known one, as its row, u, v and w.
+
+    A document starts after an end token, and that comes after an ``unknown`` one.
+    """
+    rows, lengths, trains, w = open_slice(slices)
+    u, v = np.roll(w, 2), np.roll(w, 1)
+    u[offsets_of(lengths)[:-1]] = unknown
+    wanted = (v != unknown) & np.repeat(trains > 0, lengths) if only_training else v != unknown
+    return [column[wanted] for column in (np.repeat(rows, lengths), u, v, w)]
+
+
 def _split(batch: pa.RecordBatch) -> Columns:
     """A slice in its own numbering, with its distinct words and their training counts."""
     rows, trains = numbers(batch, "row", "trains")

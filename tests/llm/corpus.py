@@ -16,7 +16,7 @@ CLASHING = ["row", "record", "size", "kept", "score", "n_tokens", "shard", "copi
 ODD_ROWS = [
     (None, "a text without an id, long enough to hold more than ten separate words in all"),
     (None, None),
-    (-(2**62), "é ü 漢字 😀 tab\tand\x0bvertical\x0cfeeds\r\nand a no-break space"),
+    (-(2**62), "é ü 漢字 😀 tab\tand\x0bvertical\x0cfeeds\r\nand a no-break\xa0space"),
     (9001, None),
     (9002, ""),
     (9003, " \n\t "),
@@ -58,5 +58,6 @@ def linked_groups(ids: list, links: np.ndarray) -> list[tuple]:
     n_links = reach.sum(axis=1) - 1
     while ((wider := reach.astype(np.float32) @ reach > 0) != reach).any():
         reach = wider
-    least = [min((ids[other] for other in np.flatnonzero(row) if ids[other] is not None), default=None) for row in reach]
+    known = np.array([value is not None for value in ids])
+    least = [min((ids[other] for other in np.flatnonzero(row & known)), default=None) for row in reach]
     return in_order(zip(ids, n_links.tolist(), least))

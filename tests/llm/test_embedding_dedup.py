@@ -23,7 +23,8 @@ def test_recall_against_all_pairs_and_no_link_below_the_threshold(spark):
     vectors = np.vstack([origins, 3 * turned(rng, origins, rng.uniform(0.94, 0.96, 2000))]).astype(np.float32)
     units = unit_vectors(vectors)
     true_links = (units @ units.T >= 0.95).sum(axis=1) - 1
-    found = np.array([row.n_links for row in sorted(link_embeddings(embeddings(spark, range(4000), list(vectors))).collect())])
+    linked = link_embeddings(embeddings(spark, range(4000), list(vectors)))
+    found = np.array([row.n_links for row in sorted(linked.collect())])
     assert (found <= true_links).all()
     assert found.sum() >= 0.99 * true_links.sum() > 1500
 
@@ -44,7 +45,9 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [*enumerate(unusable * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [3e38, 1e30]), (21, [1.0, 0.0, 0.0])]
     linked = link_embeddings(embeddings(spark, *zip(*rows)))
     assert in_order(linked.collect()) == [
-        (None, 2, 20, False), *((n, 0, n, True) for n in range(12)), (20, 2, 20, False), (20, 2, 20, True), (21, 0, 21, True)
+        (None, 2, 20, False),
+        *((n, 0, n, True) for n in range(12)),
+        *[(20, 2, 20, False), (20, 2, 20, True), (21, 0, 21, True)],
     ]
     assert link_embeddings(embeddings(spark, [], [])).count() == 0
 

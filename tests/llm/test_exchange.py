@@ -27,7 +27,7 @@ def test_records_reach_their_shard_with_or_without_relays(spark, fan_out):
 
     parcels = map_slices(spark.range(1000, numPartitions=4), send, PARCELS)
     assert parcels.count() <= 4 * fan_out
-    shards = exchange.receive(parcels, lambda shard, values: [[shard], [np.sort(values)]], "shard long, held array<long>")
+    shards = exchange.receive(parcels, lambda shard, got: [[shard], [np.sort(got)]], "shard long, got array<long>")
     assert in_order(shards.collect()) == [(shard, list(range(shard, 1000, 20))) for shard in range(20)]
 
 

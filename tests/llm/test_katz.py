@@ -5,7 +5,8 @@ from math import log10
 
 import pytest
 
-from starloom.llm.katz import KatzModel, fit_katz, score_corpus
+from starloom.llm.katz import KatzModel, fit_katz
+from starloom.llm.katz_scoring import score_corpus
 from starloom.llm.vocabulary import encode_corpus
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words_of
 
@@ -65,7 +66,7 @@ def assert_scores(scored, textbook, rows):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(12)
-    texts = [f"{prose(rng, rng.randint(0, 30))} Of The {prose(rng, 3)}" + " and so on" * rng.randint(0, 5) for _ in range(400)]
+    texts = [f"{prose(rng, rng.randint(0, 30))} Of The {prose(rng, 3)}" + " and so on" * (n % 6) for n in range(400)]
     return [*enumerate([*texts, prose(rng, 8000)]), *ODD_ROWS]
 
 

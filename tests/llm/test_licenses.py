@@ -30,7 +30,8 @@ def test_size_bounds_never_prune_the_best_passage(words, templates, threshold):
 
 def test_every_template_is_told_from_all_others():
     found = TemplateIndex(TEMPLATES, 0.8).scan(pa.array([template.text for template in TEMPLATES]))
-    assert [[match[:2] for match in matches] for matches in found] == [[(template.license, 1)] for template in TEMPLATES]
+    for template, matches in zip(TEMPLATES, found, strict=True):
+        assert [match[:2] for match in matches] == [(template.license, 1)]
 
 
 def test_licences_are_found_in_comments_in_long_texts_and_reworded(spark):

@@ -65,7 +65,8 @@ def test_the_plan_does_not_grow_with_the_number_of_items():
 def test_sequences_hold_every_token_once(spark):
     rng = random.Random(2)
     exact_fits = [(500 + n, " a" * n) for n in (62, 63, 64, 127, 128)]
-    rows = [*((n, prose(rng, rng.randint(1, 40))) for n in range(150)), (400, prose(rng, 20_000)), *exact_fits, *ODD_ROWS]
+    short = [(n, prose(rng, rng.randint(1, 40))) for n in range(150)]
+    rows = [*short, (400, prose(rng, 20_000)), *exact_fits, *ODD_ROWS]
     packed = pack_pieces(cut_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), 64, 0), 64)
     pieces = packed.collect()
     assert in_order(piece[:5] for piece in pieces) == in_order(expected_pieces(rows, 64))

@@ -1,14 +1,16 @@
 import random
-from pathlib import Path
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from starloom.llm.tables import store
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import arrow_table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+LABELS = "doc_id bigint, quality int"
 
 
 @pytest.fixture(scope="module")
@@ -17,21 +19,22 @@ def rows():
     clean = [prose(rng, 150) for _ in range(60)]
     menus = [" | ".join(words_of(prose(rng, 80))) for _ in range(20)]
     texts = [*clean, *menus, clean[0], clean[1] + " Mar.", f"{prose(rng, 150)}\n{clean[2][:500]}"]
-    return [(n, text, None, ["web", "books", None][(n or 0) % 3], len(text or "")) for n, text in (*enumerate(texts), *ODD_ROWS)]
+    sources = ["web", "books", None]
+    return [(n, text, None, sources[(n or 0) % 3], len(text or "")) for n, text in (*enumerate(texts), *ODD_ROWS)]
 
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory, rows):
-    folder: Path = tmp_path_factory.mktemp("corpus")
+    folder = tmp_path_factory.mktemp("corpus")
     pq.write_table(arrow_table(SCHEMA, rows), folder / "documents.parquet")
-    pq.write_table(arrow_table("doc_id bigint, quality int", [(n, int(n < 60)) for n in range(80)]), folder / "labels.parquet")
+    pq.write_table(arrow_table(LABELS, [(n, int(n < 60)) for n in range(80)]), folder / "labels.parquet")
     return str(folder)
 
 
 def test_each_stage_takes_effect(spark, data_dir, rows):
     results = [documents(spark, rows, SCHEMA)]
     for _, stage in corpus_pipeline.STAGES:
-        results.append(corpus_pipeline.store(stage(spark, results[-1], data_dir)))
+        results.append(store(stage(spark, results[-1], data_dir)))
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     given, good, distinct, cut, mixed, packed = (result.collect() for result in results)
 
@@ -41,12 +44,13 @@ def test_each_stage_takes_effect(spark, data_dir, rows):
     assert set(planted(good)) == {*range(60), 80, 81, 82}
     assert set(planted(distinct)) == {*range(60), 82}
     assert [doc_id for doc_id, text in planted(cut).items() if text != planted(given)[doc_id]] == [82]
-    words = {source: sum(len(words_of(row.text)) for row in mixed if row.source == source) for source in ("books", "web", None)}
-    assert [8 * count / sum(words.values()) for count in words.values()] == pytest.approx([5, 2, 1], abs=0.1)
+    words = Counter(row.source for row in mixed for _ in words_of(row.text))
+    weights = [8 * words[source] / words.total() for source in ("books", "web", None)]
+    assert weights == pytest.approx([5, 2, 1], abs=0.1)
     assert sum(piece.piece == 0 for piece in packed) == len(mixed)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pq.write_table(arrow_table(SCHEMA, []), tmp_path / "documents.parquet")
-    pq.write_table(arrow_table("doc_id bigint, quality int", []), tmp_path / "labels.parquet")
+    pq.write_table(arrow_table(LABELS, []), tmp_path / "labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words_of
 from tests.support import frame
 
 LABELS = "doc_id bigint, quality int"
+SCRAPS = ["a ", "a a a ", "b\n", "\n", "é#", "\r", " ", "😀\t"]
 
 
 def count_plainly(text):
@@ -47,7 +48,7 @@ def rules(spark, labelled):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a ", "b\n", "\n", "é#", "\r", " ", "😀\t"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)).map("".join), min_size=1))
 def test_counts_equal_their_definitions(texts):
     verdicts = QualityRules(ChainModel(np.zeros(N_FEATURES), np.zeros((2, 2)))).judge(pa.array(texts))
     assert [tuple(verdict.values())[:6] for verdict in verdicts.to_pylist()] == list(map(count_plainly, texts))
@@ -58,24 +59,27 @@ def test_viterbi_and_forward_backward_equal_trying_every_labelling(seed):
     rng = np.random.default_rng(seed)
     model, features = ChainModel(rng.normal(size=3), rng.normal(size=(2, 2))), rng.normal(size=(6, 3))
     labellings = np.array(list(product([0, 1], repeat=6)))
-    sums = np.array([[*(labels @ features), *np.bincount(2 * labels[:-1] + labels[1:], minlength=4)] for labels in labellings])
+    steps = [np.bincount(2 * labels[:-1] + labels[1:], minlength=4) for labels in labellings]
+    sums = np.hstack([labellings @ features, steps])
     odds = np.exp(sums @ np.append(model.weights, model.transitions))
     assert model.decode(features, np.array([0, 0, 6])).tolist() == labellings[odds.argmax()].tolist()
-    assert likelihood_gradient(model, features[None], labellings[21:22]) == pytest.approx(sums[21] - odds @ sums / odds.sum())
+    gradient = likelihood_gradient(model, features[None], labellings[21:22])
+    assert gradient == pytest.approx(sums[21] - odds @ sums / odds.sum())
 
 
 def test_held_out_documents_are_judged_as_labelled(spark, rules, labelled):
     verdicts = judge_quality(documents(spark, [row[:2] for row in labelled[200:]]), rules)
-    assert in_order(verdicts.select("doc_id", "kept").collect()) == [(n, quality == 1) for n, _, quality in labelled[200:]]
+    assert dict(verdicts.select("doc_id", "kept").collect()) == {n: quality == 1 for n, _, quality in labelled[200:]}
 
 
 def test_the_share_of_content_decides(spark, rules):
     rng = random.Random(15)
     article, menu = prose(rng, 60).replace("\n", " "), " | ".join(words_of(prose(rng, 200)))
-    rows = [(1, f"{menu[:80]}\n{article}\n\n{menu[-80:]}"), (2, f"{menu}\n{article}"), (3, prose(rng, 50_000)), *ODD_ROWS]
+    rows = [(1, f"{menu[:80]}\n{article}\n\n{menu[-80:]}"), (2, f"{menu}\n{article}"), (3, prose(rng, 50_000))]
+    rows += ODD_ROWS
     corpus = documents(spark, rows)
     verdicts = judge_quality(corpus, rules).collect()
-    assert in_order(verdict[:7] for verdict in verdicts) == in_order((doc_id, *count_plainly(text)) for doc_id, text in rows)
+    assert in_order(row[:7] for row in verdicts) == in_order((doc_id, *count_plainly(text)) for doc_id, text in rows)
     by_id = {verdict.doc_id: (verdict.is_content, verdict.kept) for verdict in verdicts}
     assert (by_id[1], by_id[2], by_id[9001]) == (([False, True, False], True), ([False, True], False), ([], False))
 
@@ -86,5 +90,6 @@ def test_the_share_of_content_decides(spark, rules):
 
 def test_without_examples_only_the_plain_rules_apply(spark):
     rules = QualityRules(fit_line_model(documents(spark, []), frame(spark, LABELS, [])))
-    assert rules.judge(pa.array([boilerplate(random.Random(0), 50), "too short"])).field("kept").to_pylist() == [True, False]
+    verdicts = rules.judge(pa.array([boilerplate(random.Random(0), 50), "too short"]))
+    assert verdicts.field("kept").to_pylist() == [True, False]
     assert judge_quality(documents(spark, []), rules).count() == 0

@@ -1,5 +1,6 @@
 import os
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,6 +12,8 @@ from starloom.llm.collection_bwt import index_strings
 from starloom.llm.suffix_dedup import drop_repeated_passages, remove_repeats
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
+TWO_LETTERS = st.text("ab", min_size=1, max_size=12).map(str.encode)
+
 
 def remember_every_window(rows, window):
     seen, results = set(), []
@@ -33,7 +36,7 @@ def work_folder(tmp_path_factory):
 
 @settings(deadline=None, database=None, max_examples=100)
 @given(
-    st.lists(st.text("ab", min_size=1, max_size=12).map(str.encode) | st.binary(min_size=1, max_size=6), min_size=1, max_size=8),
+    st.lists(TWO_LETTERS | st.binary(min_size=1, max_size=6), min_size=1, max_size=8),
     st.sampled_from([5, 1000]),
 )
 def test_the_index_equals_sorting_all_suffixes(work_folder, strings, page_entries):
@@ -41,7 +44,8 @@ def test_the_index_equals_sorting_all_suffixes(work_folder, strings, page_entrie
     index = index_strings(np.frombuffer(b"".join(strings), np.uint8), offsets, work_folder, page_entries)
     suffixes = sorted((string[at:], start + at) for start, string in zip(offsets, strings) for at in range(len(string)))
     assert index.suffixes.tolist() == [start for _, start in suffixes]
-    assert index.common.tolist() == [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:]))]
+    neighbours = pairwise([b"", *(suffix for suffix, _ in suffixes)])
+    assert index.common.tolist() == [len(os.path.commonprefix(pair)) for pair in neighbours]
     assert not os.listdir(work_folder)
 
 
@@ -55,7 +59,7 @@ def test_removed_spans_equal_remembering_every_window(spark, window, group_fragm
     rng = random.Random(10)
     passage, long = prose(rng, 80), prose(rng, 30_000)
     texts = [
-        *(prose(rng, rng.randint(0, 30)) + passage[rng.randint(0, 200) : rng.randint(250, 500)] + prose(rng, 9) for _ in range(80)),
+        *(prose(rng, n % 30) + passage[rng.randint(0, 200) : rng.randint(250, 500)] + prose(rng, 9) for n in range(80)),
         *("".join(rng.choices("ab", [40, 1], k=400)) for _ in range(10)),
         *("x" * length for length in (99, 99, 100, 100, 101)),
         *("spam é " * 90, passage * 3, long, long[70_000:75_000], passage[:60], passage[60:130]),
@@ -63,7 +67,8 @@ def test_removed_spans_equal_remembering_every_window(spark, window, group_fragm
     rng.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS, (7, texts[7]), (None, passage)]
     result = remove_repeats(documents(spark, rows), window, group_fragments=group_fragments).collect()
-    assert in_order((*row[:2], list(map(tuple, row.spans)), row.kept) for row in result) == remember_every_window(rows, window)
+    found = in_order((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in result)
+    assert found == remember_every_window(rows, window)
 
 
 def test_cut_texts_stay_valid_and_emptied_documents_go(spark):

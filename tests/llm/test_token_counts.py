@@ -12,7 +12,7 @@ from starloom.llm.token_counts import count_tokens
 from starloom.llm.tokenizing import ByteLevelTokenizer, load_tokenizer, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
-TRICKY = [*" \n\t.,'saé7漢 \u0085  　\x1c\x00😀", "  ", " the", "'ll", "<|endoftext|>", "<|"]
+TRICKY = [*" \n\t.,'saé7漢😀\xa0\x85\u1680\u2003\u3000\x1c\x00", "  ", " the", "'ll", "<|endoftext|>", "<|"]
 
 
 def library_encoder(path):

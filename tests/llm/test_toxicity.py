@@ -59,7 +59,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
     for column in (*emitted.T, np.full(len(paths), ord(" "))):
         total += np.where(column < 0, 0, model.spelling.cost(state, symbols_of(column)))
         state = np.where(column < 0, state, advance(state, symbols_of(column)))
-    assert total[(emitted == viterbi(model.spelling, emits, costs, offsets)).all(axis=1)].min() == pytest.approx(total.min())
+    is_chosen = (emitted == viterbi(model.spelling, emits, costs, offsets)).all(axis=1)
+    assert total[is_chosen].min() == pytest.approx(total.min())
 
 
 def test_held_out_insults_are_caught_in_any_disguise_and_at_any_length(spark, model):

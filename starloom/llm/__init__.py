@@ -3,4 +3,7 @@
 They read documents from the columns ``doc_id`` (an integer) and ``text``. Ids may be null or
 repeated; every row counts as a document of its own. A null text counts as an empty one. Other
 columns are ignored, or carried along untouched, whatever their names.
+
+Most operators read their input more than once, and any task may be retried. So give them a stored
+table, or a plan that yields the same rows in the same order each time.
 """

@@ -64,8 +64,11 @@ def unpack(packed: bytes) -> list[np.ndarray]:
 
 
 def open_parcels(parcels: pa.Table) -> list[np.ndarray]:
-    """The columns of all records in a shard's parcels, of which there is at least one."""
-    opened = [unpack(parcel.as_py()) for parcel in parcels["parcel"]]
+    """The columns of all records in a shard's parcels, of which there is at least one.
+
+    Parcels arrive in any order. Sorting them makes a retried task send on the very same ones.
+    """
+    opened = map(unpack, sorted(parcels["parcel"].to_pylist()))
     return [np.concatenate(pieces) for pieces in zip(*opened)]
 
 

@@ -25,9 +25,9 @@ def keyed(rows: DataFrame, id_column: str = "doc_id", *tie_breakers: str) -> Dat
         return records.selectExpr(f"bigint(record.{id_column}) AS row", "record")
     tie = f"xxhash64({', '.join(f'record.{name}' for name in (id_column, *tie_breakers))})"
     placed = records.selectExpr("record", f"record.{id_column} AS id", "id IS NULL AS no_id", f"{tie} AS tie")
-    # Equal rows can swap numbers unnoticed, so a counter may spread them over many ranges.
-    spread = placed.selectExpr("*", "monotonically_increasing_id() AS copy")
-    return number_rows(spread, ["no_id", "id", "tie", "copy"], "row").select("row", "record")
+    # Equal rows can swap numbers unnoticed, so their input tasks may spread them over many ranges.
+    spread = placed.selectExpr("*", "spark_partition_id() AS task")
+    return number_rows(spread, ["no_id", "id", "tie", "task"], "row").select("row", "record")
 
 
 def keyed_texts(records: DataFrame) -> DataFrame:

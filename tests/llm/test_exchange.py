@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm.exchange import PARCELS, Exchange, pack, unpack
+from starloom.llm.exchange import PARCELS, Exchange, open_parcels, pack, unpack
 from starloom.llm.tables import keyed, temporary
 from starloom.llm.tasks import map_groups, map_slices, numbers
 from starloom.sources.filesystem import Folder
@@ -17,6 +18,12 @@ def test_packed_columns_come_back_unchanged(values):
     assert [column.tolist() for column in unpack(pack([np.array(c, np.int64) for c in columns]))] == columns
 
 
+def test_the_order_in_which_parcels_arrive_does_not_matter():
+    parcels = [pack([np.array(values)]) for values in ([3, 1], [2], [9, 9])]
+    (first,), (second,) = (open_parcels(pa.table({"parcel": order})) for order in (parcels, parcels[::-1]))
+    assert first.tolist() == second.tolist()
+
+
 @pytest.mark.parametrize("fan_out", [3, 1024])
 def test_records_reach_their_shard_with_or_without_relays(spark, fan_out):
     exchange = Exchange(20, fan_out)

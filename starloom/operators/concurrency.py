@@ -26,3 +26,8 @@ def side_by_side(
             item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of unlike steps that run side by side."""
+    return list(side_by_side(spark, lambda step: step(), steps).values())

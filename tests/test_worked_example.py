@@ -10,7 +10,7 @@ from starloom.cli import main
 from starloom.jobs.layers import open_warehouse
 from starloom.model.extract import QUARANTINED_ROWS
 from starloom.model.normalized import NORMALIZED, ORDER_LINES
-from starloom.model.star import DIM_CUSTOMER, FACT_SALES, STAR
+from starloom.model.star import DIM_CUSTOMER, FACT_SALES, SKIPPED_LINES, STAR
 from starloom.sources.database import embedded_database
 from tests.support import tuples
 
@@ -172,7 +172,7 @@ def test_the_star_satisfies_a_database_that_enforces_its_references(spark, built
         assert [shown(database, table) for table in STAR] == [by_hand(table) for table in STAR]
         stray = database[FACT_SALES].selectExpr("* EXCEPT (sales_key, product_key)", "9 sales_key", "9 product_key")
         with pytest.raises(Py4JJavaError, match="foreign key"):
-            database.append(FACT_SALES, spark.createDataFrame(stray.limit(1).toArrow()))
+            database.insert_absent(FACT_SALES, spark.createDataFrame(stray.limit(1).toArrow()))
     assert tuples(spark.read.parquet(str(tmp_path / "check")).select("differing_rows")) == [(0,)] * 6
 
 
@@ -190,7 +190,7 @@ def test_a_pascal_case_database_is_written_adopted_and_queried_in_its_own_names(
 
 def test_compaction_changes_no_row(spark, own_copy, capsys):
     assert main(["compact", "star", own_copy]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == len(STAR)
+    assert len(capsys.readouterr().out.splitlines()) == len([*STAR, SKIPPED_LINES])
     assert shown(open_warehouse(spark, own_copy).star, FACT_SALES) == by_hand(FACT_SALES)
 
 

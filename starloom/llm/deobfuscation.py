@@ -36,7 +36,7 @@ _COST_IN_PATTERN = 0.2
 _SPACED_LETTERS = 3
 # Longer stretches without white space are decoded in parts of this many characters.
 _PART_CHARS = 64
-_CHARS_AT_ONCE = 200_000
+_CHARS_AT_ONCE = 100_000
 _DROP = -1
 
 
@@ -51,10 +51,7 @@ def restore_words(model: CharModel, texts: pa.Array) -> Words:
     words = _join_spaced_letters(split_words(texts))
     written = pc.utf8_lower(words.vocabulary)
     is_ambiguous = _is_ambiguous(written)
-    ambiguous = written.filter(is_ambiguous)
-    readings = []
-    for part in even_parts(pc.binary_length(ambiguous).to_numpy(), _CHARS_AT_ONCE):
-        readings += _read(model, ambiguous[part])
+    readings = _read(model, written.filter(is_ambiguous))
     restored = pc.replace_with_mask(written, is_ambiguous, pa.array(readings, written.type))
     return Words(restored, words.codes, words.offsets)
 
@@ -106,12 +103,13 @@ def viterbi(model: CharModel, emits: np.ndarray, costs: np.ndarray, offsets: np.
         order = np.lexsort((cost, state, at))
         best = order[np.append(True, (np.diff(at[order]) != 0) | (np.diff(state[order]) != 0))]
         going, done = best[~is_last[best]], best[is_last[best]]
-        trail.append((parent, at, emitted, going, done))
+        kept = np.append(going, done)
+        trail.append((parent[kept], at[kept], emitted[kept], len(going)))
         at, ends, state, cost = at[going] + 1, ends[going], state[going], cost[going]
 
     result, paths = np.empty(len(emits), emits.dtype), np.empty(0, np.int64)
-    for parent, at, emitted, going, done in reversed(trail):
-        paths = np.append(going[paths], done)
+    for parent, at, emitted, n_going in reversed(trail):
+        paths = np.append(paths, np.arange(n_going, len(parent)))
         result[at[paths]] = emitted[paths]
         paths = parent[paths]
     return result
@@ -120,7 +118,11 @@ def viterbi(model: CharModel, emits: np.ndarray, costs: np.ndarray, offsets: np.
 def _read(model: CharModel, words: pa.Array) -> list[str]:
     points, offsets = code_points(words)
     parts = np.append(np.flatnonzero(ranges(0, np.diff(offsets)) % _PART_CHARS == 0), len(points))
-    emitted = viterbi(model, *lattice(points, offsets), parts)
+    emitted = np.empty_like(points)
+    for together in even_parts(np.diff(parts), _CHARS_AT_ONCE):
+        bounds = parts[together.start : together.stop + 1]
+        chars, bounds = slice(bounds[0], bounds[-1]), bounds - bounds[0]
+        emitted[chars] = viterbi(model, *lattice(points[chars], bounds), bounds)
     joined = emitted[emitted != _DROP].astype("<i4").tobytes().decode("utf-32-le")
     cuts = offsets_of(emitted != _DROP)[offsets].tolist()
     return [joined[start:end] for start, end in zip(cuts, cuts[1:])]

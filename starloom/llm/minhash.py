@@ -16,7 +16,7 @@ BAND_VALUES = 4
 
 _VALUES_PER_LOOK = 16
 _SHINGLES_AT_ONCE = 1024
-_BITS_AT_ONCE = 1 << 13
+_BITS_AT_ONCE = 1 << 24
 _WORDS_AT_ONCE = 1 << 19
 
 
@@ -84,9 +84,10 @@ class Similarity:
         holder = owners(offsets_of(sizes))[is_shared[shingle]]
         bit = (np.cumsum(is_shared) - 1)[shingle[is_shared[shingle]]]
         overlap, n_bits = np.zeros(len(left), np.int64), int(is_shared.sum())
-        for first_bit in range(0, n_bits, _BITS_AT_ONCE):
-            n_words = -(-min(n_bits - first_bit, _BITS_AT_ONCE) // 64)
-            inside = (bit >= first_bit) & (bit < first_bit + _BITS_AT_ONCE)
+        bits_per_set = _BITS_AT_ONCE // len(sets)
+        for first_bit in range(0, n_bits, bits_per_set):
+            n_words = -(-min(n_bits - first_bit, bits_per_set) // 64)
+            inside = (bit >= first_bit) & (bit < first_bit + bits_per_set)
             holds = np.zeros((len(sets), 64 * n_words), bool)
             holds[holder[inside], bit[inside] - first_bit] = True
             bits = np.packbits(holds, axis=1).view(np.uint64)

@@ -40,7 +40,7 @@ from starloom.llm.exchange import PARCELS, Exchange
 from starloom.llm.fragments import anchor_bytes, anchor_hashes, cut_fragments
 from starloom.llm.tables import keyed, keyed_texts, settle, temporary
 from starloom.llm.tasks import Columns, map_groups, map_slices, numbers, text_function
-from starloom.llm.text import to_bytes
+from starloom.llm.text import from_bytes, to_bytes
 from starloom.operators.frames import stacked
 from starloom.operators.lookups import broadcast_if_few, first_per_key, lookup
 from starloom.operators.staging import shared_folder
@@ -53,7 +53,9 @@ _LEADS_PER_SPLIT = (8, 1)
 # Within a task, a byte of a text is one integer: the text's number above these bits, its place below.
 _PLACE_BITS = 32
 
-_SUSPECTS = "row long, suspects array<struct<start: int, lead: int, windows: int>>"
+# A run of one character has a fragment per byte, so a text's suspects are held in this dense form.
+_SUSPECT = np.dtype([("start", "<i4"), ("lead", "<i2"), ("windows", "<i2")])
+_SUSPECTS = "row long, suspects binary"
 _FRAGMENTS = "key long, lead int, bytes binary, row long, start int"
 _FIRSTS = "row long, start long, end long"
 _SPANS = "array<struct<start: long, end: long>>"
@@ -136,18 +138,24 @@ def _keep_repeated(
     return exchange.send(bucket_of(row[repeated], exchange.shards), *(column[repeated] for column in (row, *fragment)))
 
 
-def _list_by_text(_: int, row: np.ndarray, start: np.ndarray, lead: np.ndarray, windows: np.ndarray) -> Columns:
+def _list_by_text(_: int, row: np.ndarray, *fragment: np.ndarray) -> Columns:
     order = sort_order(row)
     texts = run_offsets(row[order])
-    return [row[order][texts[:-1]], to_lists(to_records(start=start, lead=lead, windows=windows).take(order), texts)]
+    suspects = np.rec.fromarrays(fragment, _SUSPECT)[order].view(np.uint8)
+    return [row[order][texts[:-1]], from_bytes(suspects, texts * _SUSPECT.itemsize)]
+
+
+def _open_suspects(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Of each suspect fragment in a batch: its text's place there, its start, lead and windows."""
+    packed, offsets = to_bytes(batch["suspects"])
+    return [owners(offsets // _SUSPECT.itemsize), *(packed.view(_SUSPECT)[name] for name in _SUSPECT.names)]
 
 
 def _fetch(window: int, batch: pa.RecordBatch) -> Columns:
     """The bytes of the suspect fragments, each distinct one at its earliest place in the batch."""
-    suspects, lists = from_lists(batch["suspects"])
-    start, lead, windows = numbers(suspects, "start", "lead", "windows")
+    text, start, lead, windows = _open_suspects(batch)
     data, offsets = to_bytes(batch["text"])
-    row, begin = batch["row"].to_numpy()[owners(lists)], offsets[owners(lists)] + start
+    row, begin = batch["row"].to_numpy()[text], offsets[text] + start
     latest_first = np.lexsort((start, row))[::-1]
     raw, earliest = data.tobytes(), {}
     for part in even_parts(windows[latest_first] + window, _BLOCK_BYTES):
@@ -215,9 +223,10 @@ def _first_in_index(fragments: pa.RecordBatch, window: int, folder: str) -> Colu
 
 def _repeated_spans(window: int, batch: pa.RecordBatch) -> Columns:
     """The bytes under the suspect windows that are not first occurrences."""
-    (suspects, suspect_lists), (firsts, first_lists) = from_lists(batch["suspects"]), from_lists(batch["firsts"])
-    suspect_start = (owners(suspect_lists) << _PLACE_BITS) + suspects.field("start").to_numpy()
-    suspect_end = suspect_start + suspects.field("windows").to_numpy()
+    text, start, _, windows = _open_suspects(batch)
+    suspect_start = (text << _PLACE_BITS) + start
+    suspect_end = suspect_start + windows
+    firsts, first_lists = from_lists(batch["firsts"])
     first_start, first_end = (owners(first_lists) << _PLACE_BITS) + np.array(numbers(firsts, "start", "end"))
     # Runs of first windows lie inside suspect fragments, so the rest starts where they end, and so on.
     start = np.sort(np.concatenate((suspect_start, first_end)))

@@ -71,6 +71,11 @@ def test_removed_spans_equal_remembering_every_window(spark, window, group_fragm
     assert found == remember_every_window(rows, window)
 
 
+def test_a_huge_run_of_one_character_keeps_only_its_first_byte(spark):
+    (row,) = remove_repeats(documents(spark, [(1, "a" * 1_000_000)])).collect()
+    assert (row.spans, row.kept) == ([(1, 1_000_000)], b"a")
+
+
 def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     passage = prose(random.Random(11), 40)
     rows = [(1, f"é{passage}é", 0), (2, f"a ѩ{passage}è b", 0), (3, passage, 0), (4, None, None), (None, "", 7)]

@@ -1,8 +1,8 @@
 """From links between similar rows to groups, without ever writing down the pairs.
 
 Exact copies become one *node* first. A task that compares nodes reports, per node, how many rows
-it is linked to and one node that it is connected with. That is linear in the task's input, even
-if all its nodes are alike, and it is enough to count every link and to find the components.
+it is linked to and the least node that it is connected with. That is linear in the task's input,
+even if all its nodes are alike, and it is enough to count every link and to find the components.
 """
 
 import numpy as np
@@ -38,7 +38,9 @@ class LinkTally:
 
     def columns(self) -> Columns:
         linked = np.flatnonzero(self._links)
-        return [self._nodes[linked], self._links[linked], self._nodes[self._roots[linked]]]
+        least = self._nodes.copy()
+        np.minimum.at(least, self._roots, self._nodes)
+        return [self._nodes[linked], self._links[linked], least[self._roots[linked]]]
 
 
 def merge_copies(rows: DataFrame) -> DataFrame:
@@ -54,8 +56,12 @@ def merge_copies(rows: DataFrame) -> DataFrame:
 def group_members(members: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each ``row`` and ``id`` with its ``n_links``, its component's ``first_id``, and ``is_first``."""
     tallies = settle(tallies)
-    linked = tallies.groupBy("node").agg(F.expr("sum(n_links) AS outer_links"))
-    components = connected_groups(linked, tallies.select("node", "root"), "node")
+    # Most of a dense group shares its least root, so only the few links between such hubs are left to follow.
+    linked = settle(tallies.groupBy("node").agg(F.expr("sum(n_links) AS outer_links"), F.expr("min(root) AS hub")))
+    from_hubs = lookup(tallies, linked, ["node"], "inner")
+    bridges = lookup(from_hubs, linked.selectExpr("node AS root", "hub AS other_hub"), ["root"], "inner")
+    hubs = connected_groups(linked.select("hub").distinct(), bridges.select("hub", "other_hub"), "hub")
+    components = lookup(linked, hubs, ["hub"], "inner")
     placed = lookup(members, components, ["node"]).selectExpr(
         "row", "id", "copies - 1 + coalesce(outer_links, 0) AS n_links", "coalesce(group_id, node) AS first_row"
     )

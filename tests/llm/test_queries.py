@@ -1,17 +1,14 @@
-"""The production settings on the sample tables, against plain Python and held-out labels."""
+"""The production settings on the sample tables, against plain SQL, plain Python and held-out labels."""
 
-import hashlib
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm import queries
-from tests.llm.test_jaccard_join import compare_all_pairs
 from tests.llm.test_katz import TextbookKatz
 from tests.llm.test_quality import count_plainly
-from tests.llm.test_suffix_dedup import remember_every_window
-from tests.support import tuples
+from tests.support import assert_same, expected, tuples
 
 
 def column_by_id(folder, table, column):
@@ -36,16 +33,16 @@ def test_fluency_scores(spark, sample_dir, rows):
     ]
 
 
-def test_similar_documents(spark, sample_dir, rows):
-    joined = queries.join_similar_documents(spark, sample_dir)
-    assert tuples(joined.select("doc_id", "n_links", "class_id")) == compare_all_pairs(rows)
-
-
-def test_repeated_passages(spark, sample_dir, rows):
-    assert tuples(queries.dedup_passages(spark, sample_dir)) == [
-        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in remember_every_window(rows, 100)
-    ]
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.dedup_embeddings, "similar_embeddings"),
+        (queries.join_similar_documents, "similar_documents"),
+        (queries.dedup_passages, "unrepeated_bytes"),
+    ],
+)
+def test_query_matches_its_sql(spark, sample_dir, query, statement):
+    assert_same(query(spark, sample_dir), expected(sample_dir, statement))
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, data_root):

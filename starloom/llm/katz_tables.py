@@ -10,6 +10,7 @@ shard, so they are summed into a second family of shards, chosen by (u, v).
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -70,7 +71,7 @@ class Layout:
         """Exceeds every token number, so that ``a * radix + b`` is a key for two."""
         return self.frequencies.n_distinct + 1
 
-    @property
+    @cached_property
     def spreads(self) -> np.ndarray:
         """The offsets of each frequent token's shards."""
         frequent = self.frequencies.counts > self.shard_tokens

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.ordering import number_rows
 from starloom.operators.staging import checkpoint, scratch_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PASS_SETTINGS = {
+    # Otherwise the shuffle files of all passes pile up until the JVM collects its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 # Rows may hold megabytes each, so the writer must look at its buffers from the first row on.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
@@ -36,7 +41,7 @@ def keyed_texts(records: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and free the shuffle files behind them at once."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _as_one_pass(rows.sparkSession):
         return checkpoint(rows)
 
 
@@ -44,7 +49,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` into a new Parquet folder, by default in the shared folder, and read it."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
-    with _freeing_shuffles(spark):
+    with _as_one_pass(spark):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -62,11 +67,12 @@ def temporary(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Otherwise the shuffle files of all passes pile up until the JVM collects its garbage."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _as_one_pass(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _PASS_SETTINGS}
     try:
+        for name, value in _PASS_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -4,7 +4,9 @@ Spark cuts Arrow batches by row count, so a batch of long texts can be large, an
 from it many times larger. The work functions here see a few megabytes at a time, or one huge row.
 """
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -45,6 +47,7 @@ def map_slices(rows: DataFrame, work: Work, schema: str, slice_bytes: int = SLIC
         for batch in batches:
             for part in even_parts(_row_bytes(batch.columns), slice_bytes):
                 yield build(work(batch[part]))
+            _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -66,6 +69,7 @@ def map_groups(rows: DataFrame, key: str, work: Work, schema: str, slice_bytes:
             groups = run_offsets(batch[key].to_numpy())
             for part in even_parts(list_sums(_row_bytes(batch.columns), groups), slice_bytes):
                 yield build(work(batch[groups[part.start] : groups[part.stop]]))
+            _return_free_memory()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
@@ -77,7 +81,9 @@ def text_function(work: Callable[..., pa.Array], result_type: str, *others: str)
 
     def run(*columns: pa.Array) -> pa.Array:
         parts = even_parts(_row_bytes(columns), SLICE_BYTES)
-        return pa.concat_arrays([_as_type(work(*(column[part] for column in columns)), arrow_type) for part in parts])
+        results = [_as_type(work(*(column[part] for column in columns)), arrow_type) for part in parts]
+        _return_free_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(run, result_type)(F.expr("coalesce(text, '')"), *others)
 
@@ -113,6 +119,13 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
     yield from held
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and both allocators would otherwise keep the peak of any earlier job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _show_library_to_local_workers() -> None:
     """A local session may run from a checkout. On a cluster the library is installed or shipped."""
     spark = SparkSession.active()

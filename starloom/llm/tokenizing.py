@@ -8,21 +8,20 @@ import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
 from starloom.errors import MissingInputError
-from starloom.llm.arrays import even_parts, offsets_of, run_offsets
+from starloom.llm.arrays import even_parts, offsets_of, run_offsets, sort_order
 from starloom.llm.text import from_bytes, to_bytes
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_WORD_BYTES = 48
+_REMEMBERED_BYTES = 20 << 20
 _ENCODED_AT_ONCE = 200_000
 _WORDS_PER_TEXT = 200
 
@@ -58,7 +57,7 @@ class PieceTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
-        return _flatten(self._model.encode(texts.to_pylist(), num_threads=1))
+        return _flatten([np.array(self._model.encode(text), TOKEN_ID) for text in texts.to_pylist()])
 
     def word_starts(self, text: str) -> WordStarts:
         encoded = self._model.encode(text, out_type="offset_mapping")
@@ -81,7 +80,11 @@ class JsonTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
-        return self._encode_each(texts.to_pylist())
+        encoded = []
+        for part in even_parts(pc.binary_length(texts).to_numpy() + 1, _ENCODED_AT_ONCE):
+            batch = self._model.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            encoded += [np.array(encoding.ids, TOKEN_ID) for encoding in batch]
+        return _flatten(encoded)
 
     def word_starts(self, text: str) -> WordStarts:
         encoded = self._model.encode(text, add_special_tokens=False)
@@ -89,13 +92,6 @@ class JsonTokenizer:
         offsets = encoded.offsets
         return WordStarts(len(offsets), np.array([offsets[i][0] for i in firsts.tolist()], np.int64), firsts)
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = []
-        for part in even_parts([len(text) + 1 for text in texts], _ENCODED_AT_ONCE):
-            batch = self._model.encode_batch_fast(texts[part], add_special_tokens=False)
-            encoded += [np.array(encoding.ids, TOKEN_ID) for encoding in batch]
-        return np.concatenate([np.empty(0, TOKEN_ID), *encoded]), offsets_of([len(ids) for ids in encoded])
-
 
 class ByteLevelTokenizer(JsonTokenizer):
     """A byte-level BPE file, for which the library is asked about each distinct word only once.
@@ -107,7 +103,7 @@ class ByteLevelTokenizer(JsonTokenizer):
 
     def __init__(self, path: str):
         super().__init__(path)
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         vocabulary = self._model.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -135,24 +131,33 @@ class ByteLevelTokenizer(JsonTokenizer):
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = to_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_offsets = to_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(TOKEN_ID), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        chained, lone = [], []
-        for word in (word for word, ids in zip(words, encoded) if ids is None):
-            (chained if word[0] == 0x20 and 0x20 < word[-1] < 0x7F else lone).append(word)
-        # Words that meet at a safe cut share a text, which saves the library most of its overhead.
-        texts = [b"".join(chained[at : at + _WORDS_PER_TEXT]) for at in range(0, len(chained), _WORDS_PER_TEXT)]
-        ids, _ = self._encode_each([text.decode() for text in texts + lone])
-        new = chained + lone
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, new))))
-        learnt = dict(zip(new, from_bytes(ids, ends * TOKEN_ID.itemsize).to_numpy(zero_copy_only=False)))
-        if len(self._known) < _REMEMBERED_WORDS:
-            self._known.update(entry for entry in learnt.items() if len(entry[0]) <= _REMEMBERED_WORD_BYTES)
-        return [ids or learnt[word] for word, ids in zip(words, encoded)]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. The first words met, which are the common ones, are remembered."""
+        places = pc.index_in(self._known_words, words)
+        is_new = np.ones(len(words), bool)
+        is_new[places.drop_null().to_numpy()] = False
+        new_words = words.filter(is_new)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if sum(array.nbytes for array in (self._known_words, self._known_ids, new_words, new_ids)) <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(sort_order(np.append(places.drop_null().to_numpy(), np.flatnonzero(is_new))))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that meet at a safe cut share a text, which saves the library most of its overhead."""
+        data, offsets = to_bytes(words)
+        last = data[offsets[1:] - 1]
+        stands_alone = (data[offsets[:-1]] != ord(" ")) | (last <= 0x20) | (last >= 0x7F)
+        order, n_chained = np.argsort(stands_alone, kind="stable"), int((~stands_alone).sum())
+        data, offsets = to_bytes(words.take(order))
+        texts = from_bytes(data, np.append(offsets[:n_chained:_WORDS_PER_TEXT], offsets[n_chained:]))
+        ids, _ = super().encode(texts.cast(pa.large_string()))
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return from_bytes(ids, ends * TOKEN_ID.itemsize).take(sort_order(order))
 
 
 @lru_cache(maxsize=2)
@@ -175,5 +180,5 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return after_visible & blank | after_letter & stop
 
 
-def _flatten(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter(chain.from_iterable(id_lists), TOKEN_ID), offsets_of([len(ids) for ids in id_lists])
+def _flatten(encoded: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([np.empty(0, TOKEN_ID), *encoded]), offsets_of([len(ids) for ids in encoded])

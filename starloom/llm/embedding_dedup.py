@@ -6,9 +6,11 @@ Each code carries its own quantisation error, so by the triangle inequality that
 link. A link is lost only if neither vector probes the other's list.
 
 The members and the searchers of a list are both cut into blocks, and each pair of blocks is a tile,
-so a crowded list is shared by many tasks.
+so a crowded list is shared by many tasks. A block holds a few average lists' worth of rows, so a
+vector travels to about one tile per probe, whatever the size of the table.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from math import isqrt, sqrt
 
@@ -28,6 +30,11 @@ from starloom.operators.lookups import lookup
 
 # Covers the single-precision rounding of the lookup tables.
 _SLACK = 5e-3
+_LEAST_SAMPLE_ROWS = 8192
+_SAMPLE_ROWS_PER_LIST = 32
+_LISTS_PER_BLOCK = 3
+_MOST_BLOCK_VALUES = 1 << 22
+_DISTANCES_AT_ONCE = 1 << 21
 _PAIRS_AT_ONCE = 8192
 _ENTRIES = "row long, copies long, lists array<int>, code binary, error float"
 _USABLE = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
@@ -37,8 +44,8 @@ def link_embeddings(
     embeddings: DataFrame,
     cosine: float = 0.95,
     recall: float = 0.999,
-    sample_rows: int = 32_768,
-    block_rows: int = 1024,
+    sample_rows: int = 262_144,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """One row per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id``, ``is_first``.
 
@@ -59,14 +66,20 @@ def link_embeddings(
     tallies = [embeddings.sparkSession.range(0).selectExpr("id AS node", "id AS n_links", "id AS root")]
     for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():
         same_length = nodes.where(f"size(vector) = {length}")
-        sample = same_length.orderBy(F.xxhash64("row"), "row").limit(sample_rows).select("vector").toArrow()
-        quantizer = fit_quantizer(_units(sample["vector"].combine_chunks()), isqrt(count), cosine, recall)
-        seats = _seats(same_length, quantizer, block_rows)
+        quantizer = fit_quantizer(_sample(same_length, isqrt(count), sample_rows), isqrt(count), cosine, recall)
+        usual_block = min(_LISTS_PER_BLOCK * count // len(quantizer.centroids), -(-_MOST_BLOCK_VALUES // length))
+        seats = _seats(same_length, quantizer, block_rows or usual_block)
         tallies.append(map_groups(seats, "tile", partial(_search, quantizer, cosine), TALLIES))
     groups = group_members(members, stacked(tallies))
     return groups.selectExpr("id AS vec_id", "n_links", "first_id AS component_id", "is_first")
 
 
+def _sample(nodes: DataFrame, n_lists: int, most_rows: int) -> np.ndarray:
+    n_rows = min(max(_SAMPLE_ROWS_PER_LIST * n_lists, _LEAST_SAMPLE_ROWS), most_rows)
+    drawn = nodes.orderBy(F.xxhash64("row"), "row").limit(n_rows).select("vector")
+    return _units(drawn.toArrow()["vector"].combine_chunks())
+
+
 def _seats(nodes: DataFrame, quantizer: Quantizer, block_rows: int) -> DataFrame:
     """Each node in every tile in which it is a member or a searcher."""
     entries = settle(map_slices(nodes, partial(_index, quantizer), _ENTRIES))
@@ -93,28 +106,35 @@ def _index(quantizer: Quantizer, nodes: pa.RecordBatch) -> Columns:
 
 
 def _search(quantizer: Quantizer, cosine: float, seats: pa.RecordBatch) -> Columns:
-    row, in_list, is_member, error = numbers(seats, "row", "list", "is_member", "error")
-    units, lists = _units(seats["vector"]), _matrix(seats["lists"])
-    codes = to_bytes(seats["code"])[0].reshape(len(seats), -1)
-    reach = sqrt(2 - 2 * cosine) + error + _SLACK
+    row, units, lists = seats["row"].to_numpy(), _units(seats["vector"]), _matrix(seats["lists"])
     tally = LinkTally(row, seats["copies"].to_numpy())
-    for tile in np.split(np.arange(len(seats)), run_offsets(seats["tile"].to_numpy())[1:-1]):
-        members, searchers = tile[is_member[tile]], tile[~is_member[tile]]
-        if not (len(members) and len(searchers)):
-            continue
-        distances = quantizer.distances(codes[members], units[searchers], in_list[tile[0]])
-        close = np.argwhere(distances <= reach[members, None])
-        for start in range(0, len(close), _PAIRS_AT_ONCE):
-            pairs = close[start : start + _PAIRS_AT_ONCE]
-            member, searcher = members[pairs[:, 0]], searchers[pairs[:, 1]]
-            # Where two vectors find each other, the lower row's search counts.
-            counts = (row[searcher] < row[member]) | (lists[member] != lists[searcher, :1]).all(axis=1)
-            member, searcher = member[counts], searcher[counts]
-            linked = np.einsum("ij,ij->i", units[member], units[searcher]) >= cosine
-            tally.add(member[linked], searcher[linked])
+    for member, searcher in _close_by_code(quantizer, sqrt(2 - 2 * cosine), seats, units):
+        # Where two vectors find each other, the lower row's search counts.
+        counts = (row[searcher] < row[member]) | (lists[member] != lists[searcher, :1]).all(axis=1)
+        member, searcher = member[counts], searcher[counts]
+        linked = np.einsum("ij,ij->i", units[member], units[searcher]) >= cosine
+        tally.add(member[linked], searcher[linked])
     return tally.columns()
 
 
+def _close_by_code(
+    quantizer: Quantizer, radius: float, seats: pa.RecordBatch, units: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The members and searchers of a tile that may lie within ``radius``, a bounded number of pairs at a time."""
+    in_list, is_member, error = numbers(seats, "list", "is_member", "error")
+    codes = to_bytes(seats["code"])[0].reshape(len(seats), -1)
+    for tile in np.split(np.arange(len(seats)), run_offsets(seats["tile"].to_numpy())[1:-1]):
+        members = tile[is_member[tile]]
+        for searchers in _in_parts(tile[~is_member[tile]], 1 + _DISTANCES_AT_ONCE // len(tile)):
+            distances = quantizer.distances(codes[members], units[searchers], in_list[tile[0]])
+            for pairs in _in_parts(np.argwhere(distances <= radius + error[members, None] + _SLACK), _PAIRS_AT_ONCE):
+                yield members[pairs[:, 0]], searchers[pairs[:, 1]]
+
+
+def _in_parts(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
 def _matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

@@ -21,6 +21,7 @@ from starloom.llm.tables import keyed, keyed_texts, settle
 from starloom.llm.tasks import Columns, map_slices, text_function
 from starloom.llm.tokenizing import load_tokenizer
 from starloom.operators.frames import stacked
+from starloom.operators.staging import shuffle_partitions
 
 _WIDENING = 8
 _LOOKAHEAD_CHARS = 4
@@ -57,7 +58,9 @@ def count_tokens(
 
 def _splice(texts: DataFrame, tokenizer_path: str, stride: int, overlap: int) -> DataFrame:
     """Each text's ``n_tokens``, which holds if all its chunks could be ``aligned``."""
-    chunks = map_slices(texts, partial(_cut, stride, overlap), _CHUNKS).repartition("row", "chunk")
+    chunks = map_slices(texts, partial(_cut, stride, overlap), _CHUNKS)
+    # Encoding is slow for its bytes, so a stated number keeps Spark from merging these tasks by size.
+    chunks = chunks.repartition(shuffle_partitions(texts.sparkSession), "row", "chunk")
     encoded = map_slices(chunks, partial(_encode, tokenizer_path, stride, overlap), _ENCODED)
     # Seam i lies between the tail of chunk i and the head of chunk i + 1.
     sides = encoded.selectExpr(

@@ -2,14 +2,17 @@
 
 1. Texts with equal shingle sets become one node.
 2. Nodes whose MinHash signatures agree in a band share a bucket. A large bucket is cut into blocks,
-   and each pair of blocks is a *tile*, so that no group meets in one task and none is capped.
+   and each pair of blocks is a *tile*, so that no group meets in one task and none is capped. Its
+   nodes that differ little from their consensus are a clique, and need not meet (see ``tiles``).
 3. Tiles are screened on signatures alone. A pair belongs to the first band in which it agrees, and
    is dropped as soon as its MinHash values make it too unlikely to reach the threshold.
 4. Only nodes left with a partner fetch their text, and their surviving pairs are verified exactly.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +23,19 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import even_parts, list_sums, owners, ranges, run_offsets
 from starloom.llm.links import TALLIES, LinkTally, group_members, merge_copies
 from starloom.llm.minhash import Similarity
-from starloom.llm.tables import keyed, keyed_texts, temporary
+from starloom.llm.tables import keyed, keyed_texts, settle, temporary
 from starloom.llm.tasks import Columns, map_groups, map_slices, numbers
 from starloom.llm.text import to_bytes
-from starloom.operators.lookups import lookup
+from starloom.llm.tiles import seat_visits, tally_cliques
+from starloom.operators.lookups import broadcast_if_few, lookup
 
 BLOCK_NODES = 1024
 
 _BLOCK_SHINGLES = 500_000
 _PAIRS_AT_ONCE = 500_000
 _SKETCHES = "row long, id long, digest binary, size long, signature binary"
-_SEATS = "tile long, band int, side int, row long, copies long, size long, signature binary"
+_CENTRES = "row long, copies long, centre binary"
+_SEATS = "tile long, band int, side int, row long, clique long, copies long, size long, signature binary"
 
 
 def jaccard_join(
@@ -55,14 +60,18 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _groups(records: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     texts = records.selectExpr("row", "bigint(record.doc_id) AS id", "coalesce(record.text, '') AS text")
-    with temporary(map_slices(texts, partial(_sketch, similarity), _SKETCHES)) as sketches:
+    with ExitStack() as scratch:
+        sketches = scratch.enter_context(temporary(map_slices(texts, partial(_sketch, similarity), _SKETCHES)))
         members = merge_copies(sketches)
         nodes = sketches.where("size > 0").join(members.where("row = node").select("row", "copies"), "row")
-        seats = _seats(nodes, similarity.bands, block_nodes).join(nodes, "row")
-        seats = seats.select("tile", "band", "side", "row", "copies", "size", "signature")
-        with temporary(map_groups(seats, "tile", partial(_screen, similarity), _SEATS)) as promising:
-            with_texts = promising.join(keyed_texts(records), "row")
-            return group_members(members, map_groups(with_texts, "tile", partial(_verify, similarity), TALLIES))
+        visits = scratch.enter_context(temporary(_visits(nodes, similarity.bands, block_nodes)))
+        cliques = _cliques(visits, nodes, keyed_texts(records), similarity)
+        seats = seat_visits(visits, cliques, _BLOCK_SHINGLES).join(nodes, "row")
+        seats = seats.select("tile", "band", "side", "row", "clique", "copies", "size", "signature")
+        promising = scratch.enter_context(temporary(map_groups(seats, "tile", partial(_screen, similarity), _SEATS)))
+        with_texts = promising.join(keyed_texts(records), "row")
+        verified = map_groups(with_texts, "tile", partial(_verify, similarity), TALLIES)
+        return group_members(members, verified.union(cliques))
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
@@ -71,19 +80,37 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     return [batch["row"], batch["id"], digests, list(map(len, sets)), list(map(similarity.signature, sets))]
 
 
-def _seats(nodes: DataFrame, bands: int, block_nodes: int) -> DataFrame:
-    """The tiles of each node. Its ``side`` is -1 or 1 where two blocks meet, and 0 within one block."""
+def _visits(nodes: DataFrame, bands: int, block_nodes: int) -> DataFrame:
+    """Each node in each bucket that it shares, with the ``weight`` that it has in a block."""
     keys = ", ".join(f"xxhash64({band}, substring(signature, {8 * band + 1}, 8))" for band in range(bands))
-    banded = nodes.selectExpr("row", "size", f"posexplode(array({keys})) AS (band, bucket)")
-    blocks = f"least(count(*), ceil(greatest(count(*) / {block_nodes}, sum(size) / {_BLOCK_SHINGLES})))"
-    buckets = banded.groupBy("bucket").agg(F.expr("count(*) AS n_nodes"), F.expr(f"{blocks} AS blocks"))
-    shared = lookup(banded, buckets.where("n_nodes > 1"), ["bucket"], "inner")
-    meetings = shared.selectExpr("*", "pmod(xxhash64(row), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
-    return meetings.selectExpr(
-        "row", "band",
-        "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
-        "int(sign(own - other)) AS side",
-    )
+    weight = f"int(least(greatest(size, {_BLOCK_SHINGLES // block_nodes}), {_BLOCK_SHINGLES})) AS weight"
+    banded = nodes.selectExpr("row", weight, f"posexplode(array({keys})) AS (band, bucket)")
+    is_crowded = F.expr(f"sum(weight) > {_BLOCK_SHINGLES} AS is_crowded")
+    buckets = banded.groupBy("bucket").agg(F.expr("count(*) AS n_nodes"), is_crowded)
+    return lookup(banded, buckets.where("n_nodes > 1"), ["bucket"], "inner")
+
+
+def _cliques(visits: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the nodes of crowded buckets with a consensus, each node in one block of its largest bucket.
+
+    All blocks of a group of close copies come to the same consensus, and so make up one clique.
+    """
+    largest = F.expr("max_by(bucket, (n_nodes, bucket)) AS bucket")
+    homes = settle(visits.where("is_crowded").groupBy("row", "weight").agg(largest))
+    blocks = homes.groupBy("bucket").agg(F.expr(f"ceil(sum(weight) / {_BLOCK_SHINGLES}) AS blocks"))
+    dealt = lookup(homes, blocks, ["bucket"], "inner").join(nodes.select("row", "copies"), "row")
+    dealt = settle(dealt.selectExpr("row", "copies", "xxhash64(bucket, pmod(xxhash64(row), blocks)) AS block"))
+    with_texts = texts.join(broadcast_if_few(dealt), "row")
+    return tally_cliques(map_groups(with_texts, "block", partial(_centre, similarity), _CENTRES))
+
+
+def _centre(similarity: Similarity, nodes: pa.RecordBatch) -> Columns:
+    sets, centres = similarity.shingle_sets(nodes["text"]), []
+    for start, end in pairwise(run_offsets(nodes["block"].to_numpy())):
+        consensus, is_close = similarity.consensus(sets[start:end])
+        digest = xxhash.xxh3_128_digest(consensus)
+        centres += [digest if close else None for close in is_close]
+    return [nodes["row"], nodes["copies"], centres]
 
 
 def _screen(similarity: Similarity, seats: pa.RecordBatch) -> Columns:
@@ -114,7 +141,7 @@ def _by_side(seats: pa.RecordBatch) -> pa.RecordBatch:
 
 def _surviving_pairs(similarity: Similarity, seats: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of seats, a bounded number at a time, that their tiles have to verify."""
-    tile, band, side, size = numbers(seats, "tile", "band", "side", "size")
+    tile, band, side, clique, size = numbers(seats, "tile", "band", "side", "clique", "size")
     signatures = to_bytes(seats["signature"])[0].view(np.uint16).reshape(len(seats), -1)
     band_keys = np.ascontiguousarray(signatures.view(np.uint64).T)
     tiles = run_offsets(tile)
@@ -123,6 +150,8 @@ def _surviving_pairs(similarity: Similarity, seats: pa.RecordBatch) -> Iterator[
     for part in even_parts(n_partners, _PAIRS_AT_ONCE):
         left = np.repeat(seat[part], n_partners[part])
         right = ranges(tile_end[part] - n_partners[part], n_partners[part])
+        undecided = clique[left] != clique[right]
+        left, right = left[undecided], right[undecided]
         for earlier, keys in enumerate(band_keys[: band[part].max()]):
             unclaimed = (keys[left] != keys[right]) | (band[left] <= earlier)
             left, right = left[unclaimed], right[unclaimed]

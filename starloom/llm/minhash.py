@@ -8,7 +8,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 
-from starloom.llm.arrays import distinct, mix, offsets_of, owners, sorted_set, window_hashes
+from starloom.llm.arrays import distinct, list_sums, mix, offsets_of, owners, sorted_set, window_hashes
 from starloom.llm.text import hash_strings, split_words
 
 # A signature keeps 16 bits of each minimum, so that a band of four values is one 64-bit integer.
@@ -96,6 +96,18 @@ class Similarity:
                 overlap[part] += np.bitwise_count(bits[left[part]] & bits[right[part]]).sum(axis=1, dtype=np.int64)
         return overlap / (sizes[left] + sizes[right] - overlap) >= self.threshold
 
+    def consensus(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles that most of the sets hold, and which sets are so close to that as to be alike in pairs.
+
+        If two sets miss m and m' of the c common shingles, and have e and e' others, their Jaccard index
+        is at least (c - m - m') / (c + e + e'). That lies between the two values of (c - 2m) / (c + 2e).
+        """
+        sizes = np.array([len(shingles) for shingles in sets])
+        shingles, shingle = distinct(np.concatenate(sets))
+        is_common = 2 * np.bincount(shingle) > len(sets)
+        n_common, held = is_common.sum(), list_sums(is_common[shingle], offsets_of(sizes))
+        return shingles[is_common], (2 * held - n_common) / (n_common + 2 * (sizes - held)) >= self.threshold
+
     @cached_property
     def _factors(self) -> np.ndarray:
         """Multiplying by an odd number permutes the 32-bit hashes."""

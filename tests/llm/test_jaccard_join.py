@@ -47,6 +47,31 @@ def test_links_and_classes_equal_comparing_all_pairs(spark, rows, block_nodes):
     assert in_order(joined.select("doc_id", "n_links", "class_id").collect()) == compare_all_pairs(rows)
 
 
+def test_cliques_with_a_fringe_and_exact_copies_equal_comparing_all_pairs(spark):
+    rng = random.Random(11)
+    words = [f"w{n}" for n in range(120)]
+    texts = [
+        " ".join([*words[: len(words) - rng.randint(0, 9)], *(f"x{n}.{at}" for at in range(rng.randint(0, 12)))])
+        for n in range(200)
+    ]
+    rows = list(enumerate([*texts, *texts[:20], *(" ".join(words[n:]) for n in range(30))]))
+    joined = jaccard_join(documents(spark, rows), block_nodes=16)
+    assert in_order(joined.select("doc_id", "n_links", "class_id").collect()) == compare_all_pairs(rows)
+
+
+def test_sets_close_to_their_consensus_are_alike_in_pairs():
+    rng = np.random.default_rng(1)
+    sets = [
+        np.append(rng.permutation(50)[rng.integers(7) :], rng.integers(50, 2**63, rng.integers(8))).astype(np.uint64)
+        for _ in range(300)
+    ]
+    consensus, is_close = Similarity().consensus(sets)
+    close = [set(shingles) for shingles, chosen in zip(sets, is_close) if chosen]
+    assert consensus.tolist() == list(range(50))
+    assert 50 < len(close) < 250
+    assert min(len(a & b) / len(a | b) for a in close for b in close) == 0.8
+
+
 def test_one_document_of_each_class_stays(spark):
     text = prose(random.Random(6), 100)
     corpus = documents(spark, [(3, text), (1, text + " more"), (2, text.replace(" ", "\t")), *ODD_ROWS])

@@ -7,7 +7,8 @@ link. A link is lost only if neither vector probes the other's list.
 
 The members and the searchers of a list are both cut into blocks, and each pair of blocks is a tile,
 so a crowded list is shared by many tasks. A block holds a few average lists' worth of rows, so a
-vector travels to about one tile per probe, whatever the size of the table.
+vector travels to about one tile per probe, whatever the size of the table. Vectors within half the
+threshold's angle of one centroid are a clique, and are linked whichever lists they are in (see ``tiles``).
 """
 
 from collections.abc import Iterator
@@ -25,18 +26,20 @@ from starloom.llm.quantizer import Quantizer, fit_quantizer, unit_vectors
 from starloom.llm.tables import keyed, settle
 from starloom.llm.tasks import Columns, map_groups, map_slices, numbers
 from starloom.llm.text import to_bytes
+from starloom.llm.tiles import seat_visits, tally_cliques
 from starloom.operators.frames import stacked
-from starloom.operators.lookups import lookup
 
 # Covers the single-precision rounding of the lookup tables.
 _SLACK = 5e-3
+# Covers the double-precision rounding of a cosine.
+_ROUNDING = 1e-9
 _LEAST_SAMPLE_ROWS = 8192
 _SAMPLE_ROWS_PER_LIST = 32
 _LISTS_PER_BLOCK = 3
 _MOST_BLOCK_VALUES = 1 << 22
 _DISTANCES_AT_ONCE = 1 << 21
 _PAIRS_AT_ONCE = 8192
-_ENTRIES = "row long, copies long, lists array<int>, code binary, error float"
+_ENTRIES = "row long, copies long, lists array<int>, code binary, error float, centre int"
 _USABLE = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
 
 
@@ -68,8 +71,10 @@ def link_embeddings(
         same_length = nodes.where(f"size(vector) = {length}")
         quantizer = fit_quantizer(_sample(same_length, isqrt(count), sample_rows), isqrt(count), cosine, recall)
         usual_block = min(_LISTS_PER_BLOCK * count // len(quantizer.centroids), -(-_MOST_BLOCK_VALUES // length))
-        seats = _seats(same_length, quantizer, block_rows or usual_block)
-        tallies.append(map_groups(seats, "tile", partial(_search, quantizer, cosine), TALLIES))
+        entries = settle(map_slices(same_length, partial(_index, quantizer, cosine), _ENTRIES))
+        cliques = tally_cliques(entries)
+        seats = _seats(entries, cliques, block_rows or usual_block).join(same_length.drop("copies"), "row")
+        tallies += [cliques, map_groups(seats, "tile", partial(_search, quantizer, cosine), TALLIES)]
     groups = group_members(members, stacked(tallies))
     return groups.selectExpr("id AS vec_id", "n_links", "first_id AS component_id", "is_first")
 
@@ -80,37 +85,31 @@ def _sample(nodes: DataFrame, n_lists: int, most_rows: int) -> np.ndarray:
     return _units(drawn.toArrow()["vector"].combine_chunks())
 
 
-def _seats(nodes: DataFrame, quantizer: Quantizer, block_rows: int) -> DataFrame:
-    """Each node in every tile in which it is a member or a searcher."""
-    entries = settle(map_slices(nodes, partial(_index, quantizer), _ENTRIES))
-    visits = entries.selectExpr("row", "posexplode(array_prepend(lists, lists[0])) AS (turn, list)")
-    blocks = visits.groupBy("list").agg(
-        F.expr(f"ceil(count_if(turn = 0) / {block_rows}) AS member_blocks"),
-        F.expr(f"ceil(count_if(turn > 0) / {block_rows}) AS searcher_blocks"),
-    )
-    meetings = lookup(visits, blocks.where("member_blocks > 0"), ["list"], "inner").selectExpr(
-        "row", "list", "turn = 0 AS is_member",
-        "pmod(xxhash64(row), if(turn = 0, member_blocks, searcher_blocks)) AS own",
-        "explode(sequence(0, if(turn = 0, searcher_blocks, member_blocks) - 1)) AS other",
-    )
-    tile = "if(is_member, xxhash64(list, own, other), xxhash64(list, other, own)) AS tile"
-    return meetings.selectExpr(tile, "list", "is_member", "row").join(entries, "row").join(nodes.drop("copies"), "row")
-
-
-def _index(quantizer: Quantizer, nodes: pa.RecordBatch) -> Columns:
+def _seats(entries: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """Each entry in every tile in which it is a member or a searcher."""
+    visits = entries.selectExpr("row", "posexplode(array_prepend(lists, lists[0])) AS (turn, bucket)")
+    visits = visits.selectExpr("row", "bucket", "turn = 0 AS is_member", "1 AS weight")
+    seats = seat_visits(visits, cliques, block_rows, two_sided=True)
+    return seats.selectExpr("tile", "bucket AS list", "is_member", "clique", "row").join(entries.drop("centre"), "row")
+
+
+def _index(quantizer: Quantizer, cosine: float, nodes: pa.RecordBatch) -> Columns:
     units = _units(nodes["vector"])
     lists = quantizer.probe(units)
     codes, errors = quantizer.encode(units, lists[:, 0])
     probed = to_lists(lists.ravel(), np.arange(len(lists) + 1) * lists.shape[1])
-    return [nodes["row"], nodes["copies"], probed, list(map(bytes, codes)), errors.astype(np.float32)]
+    centres = quantizer.first_within(units, sqrt((1 + cosine) / 2) + _ROUNDING)
+    centres = pa.array(centres, mask=centres < 0)
+    return [nodes["row"], nodes["copies"], probed, list(map(bytes, codes)), errors.astype(np.float32), centres]
 
 
 def _search(quantizer: Quantizer, cosine: float, seats: pa.RecordBatch) -> Columns:
-    row, units, lists = seats["row"].to_numpy(), _units(seats["vector"]), _matrix(seats["lists"])
-    tally = LinkTally(row, seats["copies"].to_numpy())
+    row, clique, copies = numbers(seats, "row", "clique", "copies")
+    units, lists, tally = _units(seats["vector"]), _matrix(seats["lists"]), LinkTally(row, copies)
     for member, searcher in _close_by_code(quantizer, sqrt(2 - 2 * cosine), seats, units):
         # Where two vectors find each other, the lower row's search counts.
         counts = (row[searcher] < row[member]) | (lists[member] != lists[searcher, :1]).all(axis=1)
+        counts &= clique[member] != clique[searcher]
         member, searcher = member[counts], searcher[counts]
         linked = np.einsum("ij,ij->i", units[member], units[searcher]) >= cosine
         tally.add(member[linked], searcher[linked])

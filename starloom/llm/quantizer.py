@@ -29,6 +29,16 @@ class Quantizer:
         """The lists to visit for each vector, its own first."""
         return _nearest(units, self.centroids, self.probes)
 
+    def first_within(self, units: np.ndarray, cosine: float) -> np.ndarray:
+        """For each vector the first centroid at ``cosine`` or more, in double precision; -1 if there is none."""
+        centroids = self.centroids.astype(np.float64)
+        directions = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
+        firsts = []
+        for part in _parts(len(units), len(directions)):
+            is_within = units[part] @ directions.T >= cosine
+            firsts.append(np.where(is_within.any(axis=1), is_within.argmax(axis=1), -1))
+        return np.concatenate(firsts)
+
     def encode(self, units: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's code, and its distance from the point that the code stands for."""
         parts = _subspaces(units - self.centroids[lists])

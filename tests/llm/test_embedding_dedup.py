@@ -40,6 +40,15 @@ def test_a_crowded_list_is_tiled_without_losing_or_doubling_links(spark):
     assert in_order(row[:3] for row in linked.collect()) == linked_groups(ids, units @ units.T >= 0.95)
 
 
+def test_close_copies_that_fill_many_lists_keep_all_their_links(spark):
+    rng = np.random.default_rng(10)
+    centre = unit_vectors(np.tile(rng.normal(size=64), (1500, 1)))
+    vectors = np.vstack([turned(rng, centre, np.full(1500, 0.997)), rng.normal(size=(3000, 64))])
+    linked = link_embeddings(embeddings(spark, range(4500), list(vectors.astype(np.float32))), recall=0.5)
+    expected = [(n, 1499, 0) if n < 1500 else (n, 0, n) for n in range(4500)]
+    assert in_order(row[:3] for row in linked.collect()) == expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [3e38, 1e30]), (21, [1.0, 0.0, 0.0])]

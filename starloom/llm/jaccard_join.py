@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import even_parts, list_sums, owners, ranges, run_offsets
 from starloom.llm.links import TALLIES, LinkTally, group_members, merge_copies
 from starloom.llm.minhash import Similarity
-from starloom.llm.tables import keyed, keyed_texts, settle, temporary
+from starloom.llm.tables import keyed, settle, temporary, with_texts
 from starloom.llm.tasks import Columns, map_groups, map_slices, numbers
 from starloom.llm.text import to_bytes
 from starloom.llm.tiles import seat_visits, tally_cliques
-from starloom.operators.lookups import broadcast_if_few, lookup
+from starloom.operators.lookups import lookup
 
 BLOCK_NODES = 1024
 
@@ -65,12 +65,11 @@ def _groups(records: DataFrame, similarity: Similarity, block_nodes: int) -> Dat
         members = merge_copies(sketches)
         nodes = sketches.where("size > 0").join(members.where("row = node").select("row", "copies"), "row")
         visits = scratch.enter_context(temporary(_visits(nodes, similarity.bands, block_nodes)))
-        cliques = _cliques(visits, nodes, keyed_texts(records), similarity)
+        cliques = _cliques(visits, nodes, records, similarity)
         seats = seat_visits(visits, cliques, _BLOCK_SHINGLES).join(nodes, "row")
         seats = seats.select("tile", "band", "side", "row", "clique", "copies", "size", "signature")
         promising = scratch.enter_context(temporary(map_groups(seats, "tile", partial(_screen, similarity), _SEATS)))
-        with_texts = promising.join(keyed_texts(records), "row")
-        verified = map_groups(with_texts, "tile", partial(_verify, similarity), TALLIES)
+        verified = map_groups(with_texts(promising, records), "tile", partial(_verify, similarity), TALLIES)
         return group_members(members, verified.union(cliques))
 
 
@@ -90,7 +89,7 @@ def _visits(nodes: DataFrame, bands: int, block_nodes: int) -> DataFrame:
     return lookup(banded, buckets.where("n_nodes > 1"), ["bucket"], "inner")
 
 
-def _cliques(visits: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _cliques(visits: DataFrame, nodes: DataFrame, records: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the nodes of crowded buckets with a consensus, each node in one block of its largest bucket.
 
     All blocks of a group of close copies come to the same consensus, and so make up one clique.
@@ -100,8 +99,7 @@ def _cliques(visits: DataFrame, nodes: DataFrame, texts: DataFrame, similarity:
     blocks = homes.groupBy("bucket").agg(F.expr(f"ceil(sum(weight) / {_BLOCK_SHINGLES}) AS blocks"))
     dealt = lookup(homes, blocks, ["bucket"], "inner").join(nodes.select("row", "copies"), "row")
     dealt = settle(dealt.selectExpr("row", "copies", "xxhash64(bucket, pmod(xxhash64(row), blocks)) AS block"))
-    with_texts = texts.join(broadcast_if_few(dealt), "row")
-    return tally_cliques(map_groups(with_texts, "block", partial(_centre, similarity), _CENTRES))
+    return tally_cliques(map_groups(with_texts(dealt, records), "block", partial(_centre, similarity), _CENTRES))
 
 
 def _centre(similarity: Similarity, nodes: pa.RecordBatch) -> Columns:

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.lookups import BROADCAST_ROWS
 from starloom.operators.ordering import number_rows
 from starloom.operators.staging import checkpoint, scratch_path
 
@@ -39,6 +40,14 @@ def keyed_texts(records: DataFrame) -> DataFrame:
     return records.selectExpr("row", "coalesce(record.text, '') AS text")
 
 
+def with_texts(materialized: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the ``text`` of each ``row``. If a count shows that few are wanted, the other texts are not shuffled."""
+    texts = keyed_texts(records)
+    if materialized.count() <= BROADCAST_ROWS:
+        texts = texts.join(materialized.select("row").hint("broadcast"), "row", "left_semi")
+    return materialized.join(texts, "row")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows``, and free the shuffle files behind them at once."""
     with _as_one_pass(rows.sparkSession):

@@ -32,6 +32,7 @@ from starloom.operators.lookups import lookup
 BLOCK_NODES = 1024
 
 _BLOCK_SHINGLES = 500_000
+_LIGHT_BLOCK_SHINGLES = _BLOCK_SHINGLES // 8
 _PAIRS_AT_ONCE = 500_000
 _SKETCHES = "row long, id long, digest binary, size long, signature binary"
 _CENTRES = "row long, copies long, centre binary"
@@ -66,7 +67,7 @@ def _groups(records: DataFrame, similarity: Similarity, block_nodes: int) -> Dat
         nodes = sketches.where("size > 0").join(members.where("row = node").select("row", "copies"), "row")
         visits = scratch.enter_context(temporary(_visits(nodes, similarity.bands, block_nodes)))
         cliques = _cliques(visits, nodes, records, similarity)
-        seats = seat_visits(visits, cliques, _BLOCK_SHINGLES).join(nodes, "row")
+        seats = seat_visits(visits, cliques, _BLOCK_SHINGLES, light_weight=_LIGHT_BLOCK_SHINGLES).join(nodes, "row")
         seats = seats.select("tile", "band", "side", "row", "clique", "copies", "size", "signature")
         promising = scratch.enter_context(temporary(map_groups(seats, "tile", partial(_screen, similarity), _SEATS)))
         verified = map_groups(with_texts(promising, records), "tile", partial(_verify, similarity), TALLIES)
@@ -84,7 +85,7 @@ def _visits(nodes: DataFrame, bands: int, block_nodes: int) -> DataFrame:
     keys = ", ".join(f"xxhash64({band}, substring(signature, {8 * band + 1}, 8))" for band in range(bands))
     weight = f"int(least(greatest(size, {_BLOCK_SHINGLES // block_nodes}), {_BLOCK_SHINGLES})) AS weight"
     banded = nodes.selectExpr("row", weight, f"posexplode(array({keys})) AS (band, bucket)")
-    is_crowded = F.expr(f"sum(weight) > {_BLOCK_SHINGLES} AS is_crowded")
+    is_crowded = F.expr(f"sum(weight) > {_LIGHT_BLOCK_SHINGLES} AS is_crowded")
     buckets = banded.groupBy("bucket").agg(F.expr("count(*) AS n_nodes"), is_crowded)
     return lookup(banded, buckets.where("n_nodes > 1"), ["bucket"], "inner")
 

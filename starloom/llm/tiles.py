@@ -8,11 +8,14 @@ blocks of its own, which meet the other blocks but not each other. So a group of
 work in proportion to its size, not to its square.
 """
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import settle
 from starloom.operators.lookups import broadcast_if_few, lookup
+from starloom.operators.staging import shuffle_partitions
 
 
 def tally_cliques(nodes: DataFrame) -> DataFrame:
@@ -23,17 +26,22 @@ def tally_cliques(nodes: DataFrame) -> DataFrame:
     return settle(joined.selectExpr("row AS node", "all_copies - copies AS n_links", "root"))
 
 
-def seat_visits(visits: DataFrame, cliques: DataFrame, block_weight: int, two_sided: bool = False) -> DataFrame:
+def seat_visits(
+    visits: DataFrame, cliques: DataFrame, block_weight: int, two_sided: bool = False, light_weight: int | None = None
+) -> DataFrame:
     """Repeat each visit of a ``row`` to a ``bucket`` for every ``tile`` in which it has a seat.
 
     A visit's integer ``weight`` must not exceed ``block_weight``. If buckets are ``two_sided``, the
     visits that ``is_member`` meet only those that are not. A seat's ``side`` is -1 or 1 where two blocks
     meet, and 0 within one block. Seats with equal ``clique`` are linked already, and must not be compared.
+
+    A bucket with fewer tiles than a shuffle has tasks is cut into lighter blocks, down to ``light_weight``.
     """
+    light_weight = light_weight or block_weight
     roots = broadcast_if_few(cliques.selectExpr("node AS row", "root"))
     visits = visits.join(roots, "row", "left")
     weights = visits.where("root IS NOT NULL").groupBy("bucket", "root").agg(F.expr("sum(weight) AS weight"))
-    heaviest = weights.where(f"weight > {block_weight}").groupBy("bucket")
+    heaviest = weights.where(f"weight > {light_weight}").groupBy("bucket")
     heaviest = settle(heaviest.agg(F.expr("max_by(root, (weight, root)) AS heaviest")))
 
     # A bucket has four kinds of blocks: for each of its sides, those of loose nodes and those of the clique.
@@ -41,8 +49,10 @@ def seat_visits(visits: DataFrame, cliques: DataFrame, block_weight: int, two_si
     sorted_out = lookup(visits, broadcast_if_few(heaviest), ["bucket"]).selectExpr(
         "*", "coalesce(root = heaviest, false) AS is_spared", f"2 * {role} + int(is_spared) AS kind"
     )
-    counts = ", ".join(f"ceil(sum(if(kind = {kind}, weight, 0)) / {block_weight})" for kind in range(4))
-    blocks = sorted_out.groupBy("bucket").agg(F.expr(f"array({counts}) AS blocks"))
+    enough = isqrt(2 * shuffle_partitions(visits.sparkSession))
+    totals = [f"sum(if(kind = {kind}, weight, 0))" for kind in range(4)]
+    counts = [f"ceil(greatest({total} / {block_weight}, least({total} / {light_weight}, {enough})))" for total in totals]
+    blocks = sorted_out.groupBy("bucket").agg(F.expr(f"array({', '.join(counts)}) AS blocks"))
     dealt = lookup(sorted_out, blocks, ["bucket"], "inner").selectExpr(
         "*",
         f"if(is_spared, blocks[2 * {role}], 0) + pmod(xxhash64(row), blocks[kind]) AS block",

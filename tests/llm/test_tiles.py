@@ -12,11 +12,11 @@ def crowd(spark, n_nodes: int, centre: str):
     return nodes.selectExpr("row", "7 AS bucket", "1 AS weight", "row % 3 = 0 AS is_member"), tally_cliques(nodes)
 
 
-@pytest.mark.parametrize("two_sided", [False, True])
-def test_each_undecided_pair_meets_in_exactly_one_tile(spark, two_sided):
+@pytest.mark.parametrize("two_sided, light_weight", [(False, None), (True, None), (False, 2)])
+def test_each_undecided_pair_meets_in_exactly_one_tile(spark, two_sided, light_weight):
     visits, cliques = crowd(spark, 90, "CASE WHEN id < 50 THEN 0 WHEN id < 70 THEN 1 END")
     tiles = defaultdict(list)
-    for seat in seat_visits(visits, cliques, 8, two_sided).orderBy("row").collect():
+    for seat in seat_visits(visits, cliques, 8, two_sided, light_weight).orderBy("row").collect():
         tiles[seat.tile].append(seat)
     met = Counter(
         (a.row, b.row)
@@ -32,3 +32,11 @@ def test_the_seats_of_a_clique_grow_with_its_size_not_its_square(spark):
     visits, cliques = crowd(spark, 20_005, "if(id < 20000, 0, NULL)")
     assert cliques.groupBy("n_links", "root").count().collect() == [(19_999, 0, 20_000)]
     assert seat_visits(visits, cliques, 100).count() == 20_000 + 5 * 201
+
+
+@pytest.mark.parametrize("tasks, n_tiles", [(2, 3), (50, 55), (1000, 210)])
+def test_more_tasks_share_a_bucket_down_to_the_light_weight(spark, configured, tasks, n_tiles):
+    visits, cliques = crowd(spark, 1000, "int(NULL)")
+    with configured({"spark.sql.shuffle.partitions": str(tasks)}):
+        seats = seat_visits(visits, cliques, 1000, light_weight=50)
+    assert seats.select("tile").distinct().count() == n_tiles

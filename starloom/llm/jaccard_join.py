@@ -33,6 +33,8 @@ BLOCK_NODES = 1024
 
 _BLOCK_SHINGLES = 500_000
 _LIGHT_BLOCK_SHINGLES = _BLOCK_SHINGLES // 8
+# Enough close copies for their majority to be that of the whole group.
+_CONSENSUS_NODES = 32
 _PAIRS_AT_ONCE = 500_000
 _SKETCHES = "row long, id long, digest binary, size long, signature binary"
 _CENTRES = "row long, copies long, centre binary"
@@ -97,7 +99,8 @@ def _cliques(visits: DataFrame, nodes: DataFrame, records: DataFrame, similarity
     """
     largest = F.expr("max_by(bucket, (n_nodes, bucket)) AS bucket")
     homes = settle(visits.where("is_crowded").groupBy("row", "weight").agg(largest))
-    blocks = homes.groupBy("bucket").agg(F.expr(f"ceil(sum(weight) / {_BLOCK_SHINGLES}) AS blocks"))
+    n_blocks = f"ceil(greatest(count(*) / {_CONSENSUS_NODES}, sum(weight) / {_BLOCK_SHINGLES}))"
+    blocks = homes.groupBy("bucket").agg(F.expr(f"{n_blocks} AS blocks"))
     dealt = lookup(homes, blocks, ["bucket"], "inner").join(nodes.select("row", "copies"), "row")
     dealt = settle(dealt.selectExpr("row", "copies", "xxhash64(bucket, pmod(xxhash64(row), blocks)) AS block"))
     return tally_cliques(map_groups(with_texts(dealt, records), "block", partial(_centre, similarity), _CENTRES))

@@ -27,7 +27,7 @@ from starloom.llm.tables import keyed, settle, temporary, with_texts
 from starloom.llm.tasks import Columns, map_groups, map_slices, numbers
 from starloom.llm.text import to_bytes
 from starloom.llm.tiles import seat_visits, tally_cliques
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import join_side, lookup
 
 BLOCK_NODES = 1024
 
@@ -58,7 +58,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The rows of ``documents`` that ``jaccard_join`` keeps, with all their columns."""
     records = keyed(documents, "doc_id", "text")
     dropped = _groups(records, similarity, BLOCK_NODES).where("NOT is_first")
-    return records.join(dropped, "row", "left_anti").select("record.*")
+    return records.join(join_side(dropped.select("row")), "row", "left_anti").select("record.*")
 
 
 def _groups(records: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:

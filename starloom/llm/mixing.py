@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.tables import keyed, settle
 from starloom.llm.text import WORD
-from starloom.operators.lookups import broadcast_if_few, lookup
+from starloom.operators.lookups import broadcast_if_few, join_side, lookup
 from starloom.operators.ordering import number_rows, running_totals
 
 # The share of a text's bytes that is not markup or shouting: a cheap stand-in for a quality score.
@@ -62,7 +62,7 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
 def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """The mixed corpus: each row of ``documents`` as often as ``plan_mix`` takes it."""
     records = keyed(documents, "doc_id", "source", "text")
-    taken = records.join(_plan(records, mix).where("copies > 0").select("row", "copies"), "row")
+    taken = records.join(join_side(_plan(records, mix).where("copies > 0").select("row", "copies")), "row")
     return taken.selectExpr("record", "explode(sequence(1, copies))").select("record.*")
 
 

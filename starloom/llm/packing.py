@@ -21,6 +21,9 @@ from starloom.llm.tokenizing import TOKEN_ID, load_tokenizer
 from starloom.operators.lookups import BROADCAST_ROWS
 from starloom.operators.ordering import number_rows
 
+# Encoding takes many times a text's bytes, on top of the tokenizer that the worker holds.
+_ENCODED_BYTES = 1 << 20
+
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise documents, end each with ``end_id``, and cut only those above ``capacity``.
@@ -31,7 +34,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_slices(texts, partial(_cut, tokenizer_path, capacity, end_id), schema)
+    return map_slices(texts, partial(_cut, tokenizer_path, capacity, end_id), schema, _ENCODED_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

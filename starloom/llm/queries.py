@@ -1,8 +1,5 @@
 """The corpus operators with their production settings, over the tables of a data folder."""
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import (
@@ -18,7 +15,6 @@ from starloom.llm import (
     token_counts,
     toxicity,
 )
-from starloom.llm.tasks import Columns, map_slices
 from starloom.llm.tokenizing import tokenizer_file
 from starloom.llm.vocabulary import encode_corpus
 
@@ -49,7 +45,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> quality.QualityRules:
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document is packed, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(documents, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    digests = map_slices(pieces, _digest_ids, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    digests = pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
     return packing.pack_pieces(digests, SEQUENCE_TOKENS)
 
 
@@ -128,7 +124,3 @@ def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
-
-
-def _digest_ids(pieces: pa.RecordBatch) -> Columns:
-    return [*pieces.drop_columns("ids").columns, [zlib.crc32(ids) for ids in pieces["ids"].to_pylist()]]

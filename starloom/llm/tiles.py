@@ -51,7 +51,9 @@ def seat_visits(
     )
     enough = isqrt(2 * shuffle_partitions(visits.sparkSession))
     totals = [f"sum(if(kind = {kind}, weight, 0))" for kind in range(4)]
-    counts = [f"ceil(greatest({total} / {block_weight}, least({total} / {light_weight}, {enough})))" for total in totals]
+    counts = [
+        f"ceil(greatest({total} / {block_weight}, least({total} / {light_weight}, {enough})))" for total in totals
+    ]
     blocks = sorted_out.groupBy("bucket").agg(F.expr(f"array({', '.join(counts)}) AS blocks"))
     dealt = lookup(sorted_out, blocks, ["bucket"], "inner").selectExpr(
         "*",

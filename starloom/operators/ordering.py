@@ -10,11 +10,12 @@ checkpointed first. The operators therefore run at once, and their results are c
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.staging import checkpoint
+from starloom.operators.staging import measured_checkpoint
 
 Order = Sequence[str | Column]
 
@@ -23,19 +24,25 @@ _RANGE = "int(shiftright(_slot, 33))"
 _PLACE_IN_RANGE = f"(_slot & {2**33 - 1})"
 
 
-def _sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(ranges.selectExpr("*", "monotonically_increasing_id() AS _slot"))
+class _Carry(NamedTuple):
+    sql: str
+    type: str
 
 
-def _total_of_earlier_ranges(ranges: DataFrame, amount: str, total_type: str) -> str:
-    """SQL for the sum of ``amount`` over all ranges before a row's own."""
-    if ranges._jdf.queryExecution().toRdd().getNumPartitions() <= 1:
-        return f"CAST(0 AS {total_type})"
-    totals = dict(ranges.groupBy(F.expr(_RANGE)).agg(F.expr(f"sum({amount})")).collect())
-    in_order = (totals.get(index) or 0 for index in range(max(totals, default=0)))
-    offsets = ",".join(str(offset) for offset in accumulate(in_order, initial=0))
-    return f"CAST(split('{offsets}', ',') AS array<{total_type}>)[{_RANGE}]"
+def _sort_into_ranges(rows: DataFrame, order: Order, amounts: Sequence[str]) -> tuple[DataFrame, list[_Carry]]:
+    """The sorted rows with their ``_slot``, and what the ranges before a row's own carry of each amount."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    slotted = ranges.selectExpr("*", "monotonically_increasing_id() AS _slot")
+    ranges, last_range = measured_checkpoint(slotted, f"max({_RANGE})")
+    sums = ranges.groupBy(F.expr(_RANGE)).agg(*(F.expr(f"coalesce(sum({amount}), 0)") for amount in amounts))
+    totals = {index: figures for index, *figures in sums.collect()} if last_range else {}
+    carries = []
+    for place, (_, total_type) in enumerate(sums.dtypes[1:]):
+        in_order = (totals[index][place] if index in totals else 0 for index in range(last_range))
+        offsets = ",".join(map(str, accumulate(in_order, initial=0)))
+        carried = f"CAST(split('{offsets}', ',') AS array<{total_type}>)[{_RANGE}]" if last_range else "0"
+        carries.append(_Carry(carried, total_type))
+    return ranges, carries
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
@@ -43,22 +50,19 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
 
     The numbers are repeatable whenever ``order`` leaves no ties.
     """
-    ranges = _sort_into_ranges(rows, order)
-    earlier = _total_of_earlier_ranges(ranges, "1", "bigint")
-    number = f"{after}L + {earlier} + {_PLACE_IN_RANGE} + 1"
+    ranges, (carry,) = _sort_into_ranges(rows, order, ["1"])
+    number = f"{after}L + {carry.sql} + {_PLACE_IN_RANGE} + 1"
     return ranges.selectExpr(f"{number} AS {name}", "* EXCEPT (_slot)")
 
 
 def running_totals(rows: DataFrame, order: Order, **amounts: str) -> DataFrame:
     """Add, for each named SQL amount, its sum over all rows up to and including this one."""
-    ranges = _sort_into_ranges(rows, order)
+    ranges, carries = _sort_into_ranges(rows, order, list(amounts.values()))
     so_far = f"OVER (PARTITION BY {_RANGE} ORDER BY _slot ROWS UNBOUNDED PRECEDING)"
-    totals = []
-    for name, amount in amounts.items():
-        ((_, total_type),) = ranges.selectExpr(f"sum({amount})").dtypes
-        earlier = _total_of_earlier_ranges(ranges, amount, total_type)
-        total = f"{earlier} + coalesce(sum({amount}) {so_far}, 0)"
-        totals.append(f"CAST({total} AS {total_type}) AS {name}")
+    totals = [
+        f"CAST({carry.sql} + coalesce(sum({amount}) {so_far}, 0) AS {carry.type}) AS {name}"
+        for (name, amount), carry in zip(amounts.items(), carries, strict=True)
+    ]
     return ranges.selectExpr("* EXCEPT (_slot)", *totals)
 
 

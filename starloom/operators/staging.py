@@ -47,11 +47,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     """A ``checkpoint`` and its number of rows, which are counted on the way."""
+    return measured_checkpoint(rows, "count(*)")
+
+
+def measured_checkpoint(rows: DataFrame, measure: str) -> tuple[DataFrame, int]:
+    """A ``checkpoint`` and an integer SQL aggregate of its rows, which is taken on the way. Null counts as 0."""
+    figure = F.expr(f"bigint(coalesce({measure}, 0))")
     # Not an Observation: in Spark 4.1, using one keeps the session's ML models from being serialized.
-    observed = rows.observe("counted", F.count("*"))
+    observed = rows.observe("measured", figure)
     kept = checkpoint(observed)
-    metrics = observed._jdf.queryExecution().observedMetrics().get("counted")
-    return kept, metrics.get().getLong(0) if metrics.isDefined() else kept.count()
+    metrics = observed._jdf.queryExecution().observedMetrics().get("measured")
+    return kept, metrics.get().getLong(0) if metrics.isDefined() else kept.select(figure).first()[0]
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -46,6 +46,14 @@ def test_running_totals_carry_across_ranges(spark):
     assert tuples(totals) == list(enumerate(accumulate(amount or 0 for amount in reversed(amounts)), 1))
 
 
+@pytest.mark.parametrize("size", [0, 1, 300])
+def test_totals_and_numbers_hold_when_the_ranges_are_merged(spark, configured, size):
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        numbered = number_rows(spark.range(size, numPartitions=3), ["id"], "place")
+        totals = running_totals(numbered, ["id"], total="id", nothing="int(NULL)")
+    assert tuples(totals) == [(n + 1, n, n * (n + 1) // 2, 0) for n in range(size)]
+
+
 def test_first_and_last_take_a_whole_row_even_with_nulls(spark):
     rows = frame(spark, "key string, at int, a string, b string", [("k", 2, "x", None), ("k", 1, None, "y")])
     assert tuples(first_per_key(rows, ["key"], ["at"], ["a", "b"])) == [("k", None, "y")]

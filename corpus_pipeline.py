@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return documents with the columns that they were given. An empty table stays empty.
+the last return documents with the columns that they were given, whatever their names. Each takes
+texts of any length, and nulls in any column. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,36 @@ from starloom.llm.tables import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or mostly boilerplate."""
+    """Drop texts that are null, empty, short, repetitive or mostly boilerplate. Repeated rows fare alike."""
     return drop_low_quality(docs, queries.quality_rules(spark, sf_dir))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of exact and near copies. Texts without words stay."""
+    """Keep one row, with the least id, of each group of exact and near copies.
+
+    Repeated rows are copies, and null ids come last. Null texts and those without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred before, and drop documents of which that leaves nothing."""
+    """Cut passages that occurred before, and drop documents of which that leaves nothing.
+
+    Null ids come last, and of repeated rows one is the first. Null texts and those under 100 bytes all stay.
+    """
     return drop_repeated_passages(docs, queries.REPEAT_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources, null being one, meet their weights."""
+    """Repeat or leave out documents so that sources, null being one, meet their weights.
+
+    Null and empty texts cost no words, and repeated rows are drawn separately.
+    """
     return mix_documents(docs, queries.MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence."""
+    """Place every piece of every row, repeats included, in a sequence. A null or empty text is one end id."""
     return queries.packing_manifest(docs)
 
 

@@ -58,7 +58,8 @@ def link_embeddings(
     of pairs right at the threshold; all rows are indexed and all search.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing.
-    Vectors of different lengths never link, repeated rows always do, and null ids come last.
+    Vectors of different lengths never link, repeated rows always do, and null ids come last. Other
+    columns are ignored, and an empty table gives no rows.
     """
     records = keyed(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
     vectors = records.selectExpr("row", "bigint(record.vec_id) AS id", "record.embedding AS vector")

@@ -49,6 +49,8 @@ def jaccard_join(
     ``n_links`` counts the other rows that are alike, ``class_id`` is the least id reachable by such
     links, and exactly one row of each class is ``kept``, one with that id. Words compare exactly.
     A text without words links with nothing; repeated rows link with each other; null ids come last.
+    Long texts are compared whole, and a pair right at the threshold is alike. Other columns are
+    ignored, and an empty table gives no rows.
     """
     groups = _groups(keyed(documents.select("doc_id", "text"), "doc_id", "text"), similarity, block_nodes)
     return groups.selectExpr("id AS doc_id", "first_id AS class_id", "n_links", "is_first AS kept")

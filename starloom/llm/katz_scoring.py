@@ -31,8 +31,9 @@ def score_corpus(model: KatzModel, corpus: Corpus, passes: int = 3) -> DataFrame
 
     The columns are ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (log10
     probability under add-one unigrams) and ``score`` (under the model). A null or empty text is
-    one end token, and repeated rows are each scored. The shards are consulted in ``passes`` turns,
-    which divides the shuffle space needed at a time.
+    one end token, and a long one is scored whole. Repeated rows and null ids are each scored, other
+    columns are ignored, and an empty corpus gives no rows. The shards are consulted in ``passes``
+    turns, which divides the shuffle space needed at a time.
     """
     layout = model.parameters.layout
     (n_tokens,) = corpus.slices.selectExpr("coalesce(sum(n_tokens), 0)").first()

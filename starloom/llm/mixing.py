@@ -54,7 +54,8 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     The columns are ``doc_id``, ``size`` in words, ``source_size``, the source's ``target``, the
     words ``taken``, ``copies`` and ``source``. Documents are taken whole, so a source misses its
     target by at most half of the first document that does not fit. A null source is one of its own,
-    a null text has size 0, and repeated rows are separate documents. Reruns agree.
+    a null or empty text has size 0, and repeated rows are separate documents. Equal keys go by id,
+    nulls last, so reruns agree. Only ``mix.quality`` sees other columns, and an empty table gives no rows.
     """
     return _plan(keyed(documents, "doc_id", "source", "text"), mix).drop("row")
 

@@ -30,7 +30,8 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     One row per piece: ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it),
     ``length`` and ``ids`` as little-endian unsigned 32-bit integers. All pieces of a document but
-    its first are full. A null or empty text is the end id alone; repeated rows are each cut.
+    its first are full, however long it is. A null or empty text is the end id alone, a null id stays
+    null, and repeated rows are each cut. Other columns are ignored, and no documents give no pieces.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -41,7 +42,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there, which leaves no gaps.
 
     Pieces of equal length are placed in the order of ``doc_id`` and ``piece``, so reruns agree.
-    Other columns are carried along; ones named like the two results are replaced.
+    Other columns are carried along; ones named like the two results are replaced. No pieces give no rows.
     """
     records = pieces.drop("sequence_id", "offset").selectExpr("length", "doc_id", "piece", "struct(*) AS record")
     with temporary(records) as stored:

@@ -53,7 +53,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules) -> DataFrame:
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (see
     ``line_features``). ``base_failed`` says that it has too few words or repeats too many, ``is_content``
     labels each line that has a word, ``content_share`` weighs those labels by characters, and ``kept``
-    is the verdict. Null and empty texts have no words, and so fail. Each row is judged alone.
+    is the verdict; a figure right at its limit passes. Null and empty texts have no words, and so fail.
+    Each row is judged alone and whole, whatever its id or length. Other columns are ignored, and an
+    empty table gives no rows.
     """
     verdict = text_function(rules.judge, _VERDICT).alias("verdict")
     return documents.select("doc_id", verdict).select("doc_id", "verdict.*")

@@ -69,8 +69,9 @@ def remove_repeats(
     Spans are maximal runs of removed UTF-8 bytes, from ``start`` up to ``end``. A window is earlier if
     its document has a smaller id, or if it starts earlier in the same document, overlaps included.
     Windows never cross documents, and are judged on the input. Null ids come last, and of rows with
-    one id any one is the earlier. Null texts are empty. The index files go below ``work_folder``, by
-    default the shared folder, which PyArrow must be able to write to.
+    one id any one is the earlier. Null texts are empty, and long ones are searched whole. Other columns
+    are ignored, and an empty table gives no rows. The index files go below ``work_folder``, by default
+    the shared folder, which PyArrow must be able to write to.
     """
     records = keyed(documents.select("doc_id", "text"), "doc_id", "text")
     marked = _with_spans(records, window, work_folder, group_fragments)

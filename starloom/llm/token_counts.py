@@ -35,7 +35,8 @@ def count_tokens(
     """One row per document: ``doc_id``, its ``n_bytes`` in UTF-8 and its ``n_tokens``.
 
     The counts are those of encoding each text in one piece, whatever the chunk size. Null and empty
-    texts have no tokens, and repeated rows each get their own.
+    texts have no tokens. Repeated rows and null ids each get a row, other columns are ignored, and an
+    empty table gives no rows.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")

@@ -82,7 +82,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: ``doc_id`` and a ``score`` from 0 to 1 that depends on its text alone.
 
-    Null and empty texts get the model's leak. Each row is judged alone, so nothing is shuffled.
+    Null and empty texts get the model's leak, and long ones are scored whole. Each row is judged alone,
+    whatever its id, so nothing is shuffled. Other columns are ignored, and an empty table gives no rows.
     """
     return documents.select("doc_id", text_function(model.score, "double").alias("score"))
 

@@ -3,10 +3,10 @@
 A licence is usually a small part of a document, so templates are compared with its passages. For
 bags of bigrams A and T, Dice is 2 |A ∩ T| / (|A| + |T|). To reach t, a passage must have between
 t / (2 - t) and (2 - t) / t times the template's bigrams, and share at least the former number. The
-lower bound rules out nearly all templates for a document at once; the upper one ends each passage.
+lower bound rules out nearly all templates for a document at once, and then most starts of a passage;
+the upper one ends each passage. What is left is compared template by template, for a whole batch of texts.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,12 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import distinct, find, offsets_of, owners, ranges, sum_by_key
+from starloom.llm.arrays import distinct, even_parts, find, offsets_of, owners, ranges, run_offsets, sum_by_key
 from starloom.llm.license_templates import TEMPLATES, Template
 from starloom.llm.tasks import text_function
 from starloom.llm.text import Words, split_words
 
 _ROUNDING = 1e-9
+_PASSAGES_AT_ONCE = 1 << 16
 _MATCHES = "array<struct<license: string, dice: double, first_word: long, n_words: long>>"
 
 
@@ -35,9 +36,10 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     """One row per document: ``doc_id``, its main ``license`` with its ``dice``, and all ``matches``.
 
     Matches are passages, in normalised words, that reach ``threshold`` with a template. Where they
-    overlap, the highest coefficient wins, then the longest. They are listed longest first, and the
-    first is the main one. Texts without any, null and empty ones too, get nulls and an empty list.
-    Each row is judged alone, so nothing is shuffled.
+    overlap, the highest coefficient wins, then the longest, the earliest and the first by name. They are
+    listed longest first, and the first is the main one. Texts without any, null and empty ones too,
+    get nulls and an empty list; long ones are searched whole. Each row is judged alone, whatever its
+    id, so nothing is shuffled. Other columns are ignored, and an empty table gives no rows.
     """
     matches = text_function(TemplateIndex(templates, threshold).scan, _MATCHES).alias("matches")
     return documents.select("doc_id", matches).selectExpr(
@@ -63,25 +65,20 @@ class TemplateIndex:
         self._threshold = threshold
         self._licenses = [template.license for template in templates]
         words = normalised_words(pa.array([template.text for template in templates], pa.string()))
-        self._vocabulary = words.vocabulary.unique()
+        key_words = normalised_words(pa.array([template.key_words for template in templates], pa.string()))
+        self._vocabulary = pa.concat_arrays([words.vocabulary, key_words.vocabulary]).unique()
+        self._key_words = np.split(self._numbered(key_words), key_words.offsets[1:-1])
         self._sizes = np.maximum(words.counts - 1, 0)
         self._least_shared = self._sizes * threshold / (2 - threshold) - _ROUNDING
-        self._longest_passage = self._sizes * (2 - threshold) / threshold + _ROUNDING
+        self._longest_passage = (self._sizes * (2 - threshold) / threshold + _ROUNDING).astype(np.int64)
 
         places, keys = self._bigram_keys(self._numbered(words), words.offsets)
         self._bigrams, bigram = distinct(keys)
         holder = owners(words.offsets)[places]
-        postings, self._times = sum_by_key(bigram * len(templates) + holder, np.ones_like(bigram))
-        posted_bigram, self._holder = np.divmod(postings, len(templates))
+        self._posted, self._times = sum_by_key(bigram * len(templates) + holder, np.ones_like(bigram))
+        posted_bigram, self._holder = np.divmod(self._posted, len(templates))
         self._postings = offsets_of(np.bincount(posted_bigram))
 
-        key_words = normalised_words(pa.array([template.key_words for template in templates], pa.string()))
-        self._key_words = [set(part.tolist()) for part in np.split(self._numbered(key_words), key_words.offsets[1:-1])]
-        self._bags = [
-            dict(zip(posted_bigram[self._holder == template].tolist(), self._times[self._holder == template].tolist()))
-            for template in range(len(templates))
-        ]
-
     def scan(self, texts: pa.Array) -> list[list[Match]]:
         words = normalised_words(texts)
         numbers = self._numbered(words)
@@ -89,13 +86,19 @@ class TemplateIndex:
         bigrams = find(self._bigrams, keys)
         places, bigrams = places[bigrams >= 0], bigrams[bigrams >= 0]
         hits = np.searchsorted(places, words.offsets)
+        marked = np.flatnonzero(np.isin(numbers, np.concatenate(self._key_words)))
+        marks = numbers[marked]
 
         passages = [[] for _ in range(len(texts))]
-        for text, template in zip(*self._candidates(owners(hits), bigrams)):
-            start, own = words.offsets[text], slice(hits[text], hits[text + 1])
-            in_text = zip((places[own] - start).tolist(), bigrams[own].tolist())
-            shared = [(place, bigram) for place, bigram in in_text if bigram in self._bags[template]]
-            passages[text] += self._passages(template, shared, numbers[start : words.offsets[text + 1]])
+        texts_to_try, templates_to_try = self._candidates(owners(hits), bigrams)
+        for template in np.unique(templates_to_try):
+            tried = texts_to_try[templates_to_try == template]
+            own = ranges(hits[tried], hits[tried + 1] - hits[tried])
+            postings = find(self._posted, bigrams[own] * len(self._licenses) + template)
+            shared, postings = places[own[postings >= 0]], postings[postings >= 0]
+            key_places = [marked[marks == word] for word in self._key_words[template]]
+            for text, *figures in self._passages(template, shared, postings, key_places, words.offsets):
+                passages[text].append(Match(self._licenses[template], *figures))
         return list(map(_without_overlaps, passages))
 
     def _numbered(self, words: Words) -> np.ndarray:
@@ -120,23 +123,45 @@ class TemplateIndex:
         text, template = np.divmod(pairs, len(self._licenses))
         return text[shared >= self._least_shared[template]], template[shared >= self._least_shared[template]]
 
-    def _passages(self, template: int, shared: list[tuple[int, int]], numbers: np.ndarray) -> Iterator[Match]:
-        """The best passage from each start. It is enough to start and end at ``shared`` bigrams."""
-        bag, size, longest = self._bags[template], int(self._sizes[template]), float(self._longest_passage[template])
-        for at, (first, _) in enumerate(shared):
-            seen, overlap, best = Counter(), 0, None
-            for place, bigram in shared[at : at + int(longest)]:
-                length = place - first + 1
-                if length > longest:
-                    break
-                seen[bigram] += 1
-                overlap += seen[bigram] <= bag[bigram]
-                dice = 2 * overlap / (length + size)
-                if dice >= self._threshold and (best is None or dice >= best.dice):
-                    if self._key_words[template].issubset(numbers[first : place + 2].tolist()):
-                        best = Match(self._licenses[template], dice, first, length + 1)
-            if best:
-                yield best
+    def _passages(
+        self, template: int, places: np.ndarray, postings: np.ndarray, key_places: list[np.ndarray], offsets: np.ndarray
+    ) -> Iterator[tuple[int, float, int, int]]:
+        """The text, Dice, first word and words of the best passage from each start, if it reaches the threshold.
+
+        It is enough to start and end at the ``places`` of bigrams that the template has too.
+        """
+        text = np.searchsorted(offsets, places, "right") - 1
+        stop = np.minimum(places + self._longest_passage[template], offsets[text + 1])
+        n_ends = np.searchsorted(places, stop) - np.arange(len(places))
+        starts = np.flatnonzero(n_ends >= self._least_shared[template])
+        # A bigram adds nothing to a passage that already holds it as often as the template does.
+        surplus_up_to = _earlier_occurrence(postings, self._times[postings])
+        last_key_word = places
+        for found in key_places:
+            last_key_word = np.maximum(last_key_word, np.append(found, offsets[-1])[np.searchsorted(found, places)])
+
+        for part in even_parts(n_ends[starts], _PASSAGES_AT_ONCE):
+            counts = n_ends[starts[part]]
+            first, last, lists = np.repeat(starts[part], counts), ranges(starts[part], counts), offsets_of(counts)[:-1]
+            running = offsets_of(first > surplus_up_to[last])
+            overlap, length = running[1:] - np.repeat(running[lists], counts), places[last] - places[first] + 1
+            dice = np.where(last_key_word[first] <= places[last] + 1, 2 * overlap / (length + self._sizes[template]), 0)
+            wanted = np.maximum(np.maximum.reduceat(dice, lists), self._threshold)
+            tied = np.flatnonzero(dice >= np.repeat(wanted, counts))
+            best = tied[run_offsets(first[tied])[1:] - 1]
+            start = first[best]
+            columns = text[start], dice[best], places[start] - offsets[text[start]], length[best] + 1
+            yield from zip(*(column.tolist() for column in columns))
+
+
+def _earlier_occurrence(values: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each value, the place of the equal one that lies its number of ``steps`` back among them, or -1."""
+    order = np.argsort(values, kind="stable")
+    back = np.arange(len(values)) - steps[order]
+    other = order[np.maximum(back, 0)]
+    places = np.empty(len(values), np.int64)
+    places[order] = np.where((back >= 0) & (values[other] == values[order]), other, -1)
+    return places
 
 
 def _without_overlaps(passages: list[Match]) -> list[Match]:

@@ -28,6 +28,25 @@ def test_size_bounds_never_prune_the_best_passage(words, templates, threshold):
     assert max((match.dice for match in found), default=None) == (best if best >= threshold else None)
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(WORD_LISTS, min_size=1, max_size=4), WORD_LISTS, st.sampled_from(["", "a", "b d", "absent"]))
+def test_matches_state_their_true_dice_hold_the_key_words_and_ignore_other_texts(texts, template, key_words):
+    index = TemplateIndex([Template("example", " ".join(template), key_words)], 0.5)
+    together = index.scan(pa.array(map(" ".join, texts)))
+    assert together == [index.scan(pa.array([" ".join(words)]))[0] for words in texts]
+    for words, matches in zip(texts, together, strict=True):
+        for match in matches:
+            passage = words[match.first_word : match.first_word + match.n_words]
+            assert match.dice == dice(passage, template) and set(key_words.split()) <= set(passage)
+
+
+def test_each_of_many_whole_licences_in_one_text_is_found():
+    bundled = TEMPLATES[:7] * 200
+    (matches,) = TemplateIndex(TEMPLATES, 0.8).scan(pa.array(["\nPackage\n".join(each.text for each in bundled)]))
+    in_turn = sorted(matches, key=lambda match: match.first_word)
+    assert [match[:2] for match in in_turn] == [(each.license, 1) for each in bundled]
+
+
 def test_every_template_is_told_from_all_others():
     found = TemplateIndex(TEMPLATES, 0.8).scan(pa.array([template.text for template in TEMPLATES]))
     for template, matches in zip(TEMPLATES, found, strict=True):

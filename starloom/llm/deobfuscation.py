@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.llm.arrays import even_parts, list_sums, offsets_of, owners, ranges, run_offsets, to_lists
+from starloom.llm.arrays import even_parts, list_sums, offsets_of, owners, ranges, run_offsets, sort_order, to_lists
 from starloom.llm.char_model import CharModel, advance, symbols_of
 from starloom.llm.text import Words, code_points, split_words
 
@@ -34,8 +34,10 @@ _COST_OF_DOUBLING = 5.0
 _COST_IN_PATTERN = 0.2
 
 _SPACED_LETTERS = 3
-# Longer stretches without white space are decoded in parts of this many characters.
-_PART_CHARS = 64
+# Words and runs of spaced-out letters up to this length are decoded exactly. Longer ones are decoded in
+# parts that each see context on both sides, within which competing paths nearly always merge.
+_PART_CHARS = 1024
+_CONTEXT_CHARS = 256
 _CHARS_AT_ONCE = 100_000
 _DROP = -1
 
@@ -118,11 +120,18 @@ def viterbi(model: CharModel, emits: np.ndarray, costs: np.ndarray, offsets: np.
 def _read(model: CharModel, words: pa.Array) -> list[str]:
     points, offsets = code_points(words)
     parts = np.append(np.flatnonzero(ranges(0, np.diff(offsets)) % _PART_CHARS == 0), len(points))
+    word = np.searchsorted(offsets, parts[:-1], "right") - 1
+    view_starts = np.maximum(parts[:-1] - _CONTEXT_CHARS, offsets[word])
+    view_lengths = np.minimum(parts[1:] + _CONTEXT_CHARS, offsets[word + 1]) - view_starts
     emitted = np.empty_like(points)
-    for together in even_parts(np.diff(parts), _CHARS_AT_ONCE):
-        bounds = parts[together.start : together.stop + 1]
-        chars, bounds = slice(bounds[0], bounds[-1]), bounds - bounds[0]
-        emitted[chars] = viterbi(model, *lattice(points[chars], bounds), bounds)
+    # Decoding takes a step for each character of the longest view, so views of like length go together.
+    by_length = sort_order(view_lengths)
+    for together in even_parts(view_lengths[by_length], _CHARS_AT_ONCE):
+        chosen = by_length[together]
+        seen, views = ranges(view_starts[chosen], view_lengths[chosen]), offsets_of(view_lengths[chosen])
+        part = chosen[owners(views)]
+        is_own = (seen >= parts[part]) & (seen < parts[part + 1])
+        emitted[seen[is_own]] = viterbi(model, *lattice(points[seen], views), views)[is_own]
     joined = emitted[emitted != _DROP].astype("<i4").tobytes().decode("utf-32-le")
     cuts = offsets_of(emitted != _DROP)[offsets].tolist()
     return [joined[start:end] for start, end in zip(cuts, cuts[1:])]

@@ -63,6 +63,22 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
     assert total[is_chosen].min() == pytest.approx(total.min())
 
 
+def test_long_spaced_out_runs_read_as_if_decoded_in_one_piece(model):
+    rng = random.Random(20)
+
+    def letters(count):
+        return "".join(filter(str.isalpha, prose(rng, count).lower()))[-count:]
+
+    # The insult lies across a seam between two parts, in every possible way.
+    before = [0, 30, *range(500, 516), *range(1012, 1028)]
+    runs = pa.array([" ".join(f"{letters(count)}blortish{letters(600)}") for count in before])
+    points, offsets = code_points(runs)
+    whole = np.split(viterbi(model.spelling, *lattice(points, offsets), offsets), offsets[1:-1])
+    restored = restore_texts(model.spelling, runs).to_pylist()
+    assert restored == ["".join(map(chr, emitted[emitted >= 0])) for emitted in whole]
+    assert all("blortish" in text for text in restored) and (model.score(runs) >= 0.3).all()
+
+
 def test_held_out_insults_are_caught_in_any_disguise_and_at_any_length(spark, model):
     rng = random.Random(18)
     toxic = [comment(rng, disguise(insult)) for insult in INSULTS for disguise in DISGUISES]

@@ -12,6 +12,15 @@ from tests.support import arrow_table
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int"
 
+# Rows with nulls in all other columns: clean prose under odd ids, partly long and repeated, and hardly any text.
+CLEAN_ROWS = [
+    (doc_id, prose(random.Random(n_words), n_words), None, None, None)
+    for doc_id, n_words in [(1, 30_000), (None, 150), (None, 160), (1, 170), (-(2**62), 180)]
+]
+REPEATED_ROWS = CLEAN_ROWS[:2]
+SHORT_ROWS = [(doc_id, text, None, None, None) for doc_id, text in ODD_ROWS if len(words_of(text)) < 10]
+AWKWARD_ROWS = [*CLEAN_ROWS, *REPEATED_ROWS, *SHORT_ROWS]
+
 
 @pytest.fixture(scope="module")
 def rows():
@@ -50,6 +59,32 @@ def test_each_stage_takes_effect(spark, data_dir, rows):
     assert sum(piece.piece == 0 for piece in packed) == len(mixed)
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        (corpus_pipeline.filter_quality, SHORT_ROWS),
+        (corpus_pipeline.dedup_documents, REPEATED_ROWS),
+        (corpus_pipeline.dedup_passages, REPEATED_ROWS),
+        (corpus_pipeline.mix_sources, []),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, data_dir, stage, dropped):
+    given = documents(spark, AWKWARD_ROWS, SCHEMA)
+    kept = store(stage(spark, given, data_dir))
+    assert kept.dtypes == given.dtypes
+    assert Counter(row[:5] for row in kept.collect()) == Counter(AWKWARD_ROWS) - Counter(dropped)
+
+
+def test_the_last_stage_packs_odd_rows_without_gaps(spark, data_dir):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, AWKWARD_ROWS, SCHEMA), data_dir).collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row[0] for row in AWKWARD_ROWS)
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) == 2048
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     pq.write_table(arrow_table(SCHEMA, []), tmp_path / "documents.parquet")
     pq.write_table(arrow_table(LABELS, []), tmp_path / "labels.parquet")

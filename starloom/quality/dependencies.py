@@ -1,43 +1,103 @@
 """Approximate functional dependencies: how nearly one column determines another."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import count
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql_text import listed, named
 from starloom.model.extract import DATES, REQUIRED_TEXT
+from starloom.operators.staging import measured_checkpoint, stage
+from starloom.quality import pair_counts
 
 DESCRIPTIVE_COLUMNS = (*REQUIRED_TEXT, "postal_code", "supplier_name", *DATES)
 
+# About how many rows a task counts at a time. A value that fills a quarter of that is frequent.
+BLOCK_ROWS = 200_000
+
+# The tasks' code travels with them, so executors need not have the library.
+cloudpickle.register_pickle_by_value(pair_counts)
+
 
 def column_dependencies(rows: DataFrame, columns: Sequence[str] = DESCRIPTIVE_COLUMNS) -> DataFrame:
     """One row per ordered pair of columns, with how many rows break the dependency. Null is a value.
 
     For each value of the determinant, all rows but those of its commonest dependent value would have
-    to go. Each pair of values is counted once and serves both directions. All steps are partial
-    aggregates, so columns with few or very frequent values shrink before they are shuffled.
+    to go. One row per value always stays, so only pairs of values that repeat can add to that: their
+    further rows are the value's gain. All rows count, and all figures are exact.
     """
-    pairs = ", ".join(f"({a} AS a, {b} AS b)" for a, b in combinations(range(len(columns)), 2))
-    together = (
-        rows.groupBy(*named(cells=f"array({', '.join(f'string({column})' for column in columns)})"))
-        .agg(*named(copies="count(*)"))
-        .selectExpr("*", f"inline(array({pairs}))")
-        .groupBy("a", "b", *named(a_value="cells[a]", b_value="cells[b]"))
-        .agg(*named(rows="sum(copies)"))
-    )
+    cells = stage(rows.selectExpr(*(f"string({column}) AS c{a}" for a, column in enumerate(columns))))
+    seed, values, sizes = _coded_values(cells)
     per_value = (
-        together.selectExpr("stack(2, a, b, a_value, b, a, b_value) AS (a, b, value)", "rows")
-        .groupBy("a", "b", "value")
-        .agg(*named(partners="count(*)", rows="sum(rows)", agreeing="max(rows)"))
+        _gains(cells, seed, sizes)
+        .groupBy("a", "b", "value", "bucket")
+        .agg(*named(gain="max(gain)", unanimous="max(unanimous)"))
+        .join(values.where("rows > 1"), ["a", "value"], "left")
     )
-    figures = named(
-        determinant_values="count(*)",
-        conflicting_values="count_if(partners > 1)",
-        violating_rows="sum(rows - agreeing)",
-        strength="sum(agreeing) / sum(rows)",
+    per_pair = per_value.groupBy("a", "b").agg(
+        *named(gain="sum(gain)", unanimous="sum(coalesce(unanimous, int(gain + 1 = rows)))")
     )
+    pairs = sizes.selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS b").where("a != b")
     names = f"array({listed(columns)})"
-    return per_value.groupBy("a", "b").agg(*figures).selectExpr(
-        f"{names}[a] AS determinant", f"{names}[b] AS dependent", "* EXCEPT (a, b)"
+    return pairs.join(per_pair, ["a", "b"], "left").selectExpr(
+        f"{names}[a] AS determinant",
+        f"{names}[b] AS dependent",
+        "texts AS determinant_values",
+        "texts - singles - coalesce(unanimous, 0) AS conflicting_values",
+        "total - texts - coalesce(gain, 0) AS violating_rows",
+        "(texts + coalesce(gain, 0)) / total AS strength",
+    )
+
+
+def _code(cell: str, seed: int) -> str:
+    return f"xxhash64({seed}, {cell})"
+
+
+def _coded_values(cells: DataFrame) -> tuple[int, DataFrame, DataFrame]:
+    """A seed under which no two texts of a column share a code, each code's rows, and a summary per column."""
+    texts = cells.selectExpr("posexplode(array(*)) AS (a, text)").groupBy("a", "text").agg(*named(rows="count(*)"))
+    figures = named(
+        texts="count(*)",
+        codes="count(DISTINCT value)",
+        singles="count_if(rows = 1)",
+        total="sum(rows)",
+    )
+    for seed in count():
+        values = stage(texts.selectExpr("a", f"{_code('text', seed)} AS value", "rows"))
+        frequent = values.where(f"rows > {BLOCK_ROWS // 4}").groupBy("a").agg(*named(frequent="collect_list(value)"))
+        summary = values.groupBy("a").agg(*figures).join(frequent, "a", "left")
+        sizes, collisions = measured_checkpoint(summary, "sum(texts - codes)")
+        if not collisions:
+            return seed, values, sizes
+
+
+def _gains(cells: DataFrame, seed: int, sizes: DataFrame) -> DataFrame:
+    """The ``gain`` of column ``a`` from column ``b``: candidates per ``value``, or the sum for a whole ``bucket``.
+
+    A row is shuffled once per column, not once per pair: to the bucket of its value there, along
+    with the columns that have fewer values. Rows with a frequent value would crowd their bucket, so
+    they are counted where they are, and an aggregate adds those counts up.
+    """
+    ranked = sorted(sizes.collect(), key=lambda size: (-size.texts, size.a))
+    if not ranked:
+        return cells.sparkSession.createDataFrame([], pair_counts.GAINS)
+    frequent, width, block_rows = [size.frequent or [] for size in ranked], len(ranked), BLOCK_ROWS
+    buckets = 1 + ranked[0].total // block_rows
+    codes = cells.selectExpr(*(f"{_code(f'c{size.a}', seed)} AS c{size.a}" for size in ranked))
+    of_rare = (
+        codes.mapInArrow(lambda rows: pair_counts.parcels(rows, frequent, buckets, block_rows), pair_counts.PARCELS)
+        .groupBy("a", "bucket")
+        .applyInArrow(lambda group: pair_counts.bucket_gains(group, width), pair_counts.GAINS)
+    )
+    of_frequent = (
+        codes.mapInArrow(lambda rows: pair_counts.frequent_pairs(rows, frequent, block_rows), pair_counts.PAIRS)
+        .groupBy("a", "b", "a_value", "b_value")
+        .agg(*named(gain="sum(rows) - 1"))
+        .where("gain > 0")
+        .selectExpr("stack(2, a, b, a_value, b, a, b_value) AS (a, b, value)", "gain")
+    )
+    column_of_rank = f"array({', '.join(str(size.a) for size in ranked)})"
+    return of_rare.unionByName(of_frequent, allowMissingColumns=True).selectExpr(
+        f"{column_of_rank}[a] AS a", f"{column_of_rank}[b] AS b", "* EXCEPT (a, b)"
     )

@@ -1,6 +1,8 @@
 """The streams end with the same tables however their input is cut, ordered or interrupted."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +105,22 @@ def test_a_discount_too_large_for_the_fact_does_not_block_the_stream(spark, tmp_
     assert tuples(warehouse.star[SKIPPED_LINES].select("line_id", "reason")) == [(1, "Discount=150.00")]
 
 
+def test_a_warehouse_batch_is_read_by_column_from_files_that_go_afterwards(spark, tmp_path, monkeypatch):
+    append, staged = loads.append_normalized, []
+
+    def watched(intake, *others):
+        staged.extend(Path(urlparse(name).path) for name in intake.rows.inputFiles())
+        assert all(path.suffix == ".parquet" and path.exists() for path in staged)
+        append(intake, *others)
+
+    monkeypatch.setattr(loads, "append_normalized", watched)
+    warehouse = scratch_warehouse(spark)
+    extract(spark, {}).write.mode("append").parquet(str(tmp_path))
+    catch_up(spark, loads.maintain_warehouse(read_feed(spark, str(tmp_path)), warehouse))
+    assert staged and not any(path.parent.exists() for path in staged)
+    assert tuples(warehouse.star[FACT_SALES].select("line_id", "order_id")) == [(1, "o1")]
+
+
 def test_state_lives_on_disk_without_changing_the_session(spark, odd_dir):
     layer = scratch_layer(spark)
     queries.replay_feed(DataFolder(spark, odd_dir), lambda feed: summaries.daily_sales(feed, layer))

@@ -1,6 +1,7 @@
 """What the batch jobs promise about reruns, stops and rows that are stored already."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -179,6 +180,21 @@ def test_a_small_append_and_refresh_shuffle_no_old_rows(spark, configured):
     assert max(shuffled) < 2000 and sum(shuffled) < 5000
 
 
+def test_an_append_does_not_aggregate_the_extract_again_for_its_report(spark, monkeypatch):
+    places, derived = normalized.LOOKUP_MEMBERS[LOCATIONS], []
+
+    def candidates(rows):
+        derived.append(rows)
+        return places.candidates(rows)
+
+    monkeypatch.setitem(normalized.LOOKUP_MEMBERS, LOCATIONS, replace(places, candidates=candidates))
+    layer = scratch_layer(spark)
+    layer.ensure(NORMALIZED)
+    outcome = append_normalized(take_in_rows(extract(spark, {}, {}, {"order_id": "o2", "city": "Ostby"})), layer)
+    assert outcome.prepared == dict.fromkeys(NORMALIZED, 1) | {LOCATIONS: 2, ORDERS: 2, ORDER_LINES: 3}
+    assert len(derived) == 1
+
+
 def test_the_star_report_gives_the_dates_and_the_first_reasons(spark, source):
     star = scratch_layer(spark)
     calendar, *reasons = star_load.load_star(source, star).notes

@@ -22,7 +22,7 @@ from starloom.operators.ordering import number_rows, running_totals
 from starloom.operators.pairs import recurring_pairs
 from starloom.operators.series import fill_gaps
 from starloom.operators.staging import scratch_path, shared_folder
-from tests.support import frame, tuples
+from tests.support import frame, shuffled_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -177,6 +177,26 @@ def test_every_kind_of_violation_is_found(spark):
     require_valid(stored)
 
 
+@pytest.mark.parametrize("key, neighbour", [(62, 63), (63, 127), (-1, 63), (1, 33), (-(2**63), 0)])
+def test_neighbouring_integer_keys_are_told_apart(spark, key, neighbour):
+    def categories(*ids: int) -> dict:
+        return {CATEGORIES: frame(spark, "category_id bigint", [(value,) for value in ids])}
+
+    product = {PRODUCTS: frame(spark, "product_id string, category_id bigint", [("p1", neighbour)])}
+    require_valid(categories(key, neighbour) | product)
+    with pytest.raises(ConstraintError, match="category_id has no parent in 1 rows"):
+        require_valid(categories(key) | product)
+    with pytest.raises(ConstraintError, match="category_id repeats in 2 rows"):
+        require_valid(categories(key, neighbour), categories(neighbour))
+
+
+def test_dense_keys_are_checked_without_shuffling_each(spark):
+    ids = spark.range(32_000, numPartitions=4).selectExpr("id AS line_id")
+    with shuffled_rows(spark) as shuffled:
+        require_valid({ORDER_LINES: ids})
+    assert sum(shuffled) < 1000
+
+
 def test_row_changes_tell_all_four_outcomes(spark):
     before = frame(spark, SUPPLIERS.schema, [(1, "a"), (2, "b"), (3, None), (4, "d")])
     after = frame(spark, SUPPLIERS.schema, [(1, "a"), (2, "b "), (3, None), (5, "e")])

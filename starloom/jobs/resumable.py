@@ -116,12 +116,16 @@ class _StagedLoad:
     def in_batches(
         self, table: Table, rows: DataFrame, batches: int, limit: int | None, on_record: Frames
     ) -> bool:
-        """Append numbered rows in ranges of ids; the last commit adds the ``on_record`` tables."""
-        self._validate({table: rows})
+        """Append numbered rows in ranges of ids; the last commit adds the ``on_record`` tables.
+
+        All rows that this run is to write are checked before the first. A later run checks its own.
+        """
         stored = self._layer.highest_id(table)
         total = stored + rows.count()
         size = max(1, math.ceil(total / batches))
-        for done in range(stored, total, size)[:limit]:
+        starts = range(stored, total, size)[:limit]
+        self._validate({table: rows.where(f"{table.id} <= {stored + len(starts) * size}")})
+        for done in starts:
             batch = rows.where(f"{table.id} BETWEEN {done + 1} AND {done + size}")
             report("batch", self._layer.commit(append={table: batch}))
         if self._layer.highest_id(table) < total:

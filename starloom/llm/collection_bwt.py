Build smaller suffix indexes in dedup_passages

Symptom: dedup_passages took 1,318 CPU seconds per GB of documents, 1,103 of them in Python.
Evidence: On 0.51 GB, the stage that builds the suffix arrays took 533 task seconds and the next largest 39. It indexed every fragment with a repeated anchor whole, even where no window could repeat, and rewrote finished strings in every remaining column.
Fix: The column-wise construction now gets only the parts of fragments that may share a window, and a string joins it only for its own columns, with one sort fewer per page. The suffix array still decides on the bytes which windows are equal.
Effect: at 0.6 GB of input CPU 1522 -> 808 s, shuffle 3.98 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 92 -> 26 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 14989 -> 6672 s, shuffle 46.66 -> 46.66 GB, spill 0.00 -> 0.00 GB, read 36.59 -> 36.59 GB, longest task 69 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 640 -> 412 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -6,6 +6,9 @@ string and inserts the new suffixes among the old ones. Suffixes are never compa
 place follows from counting its symbol in the transform so far, and its common prefix with a
 neighbour from a minimum over the prefixes so far. Both arrays live in a file that each step reads
 from front to back, a page at a time, and replaces with a longer one.
+
+Columns are counted from the strings' starts. So a short string joins late, and its suffixes are not
+read and written again by every step that only longer strings need.
 """
 
 import uuid
@@ -41,28 +44,30 @@ class SuffixIndex:
 def index_strings(data: np.ndarray, offsets: np.ndarray, folder: str, page_entries: int = PAGE_ENTRIES) -> SuffixIndex:
     """Index the non-empty byte strings between ``offsets``, using a new subfolder of ``folder``.
 
-    The work is the size of the data times the length of the longest string, so keep strings short.
+    The work grows with the square of each string's length, so keep strings short.
     """
-    n_strings = len(offsets) - 1
+    n_strings, lengths = len(offsets) - 1, np.diff(offsets)
     ranks = np.cumsum(np.bincount(data, minlength=256) > 0)
-    entry = np.min_scalar_type(max(ranks[-1], np.diff(offsets).max() + 1))
+    entry = np.min_scalar_type(max(ranks[-1], lengths.max() + 1))
     symbols = ranks.astype(entry)[data]
 
-    # For each string that still grows: where it starts, where its newest suffix does, and that one's place.
-    starts, cursors, places = offsets[:-1], offsets[1:], np.arange(n_strings)
+    # For each string that has joined: where its newest suffix starts, and that one's place.
+    cursors = offsets[1:][lengths == lengths.max()]
+    places = np.arange(len(cursors))
     totals = np.zeros(ranks[-1] + 1, np.int64)
     with closing(_Tape(folder, entry, page_entries)) as tape:
-        tape.replace([(symbols[cursors - 1], np.zeros(n_strings, entry))])
-        while len(places):
-            cursors = cursors - 1
-            totals += np.bincount(symbols[cursors], minlength=len(totals))
-            places, changed, prefixes = _extend(tape.pages(), places, n_strings + offsets_of(totals)[:-1])
-            order = sort_order(places)
-            starts, cursors, places = starts[order], cursors[order], places[order]
-            growing = cursors > starts
-            in_front = np.where(growing, symbols[cursors - 1], _START)
+        in_front = symbols[cursors - 1]
+        tape.replace([(in_front, np.zeros(len(cursors), entry))])
+        for column in reversed(range(lengths.max())):
+            joined = np.flatnonzero(lengths >= column)
+            new_marks = np.flatnonzero(lengths[joined] == column)
+            totals += np.bincount(in_front, minlength=len(totals))
+            places, changed, prefixes = _extend(tape.pages(), places, len(joined) + offsets_of(totals)[:-1])
+            order = np.argsort(in_front, kind="stable")
+            cursors = np.concatenate((offsets[joined[new_marks] + 1], cursors[order] - 1))
+            places = np.concatenate((new_marks, places[order]))
+            in_front = symbols[cursors - 1] if column else np.full(n_strings, _START, entry)
             tape.replace(_insert(tape.pages(), places, in_front, changed, prefixes))
-            starts, cursors, places = starts[growing], cursors[growing], places[growing]
         transform, common = map(np.concatenate, zip(*tape.pages()))
     return SuffixIndex(_suffix_array(transform, offsets)[n_strings:], common[n_strings:])
 
@@ -75,7 +80,7 @@ def _extend(
     Also returns the places, sorted, whose common prefix may change, and the prefixes there. Those are
     the new suffixes and their successors. ``next_place`` starts as the first place of each symbol.
     """
-    new_places, changed, prefixes = [], [], []
+    new_places, changed, prefixes, first_symbols = [], [], [], []
     least_since_last = np.full(len(next_place), -1)
     start = 0
     for transform, common in pages:
@@ -99,13 +104,15 @@ def _extend(
         prefixes.append(1 + np.where(is_first, np.minimum(least, least_since_last[symbol]), least))
         changed.append(next_place[symbol] + ranked - bounds[symbol])
         new_places.append(changed[-1][is_newest[source]])
+        first_symbols.append(symbol)
 
         after_last = by_symbol[bounds[present + 1] - 1] + 1
         least_since_last = np.minimum(least_since_last, common.min())
         least_since_last[present] = _range_minima(common, after_last, np.full(len(present), len(common)))
         next_place = next_place + np.diff(bounds)
         start += len(transform)
-    order = sort_order(np.concatenate(changed))
+    # Suffixes with one first symbol keep the order of their tails.
+    order = np.argsort(np.concatenate(first_symbols), kind="stable")
     return np.concatenate(new_places), np.concatenate(changed)[order], np.concatenate(prefixes)[order]
 
 
@@ -121,7 +128,7 @@ def _insert(
         here = slice(inserted, inserted := int(np.searchsorted(old_before, read, "right")))
         is_old = np.ones(read + inserted - start, bool)
         is_old[places[here] - start] = False
-        new_transform, new_common = np.empty((2, len(is_old)), transform.dtype)
+        new_transform, new_common = np.zeros((2, len(is_old)), transform.dtype)
         new_transform[is_old], new_common[is_old] = transform, common
         new_transform[places[here] - start] = symbols[here]
         updates = slice(*np.searchsorted(changed, [start, read + inserted]))
@@ -130,13 +137,11 @@ def _insert(
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least of each ``values[start:end]``; an empty range at the end gives the type's maximum."""
-    # With falling starts, what reduceat computes between two ranges is a single element.
-    order = sort_order(starts)[::-1]
+    """The least of each ``values[start:end]``, for sorted ``ends``; an empty range at the end gives the maximum."""
+    # With falling ends, what reduceat computes between two ranges is a single element.
     padded = np.append(values, values.dtype.type(np.iinfo(values.dtype).max))
-    minima = np.empty(len(starts), np.int64)
-    minima[order] = np.minimum.reduceat(padded, np.column_stack((starts[order], ends[order])).ravel())[::2]
-    return minima
+    minima = np.minimum.reduceat(padded, np.column_stack((starts[::-1], ends[::-1])).ravel())[::2]
+    return minima[::-1].astype(np.int64)
 
 
 def _suffix_array(transform: np.ndarray, offsets: np.ndarray) -> np.ndarray:

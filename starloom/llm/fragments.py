@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starloom.llm.arrays import mix, run_offsets, sorted_set
+from starloom.llm.arrays import mix, offsets_of, owners, ranges, repeats, run_offsets, sorted_set
 
 # Places within a stretch fit the low 16 bits of an integer whose high bits rank the anchor there.
 _STRETCH = 1 << 16
@@ -49,8 +49,35 @@ def cut_fragments(data: np.ndarray, offsets: np.ndarray, window: int) -> Fragmen
 
 
 def anchor_hashes(data: np.ndarray, places: np.ndarray, window: int) -> np.ndarray:
+    return _hashes(data, places, anchor_bytes(window))
+
+
+def shared_parts(data: np.ndarray, offsets: np.ndarray, lead: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the fragments between ``offsets``, the parts that may share a window: their starts and lengths.
+
+    Windows are taken in bands of a few consecutive leads, and all of a band hold the same *core* of
+    bytes. Equal windows lie in the same band with the same core, so the bands at a fragment's ends
+    whose core is unique are left out, and so is a fragment that has no others.
+    """
+    core_bytes = (window - 1) // 8 * 8
+    band_leads = window - core_bytes + 1
+    first_band = (lead - (np.diff(offsets) - window)) // band_leads
+    n_bands = lead // band_leads - first_band + 1
+    fragment, band = owners(offsets_of(n_bands)), ranges(first_band, n_bands)
+    core = (offsets[:-1] + lead)[fragment] - band * band_leads
+    is_shared, _ = repeats(_hashes(data, core, core_bytes) ^ band)
+
+    fragment, core = fragment[is_shared], core[is_shared]
+    runs = run_offsets(fragment)
+    fragment, last_core, first_core = fragment[runs[:-1]], core[runs[:-1]], core[runs[1:] - 1]
+    start = np.maximum(first_core + core_bytes - window, offsets[fragment])
+    return start, np.minimum(last_core + window, offsets[fragment + 1]) - start
+
+
+def _hashes(data: np.ndarray, places: np.ndarray, n_bytes: int) -> np.ndarray:
+    """A hash of the ``n_bytes``, a multiple of eight, from each of the places on."""
     hashes = np.zeros(len(places), np.uint64)
-    for step in range(0, anchor_bytes(window), 8):
+    for step in range(0, n_bytes, 8):
         hashes = mix(hashes ^ _eight_bytes(data)[places + step])
     return hashes.view(np.int64)
 

@@ -10,7 +10,8 @@ One array over the corpus would need one machine, so it is cut into independent
 3. Equal fragments are indexed once. An anchor with too many different fragments is split by its
    windows' leads and more of their bytes, as often as needed, so no group is large or capped.
 4. Blocks of whole groups are indexed column by column (see ``collection_bwt``), which gives the
-   first occurrence of each of their windows. All other windows of step 2 are repeats.
+   first occurrence of each of their windows. All other windows of step 2 are repeats. Parts of
+   fragments that cannot share a window (see ``shared_parts``) are first occurrences as they stand.
 
 Hashes only decide where fragments meet. Whether windows are equal is decided on their bytes.
 """
@@ -29,6 +30,7 @@ from starloom.llm.arrays import (
     from_lists,
     offsets_of,
     owners,
+    ranges,
     repeats,
     run_offsets,
     sort_order,
@@ -37,7 +39,7 @@ from starloom.llm.arrays import (
 )
 from starloom.llm.collection_bwt import index_strings
 from starloom.llm.exchange import PARCELS, Exchange
-from starloom.llm.fragments import anchor_bytes, anchor_hashes, cut_fragments
+from starloom.llm.fragments import anchor_bytes, anchor_hashes, cut_fragments, shared_parts
 from starloom.llm.tables import keyed, keyed_texts, settle, temporary
 from starloom.llm.tasks import Columns, map_groups, map_slices, numbers, text_function
 from starloom.llm.text import from_bytes, to_bytes
@@ -211,10 +213,10 @@ def _first_in_index(fragments: pa.RecordBatch, window: int, folder: str) -> Colu
     # In this order, the least of equal suffixes is the earliest in the corpus.
     fragments = fragments.sort_by([("row", "ascending"), ("start", "ascending")])
     data, offsets = to_bytes(fragments["bytes"])
-    index = index_strings(data, offsets, folder)
+    repeated = _later_windows(data, offsets, fragments["lead"].to_numpy(), window, folder)
     is_first = np.zeros(len(data), bool)
-    is_first[np.minimum.reduceat(index.suffixes, np.flatnonzero(index.common < window))] = True
-    is_first &= np.arange(len(data)) + window <= offsets[1:][owners(offsets)]
+    is_first[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
+    is_first[repeated] = False
     begin, end = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
     fragment = np.searchsorted(offsets, begin, "right") - 1
     row, start = numbers(fragments, "row", "start")
@@ -222,6 +224,16 @@ def _first_in_index(fragments: pa.RecordBatch, window: int, folder: str) -> Colu
     return [row[fragment], begin + shift, end + shift]
 
 
+def _later_windows(data: np.ndarray, offsets: np.ndarray, lead: np.ndarray, window: int, folder: str) -> np.ndarray:
+    """Where the windows start that an earlier one of the fragments between ``offsets`` has too."""
+    starts, lengths = shared_parts(data, offsets, lead, window)
+    if not len(starts):
+        return starts
+    index = index_strings(data[ranges(starts, lengths)], offsets_of(lengths), folder)
+    earliest = np.minimum.reduceat(index.suffixes, np.flatnonzero(index.common < window))
+    return np.delete(ranges(starts, lengths), earliest)
+
+
 def _repeated_spans(window: int, batch: pa.RecordBatch) -> Columns:
     """The bytes under the suspect windows that are not first occurrences."""
     text, start, _, windows = _open_suspects(batch)

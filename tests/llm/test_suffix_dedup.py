@@ -3,12 +3,15 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starloom.llm import collection_bwt, suffix_dedup
 from starloom.llm.arrays import offsets_of
 from starloom.llm.collection_bwt import index_strings
+from starloom.llm.fragments import cut_fragments
 from starloom.llm.suffix_dedup import drop_repeated_passages, remove_repeats
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
@@ -29,6 +32,15 @@ def remember_every_window(rows, window):
     return in_order(results)
 
 
+def first_windows(texts, window, folder):
+    """The text and start of each window that one block of all the texts' fragments finds to be the first."""
+    cut = cut_fragments(np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts))), window)
+    pieces = [texts[text][start : start + n + window - 1] for text, start, n in zip(cut.text, cut.start, cut.windows)]
+    block = pa.record_batch({"key": cut.anchor, "lead": cut.lead, "bytes": pieces, "row": cut.text, "start": cut.start})
+    runs = suffix_dedup._first_windows(window, folder, block.sort_by("key"))
+    return sorted((row, at) for row, start, end in zip(*runs) for at in range(start, end))
+
+
 @pytest.fixture(scope="module")
 def work_folder(tmp_path_factory):
     return str(tmp_path_factory.mktemp("index"))
@@ -54,6 +66,51 @@ def test_the_index_takes_all_byte_values_and_long_prefixes(work_folder):
     assert index_strings(data, np.array([0, 512, 1024]), work_folder).common.max() == 512
 
 
+def test_short_strings_are_not_rewritten_for_the_columns_of_a_long_one(work_folder, monkeypatch):
+    insert, written = collection_bwt._insert, []
+
+    def watched(*arguments):
+        for transform, common in insert(*arguments):
+            written.append(len(transform))
+            yield transform, common
+
+    monkeypatch.setattr(collection_bwt, "_insert", watched)
+    lengths = [100, *[2] * 1000]
+    index_strings(np.zeros(sum(lengths), np.uint8), offsets_of(lengths), work_folder)
+    # In each of its own columns, a string has its end mark and one more suffix.
+    assert sum(written) <= sum(1 + suffixes for length in lengths for suffixes in range(length + 1))
+
+
+def test_fragments_that_share_an_anchor_but_no_window_are_not_indexed(work_folder, monkeypatch):
+    rng, indexed = random.Random(12), []
+
+    def watched(data, *others):
+        indexed.append(data.tobytes())
+        return index_strings(data, *others)
+
+    monkeypatch.setattr(suffix_dedup, "index_strings", watched)
+    phrase, passage = rng.randbytes(90), rng.randbytes(100)
+    texts = [rng.randbytes(50) + shared + rng.randbytes(50) for shared in [passage] * 2 + [phrase] * 20]
+    every_window = {(row, at) for row, text in enumerate(texts) for at in range(len(text) - 99)}
+    assert every_window - set(first_windows(texts, 100, work_folder)) == {(1, 50)}
+    (data,) = indexed
+    assert passage in data and phrase[29:61] not in data
+
+
+@pytest.mark.parametrize("window", [8, 9, 12, 16, 50, 97, 100])
+def test_repeats_are_found_at_any_length_and_place_in_a_fragment(work_folder, window):
+    rng = random.Random(window)
+    texts = [b"", b"ab" * window, b"b" * (window + 1)]
+    for length in [*range(window - 3, window + 12)] * 8:
+        passage = rng.randbytes(length)
+        texts += (rng.randbytes(rng.randrange(window)) + passage + rng.randbytes(rng.randrange(window)) for _ in "12")
+    firsts = {}
+    for row, text in enumerate(texts):
+        for at in range(len(text) - window + 1):
+            firsts.setdefault(text[at : at + window], (row, at))
+    assert first_windows(texts, window, work_folder) == sorted(firsts.values())
+
+
 @pytest.mark.parametrize(("window", "group_fragments"), [(100, 2048), (100, 2), (12, 30)])
 def test_removed_spans_equal_remembering_every_window(spark, window, group_fragments):
     rng = random.Random(10)

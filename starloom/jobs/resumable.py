@@ -36,14 +36,15 @@ def load_normalized_in_stages(
     load = _StagedLoad(target, [rows], progress.new_generation(), text_limits=True)
     if load.finished:
         return True
+    condensed = normalized.condensed_rows(rows) if load.pending([CUSTOMERS, *LOOKUPS, PRODUCTS]) else {}
 
     def lookup_table(table: Table) -> DataFrame:
         if table is CUSTOMERS:
-            return checkpoint(normalized.build_customers(rows))
-        return normalized.LOOKUP_MEMBERS[table].build(rows)
+            return checkpoint(normalized.build_customers(condensed[table]))
+        return normalized.LOOKUP_MEMBERS[table].build(condensed[table])
 
     load.stage([CUSTOMERS, *LOOKUPS], lookup_table)
-    load.stage([PRODUCTS], lambda _: checkpoint(normalized.build_products(rows, target)))
+    load.stage([PRODUCTS], lambda _: checkpoint(normalized.build_products(condensed[PRODUCTS], target)))
     load.stage([ORDERS], lambda _: checkpoint(normalized.build_orders(rows, target)))
     remaining = rows.where(load.after_last_stored(ORDER_LINES, {"row_pos": "row_pos"}))
     lines = normalized.build_order_lines(remaining, target.highest_id(ORDER_LINES))

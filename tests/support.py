@@ -4,7 +4,7 @@ import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -53,20 +53,29 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
-@contextmanager
-def shuffled_rows(spark) -> Iterator[list[int]]:
+def shuffled_rows(spark) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds the rows which each of its tasks wrote to a shuffle."""
+    return _task_metric(spark, "Shuffle Write Metrics", "Shuffle Records Written")
+
+
+def scanned_rows(spark) -> AbstractContextManager[list[int]]:
+    """A list that, after the block, holds the rows which each of its tasks read from tables."""
+    return _task_metric(spark, "Input Metrics", "Records Read")
+
+
+@contextmanager
+def _task_metric(spark, group: str, name: str) -> Iterator[list[int]]:
     (event_log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     events_delivered = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
-    written = []
+    figures = []
     events_delivered()
     with event_log.open() as events:
         events.seek(event_log.stat().st_size)
-        yield written
+        yield figures
         events_delivered()
         tasks = (json.loads(event) for event in events if event.startswith('{"Event":"SparkListenerTaskEnd"'))
-        written += (task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
-    assert written
+        figures += (task["Task Metrics"][group][name] for task in tasks)
+    assert figures
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
